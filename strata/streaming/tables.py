@@ -1,0 +1,74 @@
+"""A keyed result table kept as numbered Parquet versions.
+
+Streaming and incremental jobs upsert their changed rows after every
+micro-batch.  Without a transactional table format, each upsert writes a
+complete new version into its own folder ``v=<n>-<id>``; a version counts once
+its ``_SUCCESS`` marker exists, and readers take the highest committed
+version.  A replayed batch finds its version already committed and skips it,
+so replays after a failure neither lose nor double count rows.  Nothing is
+ever deleted.
+"""
+
+from __future__ import annotations
+
+import re
+import uuid
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+_VERSION = re.compile(r"^v=(\d+)-[0-9a-f]+$")
+
+
+class VersionedTable:
+    def __init__(self, spark: SparkSession, path: str, key: list[str]):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.key = key
+
+    def _fs(self):
+        jvm = self.spark.sparkContext._jvm
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        p = jvm.org.apache.hadoop.fs.Path(self.path)
+        return p.getFileSystem(conf), p, jvm
+
+    def committed(self) -> dict[int, str]:
+        """Committed versions and their folders."""
+        fs, root, jvm = self._fs()
+        if not fs.exists(root):
+            return {}
+        found: dict[int, str] = {}
+        for status in fs.listStatus(root):
+            name = status.getPath().getName()
+            m = _VERSION.match(name)
+            if m and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+                found.setdefault(int(m.group(1)), status.getPath().toString())
+        return found
+
+    def latest_version(self) -> int | None:
+        versions = self.committed()
+        return max(versions) if versions else None
+
+    def read(self) -> DataFrame | None:
+        versions = self.committed()
+        if not versions:
+            return None
+        return self.spark.read.parquet(versions[max(versions)])
+
+    def read_before(self, version: int) -> DataFrame | None:
+        """The highest committed version below ``version`` (the state a batch started from)."""
+        versions = {v: p for v, p in self.committed().items() if v < version}
+        if not versions:
+            return None
+        return self.spark.read.parquet(versions[max(versions)])
+
+    def upsert(self, merge: Callable[[DataFrame | None], DataFrame], version: int) -> bool:
+        """Writes ``merge(current)`` as ``version`` unless that version is already committed."""
+        versions = self.committed()
+        if version in versions:
+            return False
+        earlier = [v for v in versions if v < version]
+        current = self.spark.read.parquet(versions[max(earlier)]) if earlier else None
+        merged = merge(current)
+        merged.write.mode("errorifexists").parquet(f"{self.path}/v={version}-{uuid.uuid4().hex[:8]}")
+        return True
