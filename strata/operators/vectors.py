@@ -66,12 +66,17 @@ def principal_components(df: DataFrame, col: str, k: int) -> np.ndarray:
     model = PCA(k=k, inputCol="_v", outputCol="_p").fit(vec)
     pc = model.pc.toArray().copy()
     for j in range(pc.shape[1]):
-        idx = int(np.argmax(np.abs(pc[:, j])))
-        if pc[idx, j] < 0:
+        if pc[largest_entry(pc[:, j]), j] < 0:
             pc[:, j] = -pc[:, j]
     return pc
 
 
+def largest_entry(v: np.ndarray, tol: float = 1e-9) -> int:
+    """Position of the largest-magnitude entry; the first one among entries equal up to rounding."""
+    mag = np.abs(v)
+    return int(np.flatnonzero(mag >= mag.max() * (1 - tol))[0])
+
+
 def project(df: DataFrame, col: str, components: np.ndarray, prefix: str = "pc") -> DataFrame:
     """x . v_j for every component, x not centred."""
     return df.select("*", *[dot(F.col(col), components[:, j]).alias(f"{prefix}{j + 1}")

@@ -149,7 +149,7 @@ CLASS_PAIR_DATASETS_SQL = f"""
 WITH l AS (
   SELECT package, CAST(coalesce(list_position([{_CLASS_LIST}], category) - 1, -1) AS INTEGER) AS label
   FROM app_catalog
-  WHERE len(list_filter(string_split(coalesce(description, ''), ','), x -> x <> '')) > 0
+  WHERE len(list_filter(string_split(coalesce(description, ''), ','), lambda x: x <> '')) > 0
 ),
 k AS (SELECT * FROM l WHERE label >= 0),
 p AS (SELECT DISTINCT a.label AS class_a, b.label AS class_b FROM k a, k b WHERE a.label < b.label)

@@ -101,15 +101,15 @@ FROM v GROUP BY user_id
 PROFILE_SUMMARY_SQL = f"""
 WITH p AS ({ACTIVITY_PROFILE_SQL}),
 m AS (
-  SELECT 'n_checkins' AS column, n_checkins AS x FROM p
+  SELECT 'n_checkins' AS "column", n_checkins AS x FROM p
   UNION ALL SELECT 'n_days', n_days FROM p
   UNION ALL SELECT 'n_locations', n_locations FROM p
 ),
-c AS (SELECT * FROM (VALUES ('n_checkins'), ('n_days'), ('n_locations')) t(column))
-SELECT c.column, avg(m.x) AS mean,
+c AS (SELECT * FROM (VALUES ('n_checkins'), ('n_days'), ('n_locations')) t("column"))
+SELECT c."column", avg(m.x) AS mean,
        CASE WHEN count(m.x) = 1 THEN 0.0 ELSE var_samp(m.x) END AS variance,
        CAST(count(m.x) FILTER (WHERE m.x <> 0) AS BIGINT) AS n_nonzero
-FROM c LEFT JOIN m USING (column) GROUP BY c.column
+FROM c LEFT JOIN m USING ("column") GROUP BY c."column"
 """
 
 PROFILE_CORRELATION_SQL = f"""

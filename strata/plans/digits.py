@@ -95,7 +95,7 @@ def kmeans(spark: SparkSession, root: str, k: int = 3, seed: int = 1) -> DataFra
 # --- reference SQL (DuckDB) ------------------------------------------------------------------
 
 VALID_BITMAPS_SQL = """
-SELECT sample_id, label, list_transform(string_split(bits, ''), x -> CAST(x AS DOUBLE)) AS features
+SELECT sample_id, label, list_transform(string_split(bits, ''), lambda x: CAST(x AS DOUBLE)) AS features
 FROM digit_bitmaps
 WHERE label IS NOT NULL AND length(bits) = 64 AND regexp_full_match(bits, '[01]{64}')
 """
@@ -105,7 +105,7 @@ WITH v AS ({VALID_BITMAPS_SQL}),
 c AS (SELECT row_number() OVER (ORDER BY sample_id) - 1 AS cluster, features AS centre
       FROM v ORDER BY sample_id LIMIT 3),
 d AS (SELECT v.sample_id, v.label, c.cluster,
-             list_sum(list_transform(list_zip(v.features, c.centre), p -> (p[1] - p[2]) * (p[1] - p[2]))) AS dist
+             list_sum(list_transform(list_zip(v.features, c.centre), lambda p: (p[1] - p[2]) * (p[1] - p[2]))) AS dist
       FROM v, c),
 r AS (SELECT *, row_number() OVER (PARTITION BY sample_id ORDER BY dist, cluster) AS rk FROM d)
 SELECT sample_id, label, CAST(cluster AS INTEGER) AS cluster, CAST(dist AS DOUBLE) AS sq_distance FROM r WHERE rk = 1

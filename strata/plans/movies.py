@@ -202,10 +202,10 @@ def recommendation_annotation(spark: SparkSession, root: str, k: int = 100) -> D
 BASKETS_SQL = """
 WITH p AS (
   SELECT basket_id,
-         list_filter(list_transform(string_split(coalesce(items, ''), ','), x -> trim(x)), x -> x <> '') AS l
+         list_filter(list_transform(string_split(coalesce(items, ''), ','), lambda x: trim(x)), lambda x: x <> '') AS l
   FROM baskets
 )
-SELECT basket_id, list_filter(l, (x, i) -> list_position(l, x) = i) AS items FROM p WHERE len(l) > 0
+SELECT basket_id, list_filter(l, lambda x, i: list_position(l, x) = i) AS items FROM p WHERE len(l) > 0
 """
 
 TITLE_LOOKUP_SQL = """
@@ -217,8 +217,8 @@ FROM movie_titles WHERE movie_id IS NOT NULL AND title IS NOT NULL GROUP BY movi
 _BASKET_SETS_SQL = """
 WITH b AS (
   SELECT row_number() OVER () AS bid,
-         list_distinct(list_filter(list_transform(string_split(coalesce(items, ''), ','), x -> trim(x)),
-                                   x -> x <> '')) AS s
+         list_distinct(list_filter(list_transform(string_split(coalesce(items, ''), ','), lambda x: trim(x)),
+                                   lambda x: x <> '')) AS s
   FROM baskets
 ), k AS (SELECT * FROM b WHERE len(s) > 0),
 n AS (SELECT count(*) AS n FROM k),
