@@ -36,7 +36,11 @@ def _publish(spark, staged, upto):
 
     for path, chunk, name in staged[:upto]:
         if not os.path.exists(path):
-            spark.createDataFrame(chunk, SCHEMAS[name]).coalesce(1).write.parquet(path)
+            # written beside the watched folder, then moved in whole, as a file arrives
+            staging = tempfile.mkdtemp(prefix="staging-")
+            spark.createDataFrame(chunk, SCHEMAS[name]).coalesce(1).write.parquet(f"{staging}/out")
+            part = next(f for f in os.listdir(f"{staging}/out") if f.endswith(".parquet"))
+            os.rename(f"{staging}/out/{part}", path)
 
 
 def _same(a, b):
@@ -74,7 +78,7 @@ def test_dau_late_cutoff_drops_late_rows(spark):
         "received_at": pd.to_datetime(["2024-03-01 12:00:01", "2024-03-01 12:00:02", "2024-03-01 12:00:03"]),
     })
     folder = tempfile.mkdtemp(prefix="late-")
-    spark.createDataFrame(rows, SCHEMAS["actions"]).coalesce(1).write.parquet(f"{folder}/part-0.parquet")
+    _publish(spark, [(f"{folder}/part-0.parquet", rows, "actions")], 1)
     table = jobs.dau_late_cutoff_job(spark, folder, tempfile.mkdtemp(prefix="state-"), lateness_hours=2)
     assert [(str(r.day), r.dau) for r in table.read().collect()] == [("2024-03-01", 2)]
 
