@@ -82,3 +82,38 @@ def exclusive_running_totals(df: DataFrame, group_cols: list[str], order_col: st
     return joined.select(
         *df.columns, *[combine(F.col(f"_in_{v}"), F.col(f"_off_{v}")).alias(f"{v}{suffix}") for v in value_cols]
     )
+
+
+def next_in_order(df: DataFrame, group_cols: list[str], order_cols: list[str], value_cols: list[str],
+                  prefix: str = "next_", num_partitions: int | None = None) -> DataFrame:
+    """Adds, per row, the values of the following row of its group in ``order_cols`` order.
+
+    A window partitioned by the group alone would sort a hot group in one
+    task.  Here rows are range-partitioned on (group, order), so a large
+    group spans many partitions; ``lead`` runs inside each (partition, group)
+    slice, and the last row of a slice takes the first row of the group's
+    next slice, found in a table with one row per (partition, group).  The
+    last row of a group gets nulls.
+    """
+    checkpoint_dir(df.sparkSession)
+    ranged = (
+        df.repartitionByRange(_partitions(df, num_partitions), *group_cols, *order_cols)
+        .withColumn("_pid", F.spark_partition_id())
+        .checkpoint(eager=True)
+    )
+    inside = Window.partitionBy("_pid", *group_cols).orderBy(*order_cols)
+    local = ranged.select(
+        "*", F.lead(F.lit(1)).over(inside).isNull().alias("_last"),
+        *[F.lead(v).over(inside).alias(f"_lead_{v}") for v in value_cols],
+    )
+    head = F.struct(*[F.col(c).alias(f"_o{i}") for i, c in enumerate(order_cols)],
+                    *[F.col(v).alias(f"_v_{v}") for v in value_cols])
+    firsts = ranged.groupBy("_pid", *group_cols).agg(F.min(head).alias("_first"))
+    following = Window.partitionBy(*group_cols).orderBy("_pid")
+    nexts = firsts.select("_pid", *group_cols, F.lead("_first").over(following).alias("_next_first"))
+    joined = local.join(nexts, ["_pid", *group_cols])
+    return joined.select(
+        *df.columns,
+        *[F.when(F.col("_last"), F.col("_next_first")[f"_v_{v}"]).otherwise(F.col(f"_lead_{v}")).alias(f"{prefix}{v}")
+          for v in value_cols],
+    )

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from itertools import product
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions.geo import haversine_km
+from strata.functions.numbering import next_in_order
 
 PROFILE_MEASURES = ["n_checkins", "n_days", "n_locations"]
 
@@ -84,17 +85,14 @@ def correlation_matrix(df: DataFrame, cols: list[str]) -> DataFrame:
 def step_distances(checkins: DataFrame) -> DataFrame:
     """Great-circle km from each check-in to the same user's next one in time.
 
-    A window partitioned by user, ordered by time (then lat, lon, place to
-    break ties), pairs each row with its successor; the last row of a user
-    has none and is dropped.
+    Rows are ordered per user by time, then lat, lon and place; each row is
+    paired with its successor through a range-partitioned ``lead`` (see
+    ``next_in_order``), so a user with a large share of all check-ins is
+    spread over many tasks.  The last row of a user has none and is dropped.
     """
-    w = Window.partitionBy("user_id").orderBy("ts", "lat", "lon", "location_id")
-    nxt = checkins.select(
-        "user_id", "ts", "lat", "lon",
-        F.lead("ts").over(w).alias("next_ts"),
-        F.lead("lat").over(w).alias("next_lat"),
-        F.lead("lon").over(w).alias("next_lon"),
-    ).filter(F.col("next_ts").isNotNull())
+    rows = checkins.select("user_id", "ts", "lat", "lon", "location_id")
+    nxt = next_in_order(rows, ["user_id"], ["ts", "lat", "lon", "location_id"], ["ts", "lat", "lon"]) \
+        .filter(F.col("next_ts").isNotNull())
     return nxt.select(
         "user_id", "ts", "next_ts",
         haversine_km("lat", "lon", "next_lat", "next_lon").alias("km"),

@@ -227,7 +227,7 @@ def class_pair_rows(labelled: DataFrame, key: list[str]) -> DataFrame:
 
 
 def pairwise_svm(pair_rows: DataFrame, vocab_size: int, seed: int = 11, reg: float = 0.01,
-                 max_iter: int = 200, parallelism: int = 8) -> DataFrame:
+                 max_iter: int = 200, parallelism: int = 8, rows_per_task: int = 200_000) -> DataFrame:
     """One linear SVM per class pair on its own 70/30 split; held-out AUC of the raw margin per pair.
 
     Each pair is fitted by ``LinearSVC`` (hinge loss, no intercept, no
@@ -246,19 +246,29 @@ def pairwise_svm(pair_rows: DataFrame, vocab_size: int, seed: int = 11, reg: flo
     data = vectoriser.transform(pair_rows.select("*", tokens.alias("_tok"), split.alias("split"))) \
         .withColumn("_y", F.col("binary_label").cast("double")).persist()
     try:
-        trainable = (data.filter(F.col("split") == "train").groupBy("class_a", "class_b")
-                     .agg(F.countDistinct("_y").alias("k")).filter(F.col("k") == 2)
-                     .orderBy("class_a", "class_b").collect())
-        pairs = [(r["class_a"], r["class_b"]) for r in trainable]
+        trainable = (data.groupBy("class_a", "class_b")
+                     .agg(F.countDistinct(F.when(F.col("split") == "train", F.col("_y"))).alias("k"),
+                          F.count(F.lit(1)).alias("n"))
+                     .filter(F.col("k") == 2).orderBy("class_a", "class_b").collect())
+        pairs = [(r["class_a"], r["class_b"], r["n"]) for r in trainable]
+        held = []
 
         def fit_one(pair):
-            a, b = pair
-            part = data.filter((F.col("class_a") == a) & (F.col("class_b") == b))
-            svm = LinearSVC(featuresCol="features", labelCol="_y", fitIntercept=False, standardization=False,
-                            regParam=reg, maxIter=max_iter)
-            model = svm.fit(part.filter(F.col("split") == "train"))
-            return model.transform(part.filter(F.col("split") == "test")).select(
-                "class_a", "class_b", "_y", vector_to_array("rawPrediction")[1].alias("margin"))
+            a, b, n = pair
+            # each optimiser step is one Spark job over the pair's rows; give small pairs few tasks
+            part = data.filter((F.col("class_a") == a) & (F.col("class_b") == b)) \
+                .repartition(max(1, n // rows_per_task)).persist()
+            try:
+                svm = LinearSVC(featuresCol="features", labelCol="_y", fitIntercept=False, standardization=False,
+                                regParam=reg, maxIter=max_iter)
+                model = svm.fit(part.filter(F.col("split") == "train"))
+                scored = model.transform(part.filter(F.col("split") == "test")).select(
+                    "class_a", "class_b", "_y", vector_to_array("rawPrediction")[1].alias("margin")).persist()
+                scored.count()
+                held.append(scored)
+                return scored
+            finally:
+                part.unpersist()
 
         with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
             scored_parts = list(pool.map(fit_one, pairs))
@@ -268,6 +278,8 @@ def pairwise_svm(pair_rows: DataFrame, vocab_size: int, seed: int = 11, reg: flo
         for p in scored_parts[1:]:
             union = union.unionByName(p)
         result = roc_auc(union, "margin", "_y", by=["class_a", "class_b"]).checkpoint(eager=True)
+        for scored in held:
+            scored.unpersist()
         return result.select(F.col("class_a").cast("int"), F.col("class_b").cast("int"), "n_pos", "n_neg", "auc")
     finally:
         data.unpersist()

@@ -172,3 +172,16 @@ def test_sales_encoding_rejects_unknown_levels(spark):
     df = spark.createDataFrame(row, SCHEMAS["dress_attributes"])
     with pytest.raises(Exception):
         rg.encode(rg.clean_attributes(df)).collect()
+
+
+def test_next_in_order_across_partitions(spark):
+    from strata.functions.numbering import next_in_order
+
+    # one hot group spread over several range partitions, plus a small one
+    rows = [("hot", i % 97, float(i)) for i in range(500)] + [("cold", 1, 1.0), ("cold", 1, 1.0)]
+    df = spark.createDataFrame(rows, "g string, t int, v double")
+    got = next_in_order(df, ["g"], ["t", "v"], ["v"], num_partitions=6).toPandas()
+    pdf = df.toPandas().sort_values(["g", "t", "v"])
+    pdf["next_v"] = pdf.groupby("g")["v"].shift(-1)
+    want = sorted(map(tuple, pdf[["g", "t", "v", "next_v"]].astype(str).to_numpy()))
+    assert sorted(map(tuple, got[["g", "t", "v", "next_v"]].astype(str).to_numpy())) == want
