@@ -156,3 +156,24 @@ p AS (SELECT DISTINCT a.label AS class_a, b.label AS class_b FROM k a, k b WHERE
 SELECT p.class_a, p.class_b, k.package, CASE WHEN k.label = p.class_b THEN 1 ELSE 0 END AS binary_label
 FROM p JOIN k ON k.label = p.class_a OR k.label = p.class_b
 """
+
+CATALOG_INGEST_SQL = """
+SELECT package, app_name, category,
+       list_filter(string_split(coalesce(keywords, ''), '|'), lambda x: x <> '') AS keywords,
+       list_filter(string_split(coalesce(description, ''), ','), lambda x: x <> '') AS tokens
+FROM app_catalog
+"""
+
+TAGGED_TOKENS_SQL = """
+WITH items AS (
+  SELECT package,
+         list_transform(list_filter(string_split(tagged_text, ' '), lambda x: x <> '' AND contains(x, '/')),
+                        lambda x: {'w': regexp_extract(x, '^(.*)/[^/]*$', 1), 't': regexp_extract(x, '[^/]*$')})
+           AS pairs
+  FROM app_catalog WHERE tagged_text IS NOT NULL
+)
+SELECT package,
+       list_transform(list_filter(pairs, lambda p: length(p.w) > 1 AND (p.t = 'v' OR contains(p.t, 'n'))),
+                      lambda p: p.w) AS tokens
+FROM items
+"""

@@ -234,3 +234,16 @@ SELECT f2.l AS "left", f2.r AS "right", f2.f / n.n AS support, f2.f / fl.f AS co
 FROM f2 JOIN f1 fl ON fl.item = f2.l JOIN f1 fr ON fr.item = f2.r, n
 WHERE f2.f >= ceil(CAST(n.n AS DECIMAL(18, 3)) * 0.005) AND f2.f / fl.f >= 0.2
 """
+
+RULE_TITLES_SQL = f"""
+WITH r AS ({PAIR_RULES_SQL}),
+top AS (SELECT * FROM r ORDER BY confidence DESC, "left", "right" LIMIT 100),
+t AS ({TITLE_LOOKUP_SQL})
+SELECT coalesce(lt.title, top."left") AS left_title, coalesce(rt.title, top."right") AS right_title,
+       floor(support * 10000 + 0.5) / 10000 AS support, floor(confidence * 10000 + 0.5) / 10000 AS confidence,
+       floor(lift * 10000 + 0.5) / 10000 AS lift
+FROM top LEFT JOIN t lt ON CAST(lt.movie_id AS VARCHAR) = top."left"
+         LEFT JOIN t rt ON CAST(rt.movie_id AS VARCHAR) = top."right"
+"""
+
+RATINGS_INGEST_SQL = "SELECT user_id, movie_id, rating FROM ratings"

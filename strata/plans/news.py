@@ -226,3 +226,19 @@ SELECT trim(doc_id) AS doc_id,
        max(CASE WHEN trim(keywords) <> '' THEN trim(keywords) END) AS keywords
 FROM articles WHERE trim(doc_id) <> '' GROUP BY trim(doc_id)
 """
+
+ARTICLE_INGEST_SQL = """
+WITH a AS (
+  SELECT *, CASE WHEN coalesce(trim(keywords), '') <> '' THEN 4 WHEN coalesce(trim(source), '') <> '' THEN 3
+                 WHEN coalesce(trim(channel), '') <> '' THEN 2 WHEN coalesce(trim(doc_id), '') <> '' THEN 1
+                 ELSE 0 END AS n_fields
+  FROM articles
+), t AS (
+  SELECT *, list_filter(list_transform(list_filter(string_split(coalesce(keywords, ''), ' '), lambda x: x <> ''),
+                                       lambda x: split_part(x, ':', 1)), lambda x: x <> '') AS heads
+  FROM a WHERE n_fields >= 4 AND trim(doc_id) <> ''
+)
+SELECT nullif(trim(doc_id), '') AS doc_id, nullif(trim(channel), '') AS channel, nullif(trim(source), '') AS source,
+       list_filter(heads, lambda x, i: list_position(heads, x) = i) AS tags
+FROM t
+"""

@@ -54,12 +54,17 @@ CASES = [
     ("dress_features", dress.features, dress.FEATURES_SQL),
     ("baskets_ingest", movies.baskets_ingest, movies.BASKETS_SQL),
     ("title_lookup", movies.title_lookup, movies.TITLE_LOOKUP_SQL),
+    ("article_ingest", news.article_ingest, news.ARTICLE_INGEST_SQL),
+    ("catalog_ingest", apps.catalog_ingest, apps.CATALOG_INGEST_SQL),
+    ("tagged_tokens", apps.tagged_tokens, apps.TAGGED_TOKENS_SQL),
 ]
 
 # Support 0.005 of a few hundred baskets is a count of one or two, where every
 # subset of a long basket is frequent; rule mining is checked on larger tables.
 MINING_CASES = [
     ("pair_rules", movies.pair_rules, movies.PAIR_RULES_SQL),
+    ("rule_titles", movies.rule_titles, movies.RULE_TITLES_SQL),
+    ("ratings_ingest", movies.ratings_ingest, movies.RATINGS_INGEST_SQL),
 ]
 
 
