@@ -227,59 +227,56 @@ def class_pair_rows(labelled: DataFrame, key: list[str]) -> DataFrame:
 
 
 def pairwise_svm(pair_rows: DataFrame, vocab_size: int, seed: int = 11, reg: float = 0.01,
-                 max_iter: int = 200, parallelism: int = 8, rows_per_task: int = 200_000) -> DataFrame:
+                 max_iter: int = 200) -> DataFrame:
     """One linear SVM per class pair on its own 70/30 split; held-out AUC of the raw margin per pair.
 
-    Each pair is fitted by ``LinearSVC`` (hinge loss, no intercept, no
-    scaling).  The fits are independent, so up to ``parallelism`` of them run
-    as concurrent Spark jobs (as ``CrossValidator`` does); the held-out
-    margins of all pairs are then evaluated together.
+    The per-pair problems (hinge loss, no intercept, no scaling, L2 penalty
+    ``reg``) are solved as one block-separable ``LinearSVC`` fit: pair ``p``
+    owns its own block of features (one per term its rows use, numbered
+    densely per (pair, term)), each of its training rows weighs ``1 / n_p``
+    and the joint penalty is ``reg / P``.  The joint objective is then
+    ``(1 / P)`` times the sum of the per-pair objectives, so its optimum is
+    every pair's own optimum, and one distributed optimisation replaces ``P``
+    sequential ones.  ``vocab_size`` is kept for callers; blocks are sized by
+    the terms actually used.
     """
-    from concurrent.futures import ThreadPoolExecutor
-
     from strata.operators.evaluation import roc_auc
 
     spark = pair_rows.sparkSession
-    tokens, vectoriser = index_vectors(F.col("term_index"), F.col("term_count"), vocab_size, "_tok", "features")
     split = assign_split(hash_unit(F.col(ROW_KEY), F.col("class_a"), F.col("class_b"), seed=seed),
                          [("train", 0.7), ("test", 0.3)])
-    data = vectoriser.transform(pair_rows.select("*", tokens.alias("_tok"), split.alias("split"))) \
-        .withColumn("_y", F.col("binary_label").cast("double")).persist()
-    try:
-        trainable = (data.groupBy("class_a", "class_b")
-                     .agg(F.countDistinct(F.when(F.col("split") == "train", F.col("_y"))).alias("k"),
-                          F.count(F.lit(1)).alias("n"))
-                     .filter(F.col("k") == 2).orderBy("class_a", "class_b").collect())
-        pairs = [(r["class_a"], r["class_b"], r["n"]) for r in trainable]
-        held = []
-
-        def fit_one(pair):
-            a, b, n = pair
-            # each optimiser step is one Spark job over the pair's rows; give small pairs few tasks
-            part = data.filter((F.col("class_a") == a) & (F.col("class_b") == b)) \
-                .repartition(max(1, n // rows_per_task)).persist()
-            try:
-                svm = LinearSVC(featuresCol="features", labelCol="_y", fitIntercept=False, standardization=False,
-                                regParam=reg, maxIter=max_iter)
-                model = svm.fit(part.filter(F.col("split") == "train"))
-                scored = model.transform(part.filter(F.col("split") == "test")).select(
-                    "class_a", "class_b", "_y", vector_to_array("rawPrediction")[1].alias("margin")).persist()
-                scored.count()
-                held.append(scored)
-                return scored
-            finally:
-                part.unpersist()
-
-        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-            scored_parts = list(pool.map(fit_one, pairs))
-        if not scored_parts:
-            return spark.createDataFrame([], "class_a int, class_b int, n_pos bigint, n_neg bigint, auc double")
-        union = scored_parts[0]
-        for p in scored_parts[1:]:
-            union = union.unionByName(p)
-        result = roc_auc(union, "margin", "_y", by=["class_a", "class_b"]).checkpoint(eager=True)
-        for scored in held:
-            scored.unpersist()
-        return result.select(F.col("class_a").cast("int"), F.col("class_b").cast("int"), "n_pos", "n_neg", "auc")
-    finally:
-        data.unpersist()
+    rows = pair_rows.select("*", split.alias("split"))
+    # pairs with both labels among their training rows; at most (classes choose 2) rows
+    trainable = (rows.filter(F.col("split") == "train").groupBy("class_a", "class_b")
+                 .agg(F.countDistinct("binary_label").alias("k"), F.count(F.lit(1)).alias("n_train"))
+                 .filter(F.col("k") == 2).orderBy("class_a", "class_b").collect())
+    if not trainable:
+        return spark.createDataFrame([], "class_a int, class_b int, n_pos bigint, n_neg bigint, auc double")
+    n_pairs = len(trainable)
+    table = spark.createDataFrame(
+        [(r["class_a"], r["class_b"], i, 1.0 / r["n_train"]) for i, r in enumerate(trainable)],
+        "class_a int, class_b int, _pair int, _w double")
+    blocked = rows.join(F.broadcast(table), ["class_a", "class_b"]) \
+        .withColumn("_rid", F.monotonically_increasing_id())
+    # a pair's block only needs the terms its rows use: number (pair, term) densely, so the joint
+    # model holds sum over pairs of their own vocabularies rather than pairs x V weights
+    terms = blocked.select("_rid", "_pair", F.explode(F.arrays_zip(F.col("term_index").alias("t"),
+                                                                   F.col("term_count").alias("c"))).alias("e"))
+    terms = terms.select("_rid", "_pair", F.col("e.t").alias("t"), F.col("e.c").alias("c"))
+    feature_ids = dense_index(terms, ["_pair", "t"], "_f", start=0)
+    n_features = feature_ids.count()
+    regrouped = (terms.join(feature_ids, ["_pair", "t"]).groupBy("_rid")
+                 .agg(F.sort_array(F.collect_list(F.struct("_f", "c"))).alias("_fc")))
+    compact = blocked.join(regrouped, "_rid").select(
+        "class_a", "class_b", "binary_label", "split", "_w",
+        F.transform("_fc", lambda p: p["_f"]).alias("_idx"), F.transform("_fc", lambda p: p["c"]).alias("_cnt"))
+    tokens, vectoriser = index_vectors(F.col("_idx"), F.col("_cnt"), n_features, "_tok", "features")
+    data = vectoriser.transform(compact.select("*", tokens.alias("_tok"))) \
+        .withColumn("_y", F.col("binary_label").cast("double"))
+    svm = LinearSVC(featuresCol="features", labelCol="_y", weightCol="_w", fitIntercept=False,
+                    standardization=False, regParam=reg / n_pairs, maxIter=max_iter)
+    model = svm.fit(data.filter(F.col("split") == "train"))
+    scored = model.transform(data.filter(F.col("split") == "test")).select(
+        "class_a", "class_b", "_y", vector_to_array("rawPrediction")[1].alias("margin"))
+    result = roc_auc(scored, "margin", "_y", by=["class_a", "class_b"])
+    return result.select(F.col("class_a").cast("int"), F.col("class_b").cast("int"), "n_pos", "n_neg", "auc")

@@ -21,9 +21,11 @@ state and output folders and return the final result.
 from __future__ import annotations
 
 import os
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -115,6 +117,8 @@ def _validate_group(key, batches: Iterator[pd.DataFrame], state: GroupState) ->
 
 def valid_clicks_stream_job(spark: SparkSession, source: str, state_dir: str,
                             files_per_batch: int | None = None) -> None:
+    # ship the group function by value, so Python workers need not have this package installed
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     raw = read_stream(spark, source, "actions", files_per_batch)
     rows = parse_actions(raw).rows.select("user_id", "doc_id", "day", "action")
     validated = rows.groupBy("user_id", "doc_id", "day").applyInPandasWithState(
