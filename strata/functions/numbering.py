@@ -84,6 +84,20 @@ def exclusive_running_totals(df: DataFrame, group_cols: list[str], order_col: st
     )
 
 
+def expand_counts(df: DataFrame, count_col: str, chunk: int = 4096) -> DataFrame:
+    """Repeats each row ``count_col`` times (dropping the column), never building an array above ``chunk``.
+
+    Aggregating repeated rows to counts before a shuffle and expanding them
+    afterwards moves one row per distinct value instead of every copy.
+    """
+    n = F.col(count_col).cast("long")
+    keep = [c for c in df.columns if c != count_col]
+    blocks = df.filter(n > 0).select(
+        *keep, n.alias("_n"), F.explode(F.sequence(F.lit(0).cast("long"), F.floor((n - 1) / chunk))).alias("_k"))
+    size = F.least(F.lit(chunk).cast("long"), F.col("_n") - F.col("_k") * chunk)
+    return blocks.select(*keep, F.explode(F.sequence(F.lit(1).cast("long"), size)).alias("_i")).drop("_i")
+
+
 def next_in_order(df: DataFrame, group_cols: list[str], order_cols: list[str], value_cols: list[str],
                   prefix: str = "next_", num_partitions: int | None = None) -> DataFrame:
     """Adds, per row, the values of the following row of its group in ``order_cols`` order.

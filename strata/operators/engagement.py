@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from strata.functions.numbering import dense_index
+from strata.functions.numbering import dense_index, expand_counts
 from strata.functions.parse import trimmed_or_null
 from strata.functions.text import keyword_tags
 
@@ -22,13 +22,21 @@ def valid_actions(parsed: DataFrame) -> DataFrame:
     """Rows of (user, doc, day) groups that hold an impression, repeats kept.
 
     Only the day must match: a click before its impression on the same day is
-    kept.  A left-semi join against the distinct impression keys keeps each
-    group whole or drops it whole, without multiplying rows.
+    kept.  The output columns identify a row only by (user, doc, day,
+    action), so each group is reduced to its impression and click counts
+    (combined map-side before the shuffle, so repeated and hot keys cost one
+    row per task), kept when it has an impression and expanded back to its
+    rows.  No step moves every row across the network.
     """
-    impressions = parsed.filter(F.col("action") == 0).select("user_id", "doc_id", "day").distinct()
-    return parsed.join(impressions, ["user_id", "doc_id", "day"], "left_semi").select(
-        "user_id", "doc_id", "day", "action"
-    )
+    counts = parsed.groupBy("user_id", "doc_id", "day").agg(
+        F.count_if(F.col("action") == 0).alias("n0"), F.count_if(F.col("action") == 1).alias("n1"))
+    per_action = counts.filter(F.col("n0") > 0).select(
+        "user_id", "doc_id", "day",
+        F.explode(F.array(F.struct(F.lit(0).alias("action"), F.col("n0").alias("n")),
+                          F.struct(F.lit(1).alias("action"), F.col("n1").alias("n")))).alias("e"))
+    return expand_counts(
+        per_action.select("user_id", "doc_id", "day", F.col("e.action").cast("int").alias("action"),
+                          F.col("e.n").alias("n")), "n")
 
 
 def daily_active_users(parsed: DataFrame) -> DataFrame:
@@ -186,9 +194,9 @@ def top_click_sources(raw_actions: DataFrame, articles: DataFrame, k: int = 20,
         .agg(F.count(F.lit(1)).alias("n"))
     )
     per_source = per_doc.join(article_sources(articles), "doc_id").groupBy("source").agg(F.sum("n").alias("clicks"))
-    total = F.sum("clicks").over(Window.partitionBy())
+    total = per_source.agg(F.sum("clicks")).first()[0] or 0
     ranked = per_source.select("source", F.col("clicks").cast("double").alias("clicks_estimate"),
-                               (F.col("clicks") / total).alias("share"))
+                               (F.col("clicks") / F.lit(max(total, 1))).alias("share"))
     top = ranked.filter(F.col("share") >= min_share).orderBy(F.desc("clicks_estimate"), "source").limit(k)
     rank = F.row_number().over(Window.orderBy(F.desc("clicks_estimate"), "source"))
     return top.select("source", "clicks_estimate", rank.cast("int").alias("rank"))

@@ -185,3 +185,11 @@ def test_next_in_order_across_partitions(spark):
     pdf["next_v"] = pdf.groupby("g")["v"].shift(-1)
     want = sorted(map(tuple, pdf[["g", "t", "v", "next_v"]].astype(str).to_numpy()))
     assert sorted(map(tuple, got[["g", "t", "v", "next_v"]].astype(str).to_numpy())) == want
+
+
+def test_expand_counts_in_chunks(spark):
+    from strata.functions.numbering import expand_counts
+
+    df = spark.createDataFrame([("a", 10), ("b", 3), ("c", 0), ("d", 1)], "k string, n bigint")
+    got = sorted(r.k for r in expand_counts(df, "n", chunk=3).collect())
+    assert got == ["a"] * 10 + ["b"] * 3 + ["d"]
