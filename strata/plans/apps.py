@@ -81,6 +81,12 @@ def category_naive_bayes(spark: SparkSession, root: str, seed: int = 1234) -> Da
     return result
 
 
+def category_accuracy(spark: SparkSession, root: str, seed: int = 1234) -> DataFrame:
+    """Held-out rows and accuracy of the naive Bayes category model, as a one-row table."""
+    preds = category_naive_bayes(spark, root, seed=seed)
+    return accuracy(preds.filter(F.col("split") == "test"), "label", "prediction")
+
+
 def saved_model_scoring(spark: SparkSession, root: str) -> DataFrame:
     """Fit on all labelled apps, save, reload from storage and score every app with a token."""
     out = new_output_dir(spark, "app_saved_model_scoring")

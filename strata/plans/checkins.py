@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from strata.operators import checkins as ops
 from strata.operators.density import dbscan
@@ -70,6 +71,26 @@ def place_dbscan(spark: SparkSession, root: str, eps: float = 0.01, min_points:
     return spark.read.parquet(f"{out}/points")
 
 
+def place_summary(spark: SparkSession, root: str, eps: float = 0.01, min_points: int = 5) -> DataFrame:
+    """Per user: density clusters found, check-ins in the largest one, and noise check-ins.
+
+    Summarises ``place_dbscan``; shares are of the user's valid check-ins.
+    """
+    points = place_dbscan(spark, root, eps=eps, min_points=min_points)
+    per_cluster = points.filter(F.col("cluster").isNotNull()).groupBy("user_id", "cluster").agg(
+        F.count(F.lit(1)).alias("n"))
+    clusters = per_cluster.groupBy("user_id").agg(F.count(F.lit(1)).cast("long").alias("n_clusters"),
+                                                  F.max("n").cast("long").alias("largest_cluster"))
+    totals = points.groupBy("user_id").agg(F.count(F.lit(1)).cast("long").alias("n_checkins"),
+                                           F.count_if(F.col("role") == "noise").cast("long").alias("n_noise"))
+    return totals.join(clusters, "user_id", "left").select(
+        "user_id", "n_checkins", F.coalesce("n_clusters", F.lit(0)).cast("long").alias("n_clusters"),
+        F.coalesce("largest_cluster", F.lit(0)).cast("long").alias("largest_cluster"),
+        (F.coalesce("largest_cluster", F.lit(0)) / F.col("n_checkins")).alias("largest_share"),
+        (F.col("n_noise") / F.col("n_checkins")).alias("noise_share"),
+    )
+
+
 def place_dbscan_haversine(spark: SparkSession, root: str, eps_km: float = 1.0, min_points: int = 5) -> DataFrame:
     """Density clusters of each user's check-ins with great-circle distance in km."""
     points = _valid(spark, root).select("user_id", "ts", "lat", "lon")

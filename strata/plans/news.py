@@ -149,6 +149,14 @@ def click_model(spark: SparkSession, root: str, seed: int = 7, reg: float = 0.01
     return result
 
 
+def click_model_auc(spark: SparkSession, root: str, seed: int = 7, reg: float = 0.01) -> DataFrame:
+    """Held-out ROC AUC of the click model (ties count one half), as a one-row table."""
+    from strata.operators.evaluation import roc_auc
+
+    scores = click_model(spark, root, seed=seed, reg=reg)
+    return roc_auc(scores.filter(F.col("split") == "test"), "score", "label")
+
+
 # --- reference SQL (DuckDB) for the exact jobs above; tables are registered as views by name ----------
 
 VALID_ACTIONS_SQL = """
