@@ -61,9 +61,11 @@ def brute_dbscan(points, eps, min_points, metric):
 
 
 @pytest.mark.parametrize("metric,eps", [("euclidean", 0.01), ("haversine", 1.0)])
-def test_dbscan_matches_brute_force(spark, small_root, metric, eps):
+@pytest.mark.parametrize("max_group_edges", [0, 200_000], ids=["propagation", "grouped"])
+def test_dbscan_matches_brute_force(spark, small_root, metric, eps, max_group_edges):
     points = parse_checkins(read_table(spark, small_root, "checkins")).rows.select("user_id", "ts", "lat", "lon")
-    got = dbscan(points, ["user_id"], eps=eps, min_points=5, metric=metric).toPandas()
+    got = dbscan(points, ["user_id"], eps=eps, min_points=5, metric=metric,
+                 max_group_edges=max_group_edges).toPandas()
     expected = {}
     for user, grp in got.groupby("user_id"):
         pts = list(zip(grp["lon"], grp["lat"]))
@@ -85,10 +87,11 @@ def test_dbscan_identical_points(spark):
 
 def test_dbscan_chain_spans_many_label_rounds(spark):
     # a long chain of core points must end up as one cluster
-    rows = [("u", i * 0.005, 0.0) for i in range(200) for _ in range(3)]
+    rows = [("u", i * 0.005, 0.0) for i in range(200) for _ in range(3)] + [("v", 1.0, 1.0)] * 5
     df = spark.createDataFrame(rows, "user_id string, lon double, lat double")
-    got = dbscan(df, ["user_id"], eps=0.0051, min_points=5)
-    assert {r.cluster for r in got.collect()} == {1}
+    for limit in (0, 20, 200_000):
+        got = dbscan(df, ["user_id"], eps=0.0051, min_points=5, max_group_edges=limit)
+        assert {(r.user_id, r.cluster) for r in got.collect()} == {("u", 1), ("v", 1)}
 
 
 def test_naive_bayes_matches_closed_form(spark, small_root):
