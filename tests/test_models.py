@@ -24,7 +24,7 @@ def _haversine(a, b):
 
 
 def brute_dbscan(points, eps, min_points, metric):
-    """Reference DBSCAN over a list of (lon, lat) points of one key; returns (cluster, role) per point."""
+    """Brute-force DBSCAN over a list of (lon, lat) points of one key; returns (cluster, role) per point."""
     n = len(points)
 
     def dist(i, j):
