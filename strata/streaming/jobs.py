@@ -137,7 +137,8 @@ def valid_clicks_stream(spark: SparkSession, root: str) -> DataFrame:
 
 def _late_cutoff_batch(spark: SparkSession, state_dir: str, lateness_hours: float):
     marks = VersionedTable(spark, f"{state_dir}/max_ts", [])
-    seen = VersionedTable(spark, f"{state_dir}/active", ["day", "user_id"])
+    # (day, user) pairs bucketed by day, so a changed day's users are read from one bucket
+    seen = VersionedTable(spark, f"{state_dir}/active", ["day"])
     result = VersionedTable(spark, f"{state_dir}/dau", ["day"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -153,14 +154,21 @@ def _late_cutoff_batch(spark: SparkSession, state_dir: str, lateness_hours: floa
         lateness = F.expr(f"INTERVAL {int(lateness_hours * 3600)} SECONDS")
         kept = valid.join(limits, "received_at").filter(
             F.col("seen_max").isNull() | (F.col("ts") >= F.col("seen_max") - lateness))
-        fresh = kept.filter(F.col("action") == 0).select("day", "user_id").distinct()
-        seen.upsert(lambda cur: fresh if cur is None else cur.unionByName(fresh).distinct(), batch_id)
-        active = seen.read_before(batch_id + 1)
-        changed = fresh.select("day").distinct()
-        counts = active.join(changed, "day", "left_semi").groupBy("day").agg(
-            F.count(F.lit(1)).cast("long").alias("dau"))
-        result.upsert(lambda cur: counts if cur is None
-                      else cur.join(changed, "day", "left_anti").unionByName(counts), batch_id)
+        fresh = kept.filter(F.col("action") == 0).select("day", "user_id").distinct().persist()
+        try:
+            changed = fresh.select("day").distinct()
+            seen.upsert(lambda cur: fresh if cur is None else cur.unionByName(fresh).distinct(), batch_id,
+                        changed_keys=changed)
+            active = seen.read_touching(changed, before=batch_id + 1)
+            if active is None:
+                active = spark.createDataFrame([], "day date, user_id string")
+            counts = active.join(changed, "day", "left_semi").groupBy("day").agg(
+                F.count(F.lit(1)).cast("long").alias("dau"))
+            result.upsert(lambda cur: counts if cur is None
+                          else cur.join(changed, "day", "left_anti").unionByName(counts), batch_id,
+                          changed_keys=changed)
+        finally:
+            fresh.unpersist()
         new_max = valid.agg(F.max("ts").alias("m")).first()["m"]
         top = max([t for t in (carried, new_max) if t is not None], default=None)
         marks.upsert(lambda _: spark.createDataFrame([(top,)], "max_ts timestamp_ntz"), batch_id)
@@ -188,7 +196,7 @@ def _upsert_changed(table: VersionedTable, key: list[str]):
     def handle(changed: DataFrame, batch_id: int) -> None:
         keys = changed.select(*key)
         table.upsert(lambda cur: changed if cur is None
-                     else cur.join(keys, key, "left_anti").unionByName(changed), batch_id)
+                     else cur.join(keys, key, "left_anti").unionByName(changed), batch_id, changed_keys=keys)
     return handle
 
 
@@ -237,21 +245,36 @@ def congestion_stream(spark: SparkSession, root: str) -> DataFrame:
 def checkin_profile_stream_job(spark: SparkSession, source: str, state_dir: str,
                                files_per_batch: int | None = None) -> VersionedTable:
     """Per-user profile: check-in counts summed, distinct days and places kept as (user, value) sets."""
-    days = VersionedTable(spark, f"{state_dir}/days", ["user_id", "day"])
-    places = VersionedTable(spark, f"{state_dir}/places", ["user_id", "location_id"])
+    # (user, day) and (user, place) sets bucketed by user, like the profile, so an increment
+    # reads and rewrites only the buckets of the users it touches
+    days = VersionedTable(spark, f"{state_dir}/days", ["user_id"])
+    places = VersionedTable(spark, f"{state_dir}/places", ["user_id"])
     profile = VersionedTable(spark, f"{state_dir}/profile", ["user_id"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        valid = parse_checkins(batch).rows
+        valid = parse_checkins(batch).rows.persist()
+        try:
+            _profile_increment(valid, batch_id)
+        finally:
+            valid.unpersist()
+
+    def _profile_increment(valid: DataFrame, batch_id: int) -> None:
         counts = valid.groupBy("user_id").agg(F.count(F.lit(1)).cast("long").alias("added"))
         new_days = valid.select("user_id", "day").distinct()
         new_places = valid.filter(F.col("location_id").isNotNull()).select("user_id", "location_id").distinct()
-        days.upsert(lambda cur: new_days if cur is None else cur.unionByName(new_days).distinct(), batch_id)
-        places.upsert(lambda cur: new_places if cur is None else cur.unionByName(new_places).distinct(), batch_id)
         users = counts.select("user_id")
-        n_days = days.read_before(batch_id + 1).join(users, "user_id", "left_semi").groupBy("user_id").agg(
+        days.upsert(lambda cur: new_days if cur is None else cur.unionByName(new_days).distinct(), batch_id,
+                    changed_keys=users)
+        places.upsert(lambda cur: new_places if cur is None else cur.unionByName(new_places).distinct(), batch_id,
+                      changed_keys=users)
+        day_rows = days.read_touching(users, before=batch_id + 1)
+        if day_rows is None:
+            day_rows = spark.createDataFrame([], "user_id string, day date")
+        n_days = day_rows.join(users, "user_id", "left_semi").groupBy("user_id").agg(
             F.count(F.lit(1)).cast("long").alias("n_days"))
-        place_rows = places.read_before(batch_id + 1)
+        place_rows = places.read_touching(users, before=batch_id + 1)
+        if place_rows is None:
+            place_rows = spark.createDataFrame([], "user_id string, location_id string")
         n_places = (place_rows.join(users, "user_id", "left_semi").groupBy("user_id")
                     .agg(F.count(F.lit(1)).cast("long").alias("n_locations")))
 
@@ -267,7 +290,7 @@ def checkin_profile_stream_job(spark: SparkSession, source: str, state_dir: str,
                 return changed
             return cur.join(users, "user_id", "left_anti").unionByName(changed)
 
-        profile.upsert(merge, batch_id)
+        profile.upsert(merge, batch_id, changed_keys=users)
 
     raw = read_stream(spark, source, "checkins", files_per_batch)
     _run(raw.writeStream.foreachBatch(handle).option("checkpointLocation", f"{state_dir}/_ck"))

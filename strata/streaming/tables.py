@@ -1,12 +1,19 @@
-"""A keyed result table kept as numbered Parquet versions.
+"""A keyed result table kept as numbered, hash-bucketed Parquet versions.
 
 Streaming and incremental jobs upsert their changed rows after every
-micro-batch.  Without a transactional table format, each upsert writes a
-complete new version into its own folder ``v=<n>-<id>``; a version counts once
-its ``_SUCCESS`` marker exists, and readers take the highest committed
-version.  A replayed batch finds its version already committed and skips it,
-so replays after a failure neither lose nor double count rows.  Nothing is
-ever deleted.
+micro-batch.  Without a transactional table format, rows are spread over
+``buckets`` hash buckets of the key, and an upsert writes new versions of
+only the buckets its changed keys fall in, into one folder
+``v=<n>-<id>/_bucket=<b>``.  A version counts once its ``_SUCCESS`` marker
+exists; a bucket's current content is its newest committed version, so an
+upsert costs the size of the touched buckets, not of the whole table.  A
+replayed batch finds its version committed and skips it, so replays after
+a failure neither lose nor double count rows.  Nothing is ever deleted.
+
+Upserts replace or add rows; a merge must keep every key it was given
+(keys are never removed), since a bucket left without rows keeps its older
+version.  Long-running streams accumulate versions; compacting them into
+one version is a separate maintenance step.
 """
 
 from __future__ import annotations
@@ -16,15 +23,24 @@ import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _VERSION = re.compile(r"^v=(\d+)-[0-9a-f]+$")
+_BUCKET = re.compile(r"^_bucket=(\d+)$")
 
 
 class VersionedTable:
-    def __init__(self, spark: SparkSession, path: str, key: list[str]):
+    def __init__(self, spark: SparkSession, path: str, key: list[str], buckets: int = 64):
         self.spark = spark
         self.path = path.rstrip("/")
         self.key = key
+        self.buckets = buckets if key else 1
+        self._schema = None
+
+    def bucket_of(self) -> F.Column:
+        if not self.key:
+            return F.lit(0)
+        return F.pmod(F.xxhash64(*[F.col(k) for k in self.key]), F.lit(self.buckets)).cast("int")
 
     def _fs(self):
         jvm = self.spark.sparkContext._jvm
@@ -32,43 +48,84 @@ class VersionedTable:
         p = jvm.org.apache.hadoop.fs.Path(self.path)
         return p.getFileSystem(conf), p, jvm
 
-    def committed(self) -> dict[int, str]:
-        """Committed versions and their folders."""
+    def committed(self) -> dict[int, dict[int, str]]:
+        """Committed versions, each with its bucket folders."""
         fs, root, jvm = self._fs()
         if not fs.exists(root):
             return {}
-        found: dict[int, str] = {}
+        found: dict[int, dict[int, str]] = {}
         for status in fs.listStatus(root):
-            name = status.getPath().getName()
-            m = _VERSION.match(name)
-            if m and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                found.setdefault(int(m.group(1)), status.getPath().toString())
+            m = _VERSION.match(status.getPath().getName())
+            if not m or not fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+                continue
+            parts = {}
+            for sub in fs.listStatus(status.getPath()):
+                b = _BUCKET.match(sub.getPath().getName())
+                if b:
+                    parts[int(b.group(1))] = sub.getPath().toString()
+            found.setdefault(int(m.group(1)), parts)
         return found
 
     def latest_version(self) -> int | None:
         versions = self.committed()
         return max(versions) if versions else None
 
-    def read(self) -> DataFrame | None:
-        versions = self.committed()
-        if not versions:
+    def _load(self, paths: dict[int, str]) -> DataFrame | None:
+        if not paths:
             return None
-        return self.spark.read.parquet(versions[max(versions)])
+        reader = self.spark.read
+        if self._schema is not None:
+            reader = reader.schema(self._schema)
+        return reader.parquet(*paths.values())
+
+    def _state(self, below: int | None, only: set[int] | None = None) -> DataFrame | None:
+        self._versions = self.committed()
+        current: dict[int, str] = {}
+        for version in sorted(self._versions):
+            if below is not None and version >= below:
+                continue
+            for b, p in self._versions[version].items():
+                if only is None or b in only:
+                    current[b] = p
+        return self._load(current)
+
+    def read(self) -> DataFrame | None:
+        """The whole current table."""
+        return self._state(None)
 
     def read_before(self, version: int) -> DataFrame | None:
-        """The highest committed version below ``version`` (the state a batch started from)."""
-        versions = {v: p for v, p in self.committed().items() if v < version}
-        if not versions:
-            return None
-        return self.spark.read.parquet(versions[max(versions)])
+        """The table as it stood before ``version`` (the state a batch started from)."""
+        return self._state(version)
 
-    def upsert(self, merge: Callable[[DataFrame | None], DataFrame], version: int) -> bool:
-        """Writes ``merge(current)`` as ``version`` unless that version is already committed."""
-        versions = self.committed()
-        if version in versions:
+    def touched_buckets(self, keys: DataFrame) -> set[int]:
+        """Buckets holding the given keys (at most ``buckets`` numbers)."""
+        if not self.key:
+            return {0}
+        return {r[0] for r in keys.select(self.bucket_of().alias("b")).distinct().collect()}
+
+    def read_touching(self, keys: DataFrame, before: int | None = None) -> DataFrame | None:
+        """Rows of the buckets that hold ``keys`` (a superset of those keys' rows), before ``before``."""
+        return self._state(before, self.touched_buckets(keys))
+
+    def upsert(self, merge: Callable[[DataFrame | None], DataFrame], version: int,
+               changed_keys: DataFrame | None = None) -> bool:
+        """Writes ``merge(current)`` as ``version`` unless that version is already committed.
+
+        With ``changed_keys`` only the buckets holding those keys are read,
+        merged and rewritten; ``merge`` then sees just those buckets' rows and
+        must return their new content.  Without it the whole table is merged.
+        """
+        if version in self.committed():
             return False
-        earlier = [v for v in versions if v < version]
-        current = self.spark.read.parquet(versions[max(earlier)]) if earlier else None
+        touched = self.touched_buckets(changed_keys) if (changed_keys is not None and self.key) else None
+        current = self._state(version, touched)
         merged = merge(current)
-        merged.write.mode("errorifexists").parquet(f"{self.path}/v={version}-{uuid.uuid4().hex[:8]}")
+        if self._schema is None:
+            self._schema = merged.schema
+        out = merged.withColumn("_bucket", self.bucket_of())
+        target = f"{self.path}/v={version}-{uuid.uuid4().hex[:8]}"
+        if touched is not None and not touched:
+            self.spark.createDataFrame([], out.schema).write.mode("errorifexists").parquet(target)
+            return True
+        out.write.mode("errorifexists").partitionBy("_bucket").parquet(target)
         return True

@@ -127,3 +127,24 @@ def test_action_log_incremental_counts(spark, small_root):
     assert parsed.count() + quarantined.count() == raw.count()
     assert _same(parsed, parse_actions(raw).rows)
     assert parsed.filter(F.col("ts").isNull()).count() == 0
+
+
+def test_versioned_table_rewrites_only_touched_buckets(spark):
+    from strata.streaming.tables import VersionedTable
+
+    table = VersionedTable(spark, tempfile.mkdtemp(prefix="vt-") + "/t", ["k"], buckets=8)
+    first = spark.createDataFrame([(f"k{i}", i) for i in range(40)], "k string, v int")
+    assert table.upsert(lambda cur: first, 0)
+    change = spark.createDataFrame([("k3", 300), ("k99", 99)], "k string, v int")
+    keys = change.select("k")
+
+    def merge(cur):
+        return cur.join(keys, "k", "left_anti").unionByName(change)
+
+    assert table.upsert(merge, 1, changed_keys=keys)
+    assert not table.upsert(merge, 1, changed_keys=keys)  # a replayed batch is skipped
+    got = {r.k: r.v for r in table.read().collect()}
+    assert got == {**{f"k{i}": i for i in range(40)}, "k3": 300, "k99": 99}
+    written = table.committed()[1]
+    assert set(written) == table.touched_buckets(keys) and len(written) < 8
+    assert {r.k: r.v for r in table.read_before(1).collect()} == {f"k{i}": i for i in range(40)}
