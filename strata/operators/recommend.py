@@ -54,20 +54,34 @@ def mean_baseline(train: DataFrame, test: DataFrame) -> DataFrame:
     )
 
 
-def grid_search(train: DataFrame, validation: DataFrame, ranks, regs, iters, seed: int = 42):
+def grid_search(train: DataFrame, validation: DataFrame, ranks, regs, iters, seed: int = 42,
+                parallelism: int = 4):
     """Fits every (rank, reg, iterations) cell; returns the grid table rows and the best model.
 
-    The first cell with the lowest validation RMSE wins; it is not refitted.
+    Cells are independent fits, so up to ``parallelism`` run as concurrent
+    Spark jobs.  The first cell (in grid order) with the lowest validation
+    RMSE wins; it is not refitted.  Only the best model so far is kept.
     """
-    results, best, best_model = [], None, None
-    for rank, reg, it in product(ranks, regs, iters):
+    import threading
+    from concurrent.futures import ThreadPoolExecutor
+
+    cells = list(product(ranks, regs, iters))
+    lock = threading.Lock()
+    best: dict = {}
+
+    def fit(indexed):
+        i, (rank, reg, it) = indexed
         model = als_estimator(rank, it, reg, seed).fit(train)
         r = rating_rmse(predict(model, validation)).first()
         rmse = r["rmse"]
-        results.append((rank, float(reg), it, rmse, r["n_scored"]))
-        if rmse is not None and (best is None or rmse < best):
-            best, best_model = rmse, model
-    return results, best_model
+        with lock:
+            if rmse is not None and ("key" not in best or (rmse, i) < best["key"]):
+                best["key"], best["model"] = (rmse, i), model
+        return rank, float(reg), it, rmse, r["n_scored"]
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        results = list(pool.map(fit, enumerate(cells)))
+    return results, best.get("model")
 
 
 def top_k(model: ALSModel, users: DataFrame, k: int = 100) -> DataFrame:
