@@ -66,15 +66,17 @@ def term_counts(df: DataFrame, vocab: DataFrame, keep: list[str], tokens: str =
                 token_name: str = "token") -> DataFrame:
     """Per row with at least one known token: ascending term indices and aligned counts.
 
-    Rows are numbered, their tokens exploded and joined to the vocabulary,
-    counted per (row, index) and gathered back per row; a row's list is
-    bounded by its own length.
+    Rows are numbered, their tokens exploded (carrying the kept columns) and
+    joined to the vocabulary, counted per (row, index) and gathered per row;
+    a row's list is bounded by its own length, and the rows never need to be
+    joined back.
     """
     rows = df.filter(F.size(tokens) > 0).select(*keep, tokens).withColumn("_rid", F.monotonically_increasing_id())
-    exploded = rows.select("_rid", F.explode(tokens).alias(token_name))
-    counted = exploded.join(vocab, token_name).groupBy("_rid", "index").agg(F.count(F.lit(1)).alias("n"))
-    gathered = counted.groupBy("_rid").agg(F.sort_array(F.collect_list(F.struct("index", "n"))).alias("_terms"))
-    return rows.join(gathered, "_rid").select(
+    exploded = rows.select("_rid", *keep, F.explode(tokens).alias(token_name))
+    counted = exploded.join(vocab, token_name).groupBy("_rid", *keep, "index").agg(F.count(F.lit(1)).alias("n"))
+    gathered = counted.groupBy("_rid", *keep).agg(
+        F.sort_array(F.collect_list(F.struct("index", "n"))).alias("_terms"))
+    return gathered.select(
         *keep,
         F.transform("_terms", lambda t: t["index"]).cast("array<int>").alias("term_index"),
         F.transform("_terms", lambda t: t["n"]).cast("array<bigint>").alias("term_count"),
