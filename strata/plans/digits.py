@@ -122,3 +122,20 @@ CLUSTERING_COST_SQL = f"""
 WITH a AS ({_ASSIGN_SQL})
 SELECT CAST(count(*) AS BIGINT) AS n, coalesce(sum(sq_distance), 0.0) AS wssse FROM a
 """
+
+_POSITIONS_SQL = f"""
+WITH v AS ({VALID_BITMAPS_SQL}),
+e AS (SELECT sample_id, i, features[i] AS x FROM v, range(1, 65) t(i))
+"""
+
+MIN_MAX_SCALE_SQL = _POSITIONS_SQL + """,
+p AS (SELECT i, min(x) AS lo, max(x) AS hi FROM e GROUP BY i)
+SELECT sample_id, list(CASE WHEN hi = lo THEN 0.5 ELSE (x - lo) / (hi - lo) END ORDER BY i) AS scaled
+FROM e JOIN p USING (i) GROUP BY sample_id
+"""
+
+STANDARD_SCALE_SQL = _POSITIONS_SQL + """,
+p AS (SELECT i, stddev_samp(x) AS s FROM e GROUP BY i)
+SELECT sample_id, list(CASE WHEN s IS NULL OR s = 0 THEN 0.0 ELSE x / s END ORDER BY i) AS scaled
+FROM e JOIN p USING (i) GROUP BY sample_id
+"""

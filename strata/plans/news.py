@@ -250,3 +250,13 @@ SELECT nullif(trim(doc_id), '') AS doc_id, nullif(trim(channel), '') AS channel,
        list_filter(heads, lambda x, i: list_position(heads, x) = i) AS tags
 FROM t
 """
+
+DAU_LATE_CUTOFF_SQL = f"""
+WITH v AS ({VALID_ACTIONS_SQL}),
+m AS (SELECT *, max(ts) OVER (ORDER BY received_at RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW
+                              EXCLUDE GROUP) AS seen_max
+      FROM v)
+SELECT day, CAST(count(DISTINCT user_id) AS BIGINT) AS dau FROM m
+WHERE action = 0 AND (seen_max IS NULL OR ts >= seen_max - INTERVAL 2 HOUR)
+GROUP BY day
+"""

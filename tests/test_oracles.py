@@ -8,6 +8,7 @@ from __future__ import annotations
 import pytest
 
 from strata.plans import apps, checkins, credit, crowd, digits, dress, movies, news, roads, text
+from strata.streaming import jobs as streams
 from tests.oracle import assert_matches
 
 CASES = [
@@ -57,6 +58,14 @@ CASES = [
     ("article_ingest", news.article_ingest, news.ARTICLE_INGEST_SQL),
     ("catalog_ingest", apps.catalog_ingest, apps.CATALOG_INGEST_SQL),
     ("tagged_tokens", apps.tagged_tokens, apps.TAGGED_TOKENS_SQL),
+    ("min_max_scale", digits.min_max_scale, digits.MIN_MAX_SCALE_SQL),
+    ("standard_scale", digits.standard_scale, digits.STANDARD_SCALE_SQL),
+    ("dau_stream_late_cutoff", streams.dau_stream_late_cutoff, news.DAU_LATE_CUTOFF_SQL),
+    ("valid_clicks_stream", streams.valid_clicks_stream, news.VALID_CLICKS_SQL),
+    ("action_log_incremental", streams.action_log_incremental, news.ACTION_LOG_SQL),
+    ("slot_visits_stream", streams.slot_visits_stream, crowd.SLOT_VISITS_SQL),
+    ("congestion_stream", streams.congestion_stream, roads.CONGESTION_SLOTS_SQL),
+    ("checkin_profile_stream", streams.checkin_profile_stream_upsert, checkins.ACTIVITY_PROFILE_SQL),
 ]
 
 # Support 0.005 of a few hundred baskets is a count of one or two, where every
