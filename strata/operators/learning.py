@@ -142,11 +142,13 @@ def click_examples(actions: DataFrame, articles: DataFrame, seed: int = 7,
     return examples, vocab
 
 
-def click_model_scores(examples: DataFrame, n_features: int, reg: float = 0.01, max_iter: int = 300) -> DataFrame:
+def click_model_scores(examples: DataFrame, n_features: int, reg: float = 0.01, max_iter: int = 300,
+                       keep: tuple[str, ...] = ()) -> DataFrame:
     """Logistic model without intercept on binary tag vectors, fitted on train rows; scores every row.
 
     The objective is the mean logistic loss plus ``reg / 2`` times the
-    squared weight norm on unscaled features.
+    squared weight norm on unscaled features.  ``keep`` names extra input
+    columns to carry into the result.
     """
     tokens, vectoriser = index_vectors(F.col("tag_index"), None, n_features, "_tok", "features", binary=True)
     data = vectoriser.transform(examples.select("*", tokens.alias("_tok")))
@@ -156,7 +158,7 @@ def click_model_scores(examples: DataFrame, n_features: int, reg: float = 0.01,
     model = lr.fit(train)
     scored = model.transform(data)
     return scored.select("user_id", "doc_id", "label", "split",
-                         vector_to_array("probability")[1].alias("score"))
+                         vector_to_array("probability")[1].alias("score"), *keep)
 
 
 # --- credit scoring -------------------------------------------------------------------------------

@@ -188,3 +188,23 @@ def test_step_distances_skip_last(spark, small_root):
     steps = checkins.step_distances(spark, small_root)
     profile = checkins.activity_profile(spark, small_root)
     assert steps.count() == profile.agg(F.sum(F.col("n_checkins") - 1)).first()[0]
+
+
+def test_click_model_scores_are_the_penalised_optimum(spark, small_root):
+    """At the optimum w = -(1 / (n reg)) sum (p - y) x, so the scores must reproduce themselves."""
+    from strata.operators import learning
+
+    reg = 0.01
+    examples, _ = learning.click_examples(read_table(spark, small_root, "actions", row_key=True),
+                                          read_table(spark, small_root, "articles"))
+    examples = examples.withColumn("_id", F.monotonically_increasing_id()).checkpoint(eager=True)
+    n_features = examples.agg(F.max(F.array_max("tag_index"))).first()[0] + 1
+    got = learning.click_model_scores(examples, n_features, reg=reg, keep=("_id", "tag_index")).toPandas()
+    x = np.zeros((len(got), n_features))
+    for r, idx in enumerate(got["tag_index"]):
+        x[r, list(idx)] = 1.0
+    train = (got["split"] == "train").to_numpy()
+    resid = got["score"].to_numpy()[train] - got["label"].to_numpy()[train]
+    w = -(x[train] * resid[:, None]).sum(axis=0) / (train.sum() * reg)
+    again = 1.0 / (1.0 + np.exp(-(x @ w)))
+    assert np.allclose(again, got["score"].to_numpy(), rtol=1e-3, atol=1e-6)
