@@ -190,6 +190,37 @@ def test_step_distances_skip_last(spark, small_root):
     assert steps.count() == profile.agg(F.sum(F.col("n_checkins") - 1)).first()[0]
 
 
+def test_joint_svm_matches_separate_fits(spark, small_root):
+    """The block-separable joint fit gives each pair the AUC of its own separate fit."""
+    from pyspark.ml.classification import LinearSVC
+    from pyspark.ml.functions import vector_to_array
+
+    from strata.functions.splits import ROW_KEY, assign_split, hash_unit
+    from strata.operators import learning
+    from strata.operators.evaluation import roc_auc
+
+    rows, vocab_size = apps._labelled_rows(spark, small_root)
+    pairs = learning.class_pair_rows(rows.filter(F.col("label") >= 0), ["package", ROW_KEY]).checkpoint(eager=True)
+    joint = {(r.class_a, r.class_b): r.auc for r in learning.pairwise_svm(pairs, vocab_size, seed=11).collect()}
+    split = assign_split(hash_unit(F.col(ROW_KEY), F.col("class_a"), F.col("class_b"), seed=11),
+                         [("train", 0.7), ("test", 0.3)])
+    tokens, vec = learning.index_vectors(F.col("term_index"), F.col("term_count"), vocab_size, "_tok", "features")
+    data = vec.transform(pairs.select("*", tokens.alias("_tok"), split.alias("split"))) \
+        .withColumn("_y", F.col("binary_label").cast("double"))
+    checked = 0
+    for (a, b), auc in sorted(joint.items())[:3]:
+        part = data.filter((F.col("class_a") == a) & (F.col("class_b") == b))
+        model = LinearSVC(featuresCol="features", labelCol="_y", fitIntercept=False, standardization=False,
+                          regParam=0.01, maxIter=200).fit(part.filter(F.col("split") == "train"))
+        scored = model.transform(part.filter(F.col("split") == "test")).select(
+            "_y", vector_to_array("rawPrediction")[1].alias("margin"))
+        own = roc_auc(scored, "margin", "_y").first().auc
+        if auc is not None and own is not None:
+            assert own == pytest.approx(auc, abs=0.02)
+            checked += 1
+    assert checked > 0
+
+
 def test_click_model_scores_are_the_penalised_optimum(spark, small_root):
     """At the optimum w = -(1 / (n reg)) sum (p - y) x, so the scores must reproduce themselves."""
     from strata.operators import learning
