@@ -173,6 +173,8 @@ def dbscan(points: DataFrame, keys: list[str], eps: float = 0.01, min_points: in
     if large_core.limit(1).count() > 0:
         large = _components(large_core, edges.join(small, keys, "left_anti"), keys)
         labels = labels.unionByName(large)
+    # read twice below (cluster numbering and point labels): compute the components once
+    labels = labels.checkpoint(eager=True)
     numbering = Window.partitionBy(*keys).orderBy(F.col("label")["lon"], F.col("label")["lat"])
     roots = labels.select(*keys, "label").distinct().select(
         *keys, "label", F.dense_rank().over(numbering).cast("int").alias("cluster")
