@@ -11,8 +11,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from strata.llm import bpe, token_files
+from strata.llm import bpe, lines, mixing, pieces, token_files, toxicity
 from strata.session import new_output_dir
 
 BYTE_BPE = "byte_bpe_50k.json"
@@ -36,3 +37,27 @@ def token_file_index(spark: SparkSession, root: str) -> DataFrame:
     path = new_output_dir(spark, "token-files")
     token_files.write_tokens(table(spark, root, "documents"), path, vocabulary(BYTE_BPE), end_id=2)
     return token_files.token_index(spark, path)
+
+
+def word_piece_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Words and greedy word pieces of every document, to size it in tokens without tokenising it."""
+    return pieces.piece_counts(table(spark, root, "documents"), vocabulary(BYTE_BPE))
+
+
+def documents_without_repeated_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Every document without the line runs that an earlier place in the corpus already has."""
+    return lines.without_repeated_lines(table(spark, root, "documents")).select("doc_id", "lines_dropped", "text")
+
+
+def source_mix(spark: SparkSession, root: str) -> DataFrame:
+    """How many words a mix with source weights 5, 2, 1 takes from every document."""
+    return mixing.words_taken(table(spark, root, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity of every document, learnt from labels of which a fifth, by a checksum of the id, is held out."""
+    docs, labels = table(spark, root, "documents"), table(spark, root, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    model = toxicity.fit(docs, labels.filter(~held_out), "toxic")
+    scored = toxicity.score(docs, model, ["doc_id"])
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
