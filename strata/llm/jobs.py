@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import bpe, lines, mixing, pieces, token_files, toxicity
+from strata.llm import bpe, lines, mixing, neighbours, pieces, pii, token_files, toxicity
 from strata.session import new_output_dir
 
 BYTE_BPE = "byte_bpe_50k.json"
@@ -61,3 +61,14 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     model = toxicity.fit(docs, labels.filter(~held_out), "toxic")
     scored = toxicity.score(docs, model, ["doc_id"])
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 nearest neighbours, by inner product, of every vector whose id is divisible by 20."""
+    vectors = table(spark, root, "embeddings")
+    return neighbours.nearest(vectors, vectors.filter(F.col("vec_id") % 20 == 0))
+
+
+def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Where every document holds personal data: formatted entities, and identifiers found from their surroundings."""
+    return pii.span_digest(pii.personal_data(table(spark, root, "documents")))

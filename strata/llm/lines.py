@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from strata.llm.arrays import slices
 from strata.llm.store import schema as schema_of
-from strata.llm.store import settled
+from strata.llm.store import settled, small
 
 MIN_WORDS = 10
 
@@ -71,9 +71,11 @@ def repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS, id_col: str = "do
     windows = settled(line_windows(docs, min_words, id_col, text), "line-windows")
     place = F.struct("doc", "first")
     marks = windows.groupBy("mark").agg(F.min(place).alias("a"), F.max(place).alias("b")).filter("a != b").select("mark")
+    marks = small(settled(marks, "shared-marks"))
     shared = windows.join(marks, "mark", "left_semi")
     original = shared.groupBy("content").agg(F.min(place).alias("origin"), F.max(place).alias("b")).filter("origin != b")
-    later = shared.join(original.drop("b"), "content").filter(place != F.col("origin"))
+    original = small(settled(original.drop("b"), "first-places"))
+    later = shared.join(original, "content").filter(place != F.col("origin"))
     return later.groupBy("doc").agg(F.collect_set(F.struct("first", "last")).alias("runs"))
 
 

@@ -33,6 +33,7 @@ MOST_PASSES = 3
 BLOCK_WORDS = 128
 SHARD_BLOCKS = 4096
 SLOTS_A_STEP = 50_000
+SLOTS_A_TASK = 200_000
 
 
 def source_key(source: Column) -> Column:
@@ -139,7 +140,7 @@ def slots(targets: DataFrame, block_words: int = BLOCK_WORDS, seed: int = 0) ->
                         ["shard", "key", "slot", "pass", "block", "part"])
 
     counts = plan.mapInArrow(draw, "key string, blocks long, wanted double, shard long, first long, n long")
-    return counts.repartition("key", "shard").mapInArrow(
+    return counts.repartition(1 + int(total) // SLOTS_A_TASK, "key", "shard").mapInArrow(
         deal, "shard long, key string, slot long, pass long, block long, part double")
 
 
@@ -173,7 +174,7 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", source_col: str = "sour
     """
     sizes = settled(word_counts(docs, id_col, source_col, text), "word-counts")
     targets = settled(source_targets(sizes, weights, most_passes), "targets")
-    return sizes, targets, passages(sizes, slots(targets, block_words, seed), block_words)
+    return sizes, targets, passages(sizes, settled(slots(targets, block_words, seed), "slots"), block_words)
 
 
 def words_taken(docs: DataFrame, id_col: str = "doc_id", source_col: str = "source", text: str = "text",
