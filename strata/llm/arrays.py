@@ -54,6 +54,12 @@ def binary_array(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
         [None, pa.py_buffer(np.ascontiguousarray(offsets, np.int64)), pa.py_buffer(np.ascontiguousarray(data))])
 
 
+def word_spans(data: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word of one text starts and ends."""
+    edges = np.diff(np.concatenate(([True], SPACE[np.frombuffer(data, np.uint8)], [True])).astype(np.int8))
+    return np.flatnonzero(edges < 0), np.flatnonzero(edges > 0)
+
+
 @dataclass
 class Words:
     """Words of a slice: document i holds words ``bounds[i]`` to ``bounds[i + 1]``, word j is ``distinct[codes[j]]``."""

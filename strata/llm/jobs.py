@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import bpe, lines, mixing, neighbours, pieces, pii, token_files, toxicity
+from strata.llm import bpe, lines, mixing, neighbours, ngram_join, pieces, pii, quality, token_files, toxicity
 from strata.session import new_output_dir
 
 BYTE_BPE = "byte_bpe_50k.json"
@@ -72,3 +72,15 @@ def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
 def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
     """Where every document holds personal data: formatted entities, and identifiers found from their surroundings."""
     return pii.span_digest(pii.personal_data(table(spark, root, "documents")))
+
+
+def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Which documents to keep: simple limits first, then distance from what is usual in their language and source."""
+    verdicts = quality.judged(table(spark, root, "documents"))
+    return verdicts.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
+                           "kept", "distance")
+
+
+def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents that share 90 % of their three-word sequences, directly or through others."""
+    return ngram_join.similar_groups(table(spark, root, "documents"), n=3, percent=90)

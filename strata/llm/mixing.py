@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions.numbering import dense_index, exclusive_running_totals
-from strata.llm.arrays import mix, slices, words
+from strata.llm.arrays import mix, slices, word_spans, words
 from strata.llm.store import schema as schema_of
 from strata.llm.store import settled, small
 
@@ -185,3 +185,32 @@ def words_taken(docs: DataFrame, id_col: str = "doc_id", source_col: str = "sour
     return (sizes.join(small(targets), "key").join(sums, "row", "left")
             .select(F.col("doc").alias(id_col), "size", "source_size", "target",
                     F.coalesce("taken", F.lit(0)).cast("long").alias("taken")))
+
+
+def mixed_documents(docs: DataFrame, id_col: str = "doc_id", source_col: str = "source", text: str = "text",
+                    **settings) -> DataFrame:
+    """``docs`` as the mix takes them: each text holds the words taken from it, once for every pass, passes on lines of their own.
+
+    A document of which nothing is taken is left out.  Ids are expected to be
+    unique; rows that share one all get what was taken from any of them.
+    """
+    taken = mix_sources(docs, id_col, source_col, text, **settings)[2]
+    pieces = taken.groupBy("doc").agg(F.sort_array(F.collect_list(F.struct("pass", "first", "n_words"))).alias("_pieces"))
+    joined = docs.join(pieces, docs[id_col] == pieces["doc"]).drop("doc")
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, text):
+            texts = []
+            for value, parts in zip(batch[text].to_pylist(), batch["_pieces"].to_pylist()):
+                data, runs = value.encode(), []
+                for p in parts:
+                    if runs and runs[-1][0] == p["pass"] and runs[-1][2] == p["first"]:
+                        runs[-1][2] += p["n_words"]
+                    else:
+                        runs.append([p["pass"], p["first"], p["first"] + p["n_words"]])
+                starts, ends = word_spans(data)
+                texts.append(b"\n".join(data[starts[a]:ends[b - 1]] for _, a, b in runs).decode())
+            yield pa.RecordBatch.from_arrays([pa.array(texts, batch[c].type) if c == text else batch[c] for c in docs.columns],
+                                             docs.columns)
+
+    return joined.mapInArrow(cut, docs.schema)
