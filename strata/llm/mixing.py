@@ -196,7 +196,7 @@ def mixed_documents(docs: DataFrame, id_col: str = "doc_id", source_col: str = "
     """
     taken = mix_sources(docs, id_col, source_col, text, **settings)[2]
     pieces = taken.groupBy("doc").agg(F.sort_array(F.collect_list(F.struct("pass", "first", "n_words"))).alias("_pieces"))
-    joined = docs.join(pieces, docs[id_col] == pieces["doc"]).drop("doc")
+    joined, columns = docs.join(pieces, docs[id_col] == pieces["doc"]).drop("doc"), docs.columns
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, text):
@@ -210,7 +210,7 @@ def mixed_documents(docs: DataFrame, id_col: str = "doc_id", source_col: str = "
                         runs.append([p["pass"], p["first"], p["first"] + p["n_words"]])
                 starts, ends = word_spans(data)
                 texts.append(b"\n".join(data[starts[a]:ends[b - 1]] for _, a, b in runs).decode())
-            yield pa.RecordBatch.from_arrays([pa.array(texts, batch[c].type) if c == text else batch[c] for c in docs.columns],
-                                             docs.columns)
+            yield pa.RecordBatch.from_arrays([pa.array(texts, batch[c].type) if c == text else batch[c] for c in columns],
+                                             columns)
 
     return joined.mapInArrow(cut, docs.schema)
