@@ -94,5 +94,5 @@ def without_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, id_col:
     changed = F.col("_runs").isNotNull()
     return joined.withColumn("_kept", F.when(changed, kept)).select(
         *(F.when(changed, F.array_join("_kept", "\n")).otherwise(F.col(text)).alias(text) if c == text else docs[c]
-          for c in docs.columns),
+          for c in docs.columns if c != "lines_dropped"),
         F.when(changed, F.size(lines) - F.size("_kept")).otherwise(0).cast("long").alias("lines_dropped"))

@@ -195,8 +195,8 @@ def mixed_documents(docs: DataFrame, id_col: str = "doc_id", source_col: str = "
     unique; rows that share one all get what was taken from any of them.
     """
     taken = mix_sources(docs, id_col, source_col, text, **settings)[2]
-    pieces = taken.groupBy("doc").agg(F.sort_array(F.collect_list(F.struct("pass", "first", "n_words"))).alias("_pieces"))
-    joined, columns = docs.join(pieces, docs[id_col] == pieces["doc"]).drop("doc"), docs.columns
+    pieces = taken.groupBy(F.col("doc").alias("_doc")).agg(F.sort_array(F.collect_list(F.struct("pass", "first", "n_words"))).alias("_pieces"))
+    joined, columns = docs.join(pieces, docs[id_col] == F.col("_doc")), docs.columns
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, text):

@@ -195,7 +195,8 @@ def similar_groups(docs: DataFrame, n: int = 5, percent: int = 80, id_col: str =
             yield pa.RecordBatch.from_arrays([batch["id"], batch["component"], batch["parts"], data],
                                              ["id", "component", "parts", "grams"])
 
-    texts = docs.select(own.cast("long").alias("id"), F.col(text).alias("_text")).join(small(members), "id")
+    # A merge join whatever the size: the texts of families are as large a share of a small corpus as of a large one.
+    texts = docs.select(own.cast("long").alias("id"), F.col(text).alias("_text")).join(members.hint("merge"), "id")
     held = settled(texts.select("id", "component", "parts", "_text").mapInArrow(
         sets, "id long, component long, parts long, grams binary").filter("length(grams) > 0"), "gram-sets")
     # Equal sets are linked at once, and one of them stands for all.

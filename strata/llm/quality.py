@@ -155,16 +155,16 @@ def robust_distances(rows: DataFrame) -> DataFrame:
     return ranked.join(small(scale), "_group").withColumn("distance", F.col("_d") / wide).drop("_d", "_median")
 
 
-def judged(docs: DataFrame, text: str = "text", lang: str = "lang", source: str = "source",
+def judged(docs: DataFrame, id_col: str = "doc_id", text: str = "text", lang: str = "lang", source: str = "source",
            max_distance: float = MAX_DISTANCE) -> DataFrame:
-    """``docs`` without the text, with the statistics, ``base_failed``, ``distance`` and ``kept``.
+    """Id, language and source of each row, with the statistics, ``base_failed``, ``distance`` and ``kept``.
 
     Texts of fewer than ``MIN_WORDS`` words (null and empty ones too) or with
     more than ``MAX_REPEATED_PERCENT`` % repeated words fail the base rules;
     they have no distance and do not shape any estimate.  Null languages and
     sources are values of their own.
     """
-    rows = settled(statistics(docs, text).withColumn("base_failed", (F.col("n_words") < MIN_WORDS) | (
+    rows = settled(statistics(docs.select(id_col, lang, source, text), text).withColumn("base_failed", (F.col("n_words") < MIN_WORDS) | (
         100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))), "text-statistics")
     passed = robust_distances(_group(rows.filter("not base_failed").withColumns(_features()), lang, source))
     failed = rows.filter("base_failed").withColumn("distance", F.lit(None).cast("double"))

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -47,13 +46,6 @@ def small(df: DataFrame, rows: int = SMALL_ROWS) -> DataFrame:
     return F.broadcast(df) if df.limit(rows + 1).count() <= rows else df
 
 
-def fresh(prefix: str, columns: list[str]) -> str:
-    """A column name that clashes with none of ``columns``."""
-    while (name := f"_{prefix}_{uuid.uuid4().hex[:6]}") in columns:
-        pass
-    return name
-
-
 def schema(df: DataFrame, columns: list, added: str) -> StructType:
     """The schema of some columns of ``df``, followed by the fields that ``added`` declares."""
     return StructType([*df.select(*columns).schema.fields, *StructType.fromDDL(added).fields])
