@@ -51,3 +51,8 @@ def tagged_words(c) -> Column:
         lambda p: (F.char_length(p["word"]) > 1) & ((p["tag"] == "v") | (F.instr(p["tag"], "n") > 0)),
     )
     return F.transform(kept, lambda p: p["word"])
+
+
+def trimmed(value: Column | str) -> Column:
+    """The text without white space at its ends: spaces, tabs and line breaks of any kind."""
+    return F.btrim(value, F.lit(" \t\n\x0b\f\r"))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.numbering import dense_index, expand_counts
 from strata.functions.parse import trimmed_or_null
-from strata.functions.text import keyword_tags
+from strata.functions.text import keyword_tags, trimmed
 
 
 def valid_actions(parsed: DataFrame) -> DataFrame:
@@ -71,7 +71,7 @@ def user_click_rate(raw_actions: DataFrame) -> DataFrame:
     Time, doc and ip are not checked and no same-day validation applies.  The
     rate is 0.0 without impressions and is not clamped.
     """
-    user = F.trim(F.col("user_id"))
+    user = trimmed(F.col("user_id"))
     rows = raw_actions.filter(F.col("action").isin(0, 1) & (user != "")).select(user.alias("user_id"), "action")
     shows = F.count_if(F.col("action") == 0)
     clicks = F.count_if(F.col("action") == 1)
@@ -129,10 +129,10 @@ def article_keywords(articles: DataFrame) -> DataFrame:
 
 def clicks_per_source(raw_actions: DataFrame, articles: DataFrame) -> DataFrame:
     """Clicks per (user, source): clicks are reduced per (user, doc) first, then looked up."""
-    user = F.trim(F.col("user_id"))
+    user = trimmed(F.col("user_id"))
     per_doc = (
         raw_actions.filter((F.col("action") == 1) & (user != ""))
-        .groupBy(user.alias("user_id"), F.trim(F.col("doc_id")).alias("doc_id"))
+        .groupBy(user.alias("user_id"), trimmed(F.col("doc_id")).alias("doc_id"))
         .agg(F.count(F.lit(1)).alias("n"))
     )
     return (
@@ -190,7 +190,7 @@ def top_click_sources(raw_actions: DataFrame, articles: DataFrame, k: int = 20,
     """
     per_doc = (
         raw_actions.filter(F.col("action") == 1)
-        .groupBy(F.trim(F.col("doc_id")).alias("doc_id"))
+        .groupBy(trimmed(F.col("doc_id")).alias("doc_id"))
         .agg(F.count(F.lit(1)).alias("n"))
     )
     per_source = per_doc.join(article_sources(articles), "doc_id").groupBy("source").agg(F.sum("n").alias("clicks"))

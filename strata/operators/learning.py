@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.numbering import dense_index
 from strata.functions.splits import ROW_KEY, assign_split, hash_unit
-from strata.functions.text import keyword_tags, split_nonempty
+from strata.functions.text import keyword_tags, split_nonempty, trimmed
 from strata.operators.engagement import article_keywords
 
 # App categories in label order: a category's label is its 0-based position.
@@ -122,9 +122,9 @@ def click_examples(actions: DataFrame, articles: DataFrame, seed: int = 7,
     built once per article, then joined to the actions.  The 70/30 split is
     drawn per row from the row key.
     """
-    doc = F.trim(F.col("doc_id"))
+    doc = trimmed(F.col("doc_id"))
     acts = actions.filter(F.col("action").isin(0, 1) & (doc != "")).select(
-        F.trim(F.col("user_id")).alias("user_id"), doc.alias("doc_id"), F.col("action").cast("int").alias("label"),
+        trimmed(F.col("user_id")).alias("user_id"), doc.alias("doc_id"), F.col("action").cast("int").alias("label"),
         F.col(ROW_KEY),
     )
     doc_tags = article_keywords(articles).select("doc_id", keyword_tags("keywords").alias("tags")) \

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.functions.math import round_half_up
+from strata.functions.text import trimmed
 
 
 def min_count(min_support: float | str, n: int) -> int:
@@ -91,8 +92,8 @@ def threshold_sweep(rules: DataFrame, n: int, supports: list[str], confidences:
 
 def display_titles(titles: DataFrame) -> DataFrame:
     """One display text per movie id: the greatest of trimmed title plus ``_year`` (when known)."""
-    text = F.when(F.col("year").isNotNull(), F.concat(F.trim("title"), F.lit("_"), F.col("year").cast("string"))) \
-        .otherwise(F.trim("title"))
+    text = F.when(F.col("year").isNotNull(), F.concat(trimmed("title"), F.lit("_"), F.col("year").cast("string"))) \
+        .otherwise(trimmed("title"))
     return (titles.filter(F.col("movie_id").isNotNull() & F.col("title").isNotNull())
             .groupBy("movie_id").agg(F.max(text).alias("title")))
 

@@ -28,9 +28,7 @@ PRICE_LEVELS = ["high", "very-high", "medium", "low", "average"]
 SIZE_LEVELS = ["free", "s", "m", "xl", "l"]
 SEASON_LEVELS = ["autumn", "spring", "winter", "summer", "unknown"]
 
-# 1-based first slot of each block; slot 18 holds the numeric rating.
-LAYOUT = [("style", STYLE_LEVELS, 1), ("price", PRICE_LEVELS, 13), ("size", SIZE_LEVELS, 19),
-          ("season", SEASON_LEVELS, 24)]
+# 1-based slot of the numeric rating.
 RATING_SLOT = 18
 N_FEATURES = 28
 

@@ -116,7 +116,7 @@ def lloyd_fixed_point(df: DataFrame, col: str, dim: int, centres: list[list[floa
         if updated == current:
             return current
         current = updated
-    return current
+    raise RuntimeError(f"the centres still move after {max_rounds} steps")
 
 
 def kmeans_fit(df: DataFrame, col: str, dim: int, k: int = 3, seed: int = 1):

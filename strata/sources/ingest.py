@@ -19,7 +19,7 @@ from strata.functions.parse import (
     iso_utc_timestamp,
     trimmed_or_null,
 )
-from strata.functions.text import keyword_tags, split_nonempty
+from strata.functions.text import keyword_tags, split_nonempty, trimmed
 
 
 class Parsed(NamedTuple):
@@ -36,9 +36,9 @@ def _split(raw: DataFrame, valid: Column, parsed_cols: list[Column]) -> Parsed:
 
 def action_columns() -> dict[str, Column]:
     """Trimmed ids, parsed time and the validity of one raw action row."""
-    user = F.trim(F.col("user_id"))
-    doc = F.trim(F.col("doc_id"))
-    ts = compact_millis_timestamp(F.trim(F.col("action_time")))
+    user = trimmed(F.col("user_id"))
+    doc = trimmed(F.col("doc_id"))
+    ts = compact_millis_timestamp(trimmed(F.col("action_time")))
     valid = (user != "") & (doc != "") & F.col("action").isin(0, 1) & ts.isNotNull()
     return {"user_id": user, "doc_id": doc, "ts": ts, "valid": valid}
 
@@ -61,7 +61,7 @@ def parse_actions(raw: DataFrame) -> Parsed:
 def article_field_count(doc: Column, channel: Column, source: Column, keywords: Column) -> Column:
     """Position (0-4) of the last non-empty trimmed field among doc, channel, source, keywords."""
     def filled(c: Column) -> Column:
-        return F.coalesce(F.trim(c) != "", F.lit(False))
+        return F.coalesce(trimmed(c) != "", F.lit(False))
 
     return (
         F.when(filled(keywords), 4)
@@ -126,7 +126,7 @@ def parse_app_catalog(raw: DataFrame) -> DataFrame:
 
 def parse_baskets(raw: DataFrame) -> DataFrame:
     """Distinct trimmed non-empty items in order of first appearance; empty baskets dropped."""
-    pieces = F.transform(F.split(F.coalesce(F.col("items"), F.lit("")), ","), lambda x: F.trim(x))
+    pieces = F.transform(F.split(F.coalesce(F.col("items"), F.lit("")), ","), lambda x: trimmed(x))
     items = F.array_distinct(F.filter(pieces, lambda x: x != ""))
     return raw.select("basket_id", items.alias("items")).filter(F.size("items") > 0)
 
