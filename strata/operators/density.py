@@ -9,13 +9,12 @@ key's points in one task:
    candidate neighbours come from an equi-join on (key, neighbouring cell)
    and are kept when their exact distance is at most ``eps``.
 3. Weighted neighbour counts (the point itself included) mark core points.
-4. Core points linked by neighbour pairs form clusters.  A key whose
-   core-point edges fit one task gets its components from a union-find in
-   one grouped pass.  Larger keys use label propagation: labels start as the
-   point itself and take the least label among neighbours, combined with
-   pointer jumping (a point takes its label's label) so long chains converge
-   in few rounds; every round is checkpointed to the shared folder.  Both
-   paths give every component its least (lon, lat) point as label.
+4. Core points linked by neighbour pairs form clusters, found by label
+   propagation for all keys at once: labels start as the point itself and
+   take the least label among neighbours, combined with pointer jumping (a
+   point takes its label's label) so long chains converge in few rounds;
+   every round is checkpointed to the shared folder.  A component's label is
+   its least (lon, lat) point.
 5. Clusters are numbered per key from 1 by their least core point (lon, then
    lat); a non-core point next to a core point is a border point of the
    lowest-numbered adjacent cluster; the rest are noise.
@@ -28,10 +27,7 @@ the poles and across the date line.
 from __future__ import annotations
 
 import math
-import sys
 
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -106,55 +102,13 @@ def _components(core: DataFrame, edges: DataFrame, keys: list[str]) -> DataFrame
             return labels
 
 
-def _union_find_labels(group: pd.DataFrame) -> pd.DataFrame:
-    """Least (lon, lat) of each connected component of one key's core-point edges."""
-    a = list(zip(group["lon"], group["lat"]))
-    b = list(zip(group["n_lon"], group["n_lat"]))
-    parent: dict = {}
-
-    def find(x):
-        root = x
-        while parent.setdefault(root, root) != root:
-            root = parent[root]
-        while parent[x] != root:
-            parent[x], x = root, parent[x]
-        return root
-
-    for x, y in zip(a, b):
-        rx, ry = find(x), find(y)
-        if rx != ry:
-            # the smaller point becomes the root, so every root is its component's least point
-            lo, hi = (rx, ry) if rx < ry else (ry, rx)
-            parent[hi] = lo
-    nodes = sorted(parent)
-    roots = [find(n) for n in nodes]
-    out = pd.DataFrame({"lon": [n[0] for n in nodes], "lat": [n[1] for n in nodes],
-                        "label_lon": [r[0] for r in roots], "label_lat": [r[1] for r in roots]})
-    for k in group.columns[: len(group.columns) - 4]:
-        out.insert(len(out.columns) - 4, k, group[k].iloc[0])
-    return out
-
-
-def _grouped_components(edges: DataFrame, keys: list[str]) -> DataFrame:
-    """Component labels of keys whose edges fit one task, in one grouped pass."""
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    key_fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in edges.schema.fields if f.name in keys)
-    schema = f"{key_fields}, lon double, lat double, label_lon double, label_lat double"
-    ordered = edges.select(*keys, "lon", "lat", "n_lon", "n_lat")
-    labels = ordered.groupBy(*keys).applyInPandas(_union_find_labels, schema)
-    return labels.select(*keys, "lon", "lat",
-                         F.struct(F.col("label_lon").alias("lon"), F.col("label_lat").alias("lat")).alias("label"))
-
-
 def dbscan(points: DataFrame, keys: list[str], eps: float = 0.01, min_points: int = 5,
-           metric: str = "euclidean", max_group_edges: int = 200_000) -> DataFrame:
+           metric: str = "euclidean") -> DataFrame:
     """Adds ``cluster`` (int, null for noise) and ``role`` to every row of ``points``.
 
     ``points`` needs the ``keys`` columns and ``lon`` / ``lat`` (degrees);
-    repeated rows are separate points and share one role.  Keys with at most
-    ``max_group_edges`` core-point edges get their components from one
-    grouped pass (union-find per key); larger keys use the distributed label
-    propagation, so no task ever holds an unbounded key.
+    repeated rows are separate points and share one role.  No task holds all
+    points of a key.
     """
     checkpoint_dir(points.sparkSession)
     weighted = points.groupBy(*keys, "lon", "lat").agg(F.count(F.lit(1)).alias("w"))
@@ -164,17 +118,10 @@ def dbscan(points: DataFrame, keys: list[str], eps: float = 0.01, min_points: in
     flagged = counts.select(*keys, "lon", "lat", (F.col("n_neighbours") >= min_points).alias("is_core"))
     core = flagged.filter("is_core").select(*keys, "lon", "lat")
     core_n = core.select(*keys, F.col("lon").alias("n_lon"), F.col("lat").alias("n_lat"))
+    # every round reads the edges: write them once
     edges = pairs.join(core, [*keys, "lon", "lat"], "left_semi").join(core_n, [*keys, "n_lon", "n_lat"], "left_semi") \
-        .select(*keys, "lon", "lat", "n_lon", "n_lat")
-    sizes = edges.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n_edges"))
-    small = sizes.filter(F.col("_n_edges") <= max_group_edges).select(*keys)
-    labels = _grouped_components(edges.join(small, keys, "left_semi"), keys)
-    large_core = core.join(small, keys, "left_anti")
-    if large_core.limit(1).count() > 0:
-        large = _components(large_core, edges.join(small, keys, "left_anti"), keys)
-        labels = labels.unionByName(large)
-    # read twice below (cluster numbering and point labels): compute the components once
-    labels = labels.checkpoint(eager=True)
+        .select(*keys, "lon", "lat", "n_lon", "n_lat").checkpoint(eager=True)
+    labels = _components(core, edges, keys)
     numbering = Window.partitionBy(*keys).orderBy(F.col("label")["lon"], F.col("label")["lat"])
     roots = labels.select(*keys, "label").distinct().select(
         *keys, "label", F.dense_rank().over(numbering).cast("int").alias("cluster")
