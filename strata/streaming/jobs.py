@@ -26,7 +26,7 @@ from collections.abc import Iterator
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
@@ -135,7 +135,21 @@ def valid_clicks_stream(spark: SparkSession, root: str) -> DataFrame:
 
 # --- daily active users with a lateness bound ----------------------------------------------------
 
+def _latest(*times):
+    return max((t for t in times if t is not None), default=None)
+
+
+def _ntz(time) -> Column:
+    return F.lit(time.isoformat(sep=" ") if time is not None else None).cast("timestamp_ntz")
+
+
 def _late_cutoff_batch(spark: SparkSession, state_dir: str, lateness_hours: float):
+    """Each row is held against the newest event time among rows that arrived strictly before it.
+
+    Increments come in arrival order, but may cut rows of one arrival time
+    apart.  So the last arrival time is carried over, with the newest event
+    time before it (``earlier``) and up to it (``through``).
+    """
     marks = VersionedTable(spark, f"{state_dir}/max_ts", [])
     # (day, user) pairs bucketed by day, so a changed day's users are read from one bucket
     seen = VersionedTable(spark, f"{state_dir}/active", ["day"])
@@ -143,14 +157,13 @@ def _late_cutoff_batch(spark: SparkSession, state_dir: str, lateness_hours: floa
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         prev = marks.read_before(batch_id)
-        carried = prev.first()["max_ts"] if prev is not None else None
-        valid = parse_actions(batch).rows.select("user_id", "action", "ts", "day", "received_at")
+        mark = prev.first() if prev is not None else None
+        last, earlier, through = (mark["received_at"], mark["earlier"], mark["through"]) if mark else (None, None, None)
+        valid = parse_actions(batch).rows.select("user_id", "action", "ts", "day", "received_at").persist()
         per_arrival = valid.groupBy("received_at").agg(F.max("ts").alias("arrival_max"))
         before = exclusive_running_totals(per_arrival, [], "received_at", ["arrival_max"], how="max")
-        carried_lit = F.lit(carried.isoformat(sep=" ") if carried is not None else None).cast("timestamp_ntz")
-        bound = F.greatest(F.col("arrival_max_before"), carried_lit) \
-            if carried is not None else F.col("arrival_max_before")
-        limits = before.select("received_at", bound.alias("seen_max"))
+        carried = F.when(F.col("received_at") > _ntz(last), _ntz(through)).otherwise(_ntz(earlier))
+        limits = before.select("received_at", F.greatest("arrival_max_before", carried).alias("seen_max"))
         lateness = F.expr(f"INTERVAL {int(lateness_hours * 3600)} SECONDS")
         kept = valid.join(limits, "received_at").filter(
             F.col("seen_max").isNull() | (F.col("ts") >= F.col("seen_max") - lateness))
@@ -167,11 +180,19 @@ def _late_cutoff_batch(spark: SparkSession, state_dir: str, lateness_hours: floa
             result.upsert(lambda cur: counts if cur is None
                           else cur.join(changed, "day", "left_anti").unionByName(counts), batch_id,
                           changed_keys=changed)
+            newest = before.filter("received_at IS NOT NULL").orderBy(F.desc("received_at")).first()
         finally:
             fresh.unpersist()
-        new_max = valid.agg(F.max("ts").alias("m")).first()["m"]
-        top = max([t for t in (carried, new_max) if t is not None], default=None)
-        marks.upsert(lambda _: spark.createDataFrame([(top,)], "max_ts timestamp_ntz"), batch_id)
+            valid.unpersist()
+        if newest:
+            arrival, top, below = newest["received_at"], newest["arrival_max"], newest["arrival_max_before"]
+            if last is None or arrival > last:
+                last, earlier = arrival, _latest(through, below)
+            else:
+                earlier = _latest(earlier, below, top if arrival < last else None)
+            through = _latest(through, below, top)
+        marks.upsert(lambda _: spark.createDataFrame(
+            [(last, earlier, through)], "received_at timestamp_ntz, earlier timestamp_ntz, through timestamp_ntz"), batch_id)
 
     return handle, result
 
@@ -215,7 +236,9 @@ def slot_visits_stream_job(spark: SparkSession, source: str, state_dir: str,
 
 def slot_visits_stream(spark: SparkSession, root: str) -> DataFrame:
     table = slot_visits_stream_job(spark, table_source(root, "cell_pings"), _state_dir(spark, "slot_visits_stream"))
-    return table.read()
+    result = table.read()
+    return result if result is not None else mob.slot_visits(
+        mob.time_slots(parse_cell_pings(spark.createDataFrame([], SCHEMAS["cell_pings"])).rows))
 
 
 def congestion_stream_job(spark: SparkSession, source: str, state_dir: str,
@@ -237,7 +260,9 @@ def congestion_stream_job(spark: SparkSession, source: str, state_dir: str,
 
 def congestion_stream(spark: SparkSession, root: str) -> DataFrame:
     table = congestion_stream_job(spark, table_source(root, "road_congestion"), _state_dir(spark, "congestion_stream"))
-    return table.read()
+    result = table.read()
+    return result if result is not None else mob.congestion_slots(
+        spark.createDataFrame([], SCHEMAS["road_congestion"]))
 
 
 # --- check-in profiles upserted per batch -----------------------------------------------------------

@@ -83,6 +83,32 @@ def test_dau_late_cutoff_drops_late_rows(spark):
     assert [(str(r.day), r.dau) for r in table.read().collect()] == [("2024-03-01", 2)]
 
 
+def test_dau_late_cutoff_ignores_rows_of_the_same_arrival(spark):
+    # made-up log: the first two rows arrive together, the third is late
+    rows = pd.DataFrame({
+        "user_id": ["a", "b", "c"], "doc_id": ["d", "d", "d"], "action": [0, 0, 0],
+        "action_time": ["20240301120000000", "20240301090000000", "20240301093000000"], "ip": [None] * 3,
+        "received_at": pd.to_datetime(["2024-03-01 12:00:01", "2024-03-01 12:00:01", "2024-03-01 12:00:03"]),
+    })
+    for cuts in ([0, 3], [0, 1, 3], [0, 1, 2, 3]):
+        folder, state = tempfile.mkdtemp(prefix="together-"), tempfile.mkdtemp(prefix="state-")
+        staged = [(f"{folder}/part-{a}.parquet", rows.iloc[a:b], "actions") for a, b in zip(cuts, cuts[1:])]
+        for upto in range(1, len(staged) + 1):
+            _publish(spark, staged, upto)
+            table = jobs.dau_late_cutoff_job(spark, folder, state, lateness_hours=2)
+        assert [(str(r.day), r.dau) for r in table.read().collect()] == [("2024-03-01", 2)]
+
+
+def test_empty_tables_stream_to_empty_results(spark):
+    from strata.sources.tables import SCHEMAS
+
+    root = tempfile.mkdtemp(prefix="empty-")
+    for name, job, key in (("cell_pings", jobs.slot_visits_stream, "slot"), ("road_congestion", jobs.congestion_stream, "hour")):
+        spark.createDataFrame([], SCHEMAS[name]).write.parquet(f"{root}/{name}.parquet")
+        result = job(spark, root)
+        assert result.count() == 0 and key in result.columns
+
+
 def test_slot_visits_stream_resumes(spark, small_root):
     folder, staged = _increments(spark, small_root, "cell_pings", None, 3)
     state = tempfile.mkdtemp(prefix="state-")
