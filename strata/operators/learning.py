@@ -111,6 +111,13 @@ def naive_bayes_predict(model: NaiveBayesModel, classes: list[int], rows: DataFr
     return scored.select(*rows.columns, back.cast("int").alias("prediction")).drop("_tok")
 
 
+def finished(model, max_iter: int):
+    """The fitted model; an error if its optimiser ran out of iterations before it converged."""
+    if model.summary.totalIterations >= max_iter:
+        raise RuntimeError(f"the model has not converged after {max_iter} iterations")
+    return model
+
+
 # --- click model --------------------------------------------------------------------------------
 
 def click_examples(actions: DataFrame, articles: DataFrame, seed: int = 7,
@@ -155,7 +162,7 @@ def click_model_scores(examples: DataFrame, n_features: int, reg: float = 0.01,
     lr = LogisticRegression(featuresCol="features", labelCol="_y", fitIntercept=False, regParam=reg,
                             elasticNetParam=0.0, standardization=False, maxIter=max_iter, tol=1e-10)
     train = data.filter(F.col("split") == "train").withColumn("_y", F.col("label").cast("double"))
-    model = lr.fit(train)
+    model = finished(lr.fit(train), max_iter)
     scored = model.transform(data)
     return scored.select("user_id", "doc_id", "label", "split",
                          vector_to_array("probability")[1].alias("score"), *keep)
@@ -189,7 +196,7 @@ def score_logistic(applicants: DataFrame, coefficients: dict[str, float], interc
     )
 
 
-def credit_model_fit(applicants: DataFrame, seed: int = 132, train_share: float = 0.7):
+def credit_model_fit(applicants: DataFrame, seed: int = 132, train_share: float = 0.7, max_iter: int = 1000):
     """Unpenalised logistic regression with intercept on the train split of the applicants.
 
     Returns ``(scored, model)``; ``scored`` has every row with its split,
@@ -201,8 +208,8 @@ def credit_model_fit(applicants: DataFrame, seed: int = 132, train_share: float
     data = assembler.transform(rows)
     train = data.filter(F.col("split") == "train").dropna(subset=CREDIT_FEATURES + ["label"])
     lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=0.0, fitIntercept=True,
-                            maxIter=1000, tol=1e-12)
-    model = lr.fit(train)
+                            maxIter=max_iter, tol=1e-12)
+    model = finished(lr.fit(train), max_iter)
     scored = model.transform(data).select(
         "applicant_id", "label", "split", vector_to_array("probability")[1].alias("probability"),
     )

@@ -91,10 +91,10 @@ def read_titles_text(spark: SparkSession, path: str, sep: str = ",") -> DataFram
 def read_ratings_text(spark: SparkSession, path: str) -> DataFrame:
     """``user,item,rating``: exactly three fields, or the job fails."""
     p = F.split(F.col("value"), ",")
-    guard = F.when(F.size(p) != 3, F.raise_error(F.concat(F.lit("ratings line without three fields: "),
-                                                          F.col("value"))))
-    return _typed(_lines(spark, path).select(
-        F.coalesce(guard.cast("string"), _at(p, 0)).try_cast("bigint").alias("user_id"),
+    short = F.raise_error(F.concat(F.lit("ratings line without three fields: "), F.col("value")))
+    guard = F.when(F.size(p) != 3, short).otherwise(F.lit(True))
+    return _typed(_lines(spark, path).filter(guard).select(
+        _at(p, 0).try_cast("bigint").alias("user_id"),
         _at(p, 1).try_cast("bigint").alias("movie_id"), _at(p, 2).try_cast("float").alias("rating")), "ratings")
 
 

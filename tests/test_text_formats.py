@@ -58,8 +58,10 @@ def test_text_round_trip(spark, small_root, name, reader, cols, sep, prefix):
 def test_ratings_text_fails_on_short_line(spark):
     path = tempfile.mkdtemp(prefix="text-bad-") + "/data"
     spark.createDataFrame([("1,2,3",), ("4,5",)], "value string").coalesce(1).write.text(path)
-    with pytest.raises(Exception):
-        tf.read_ratings_text(spark, path).collect()
+    ratings = tf.read_ratings_text(spark, path)
+    for read in (ratings.collect, ratings.count, ratings.select("movie_id").collect):
+        with pytest.raises(Exception, match="without three fields"):
+            read()
 
 
 def test_libsvm_round_trip(spark):
