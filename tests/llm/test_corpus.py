@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from strata.llm import lines, mixing, neighbours, ngram_join, pii, quality, toxicity
+from strata.llm.components import components
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 ODD_TEXTS = [None, "", " \n ", "a", "a b", "a b c a b c", "a a a a a", "x\n\n\nx\n y\nx", " é|é <b>\t\x0b q"]
@@ -53,6 +54,15 @@ def test_similar_groups_equal_brute_force(spark, n, percent):
     assert found == {i: (len(s), g) for i, (s, g) in enumerate(zip(sets, group))}
 
 
+def test_components_of_chains_stars_and_single_edges(spark):
+    rng = random.Random(5)
+    ids = rng.sample(range(-500, 5000), 300)
+    edges = list(zip(ids[:150], ids[1:150])) + [(ids[150], i) for i in ids[150:250]] + [(ids[260], ids[261]), (None, 7)]
+    got = {r.id: r.component for r in components(spark.createDataFrame(edges * 2, "a long, b long")).collect()}
+    groups = ids[:150], ids[150:250], ids[260:262]
+    assert got == {i: min(group) for group in groups for i in group}
+
+
 def test_later_repeats_of_lines_go(spark):
     shared, other = prose(random.Random(1), 12), prose(random.Random(2), 6)
     texts = [f"first\n{shared}\nend", f"{shared}  \nown line", None, "", f"{other}\nx\n{other}", f"{other}\nx\n{other}", "own line"]
