@@ -10,7 +10,7 @@ before they meet the article table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.functions.numbering import dense_index, expand_counts
@@ -127,16 +127,20 @@ def article_keywords(articles: DataFrame) -> DataFrame:
     )
 
 
-def clicks_per_source(raw_actions: DataFrame, articles: DataFrame) -> DataFrame:
-    """Clicks per (user, source): clicks are reduced per (user, doc) first, then looked up."""
+def clicks_per_article(raw_actions: DataFrame) -> DataFrame:
+    """Clicks per trimmed (user, doc), repeated rows counted."""
     user = trimmed(F.col("user_id"))
-    per_doc = (
+    return (
         raw_actions.filter((F.col("action") == 1) & (user != ""))
         .groupBy(user.alias("user_id"), trimmed(F.col("doc_id")).alias("doc_id"))
         .agg(F.count(F.lit(1)).alias("n"))
     )
+
+
+def clicks_per_source(raw_actions: DataFrame, articles: DataFrame) -> DataFrame:
+    """Clicks per (user, source): clicks are reduced per (user, doc) first, then looked up."""
     return (
-        per_doc.join(article_sources(articles), "doc_id")
+        clicks_per_article(raw_actions).join(article_sources(articles), "doc_id")
         .groupBy("user_id", "source")
         .agg(F.sum("n").cast("long").alias("n"))
     )
@@ -153,6 +157,45 @@ def user_source_interests(raw_actions: DataFrame, articles: DataFrame) -> DataFr
     )
 
 
+def user_channel_interests(raw_actions: DataFrame, articles: DataFrame) -> DataFrame:
+    """Per user, (channel, clicks) and (source, clicks) lists, each ordered by its tag; an empty list is null.
+
+    Channel and source of an article are looked up once, together; a click
+    that finds only one of them counts in that list alone.
+    """
+    tags = (
+        articles.select(*[trimmed_or_null(c).alias(c) for c in ("doc_id", "channel", "source")])
+        .filter(F.col("doc_id").isNotNull())
+        .groupBy("doc_id")
+        .agg(F.max("channel").alias("channel"), F.max("source").alias("source"))
+    )
+    found = clicks_per_article(raw_actions).join(tags, "doc_id").select(
+        "user_id", "n", F.explode(F.create_map(F.lit("channel"), "channel", F.lit("source"), "source")).alias("kind", "tag"))
+    per_tag = found.filter(F.col("tag").isNotNull()).groupBy("user_id", "kind", "tag").agg(F.sum("n").cast("long").alias("n"))
+
+    def entries(kind: str) -> Column:
+        return F.sort_array(F.collect_list(F.when(F.col("kind") == kind, F.struct("tag", "n"))))
+
+    lists = per_tag.groupBy("user_id").agg(entries("channel").alias("channels"), entries("source").alias("sources"))
+    return lists.select("user_id", *[F.when(F.size(c) > 0, F.col(c)).alias(c) for c in ("channels", "sources")])
+
+
+def user_retention(parsed: DataFrame) -> DataFrame:
+    """Per first active day and days since then: users of that first day, and how many were active again.
+
+    A user is active on a day with an impression.  Days are reduced to one
+    list per user, bounded by the days of the log, so no user is joined.
+    """
+    days = parsed.filter(F.col("action") == 0).groupBy("user_id").agg(F.collect_set("day").alias("days"))
+    active = days.select(F.array_min("days").alias("first_day"), F.explode("days").alias("day"))
+    counts = active.groupBy("first_day", F.date_diff("day", "first_day").alias("days_since")).agg(
+        F.count(F.lit(1)).cast("long").alias("n_active"))
+    # All users of a first day are active on it, and one first day has a row per later day at most.
+    n_users = F.max(F.when(F.col("days_since") == 0, F.col("n_active"))).over(Window.partitionBy("first_day"))
+    return counts.select("first_day", "days_since", n_users.alias("n_users"), "n_active",
+                         (F.col("n_active") / n_users).alias("retention"))
+
+
 def user_portrait(raw_actions: DataFrame, articles: DataFrame) -> DataFrame:
     """Click rate and source interests per user; interests null when no click found a source."""
     rates = user_click_rate(raw_actions)

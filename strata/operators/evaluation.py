@@ -6,7 +6,7 @@ from any training and reused for any model that writes its scores.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions.numbering import exclusive_running_totals
@@ -43,6 +43,35 @@ def roc_auc(scored: DataFrame, score: str = "score", label: str = "label", by: l
     return agg.select(*by, "n_pos", "n_neg", F.when(denom > 0, F.col("_wins") / denom).alias("auc"))
 
 
+def score_bands(scored: DataFrame, score: str, label: str, n_bands: int = 10) -> tuple[DataFrame, float | None]:
+    """Bands of equal size from the highest score down, and the largest gap between the cumulative shares.
+
+    Per band: rows, rows with label 1, their rate, and the shares of all rows
+    with label 1 and with label 0 up to this band.  Equal scores share a band.
+    Rows are reduced to one per score before a range-partitioned running total.
+    The gap, taken over all scores, is null if a label is missing.
+    """
+    bad = F.col(label) == 1
+    per_score = scored.groupBy((-F.col(score)).alias("_order")).agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if(bad).alias("bad"))
+    ranked = exclusive_running_totals(per_score, [], "_order", ["rows", "bad"])
+    total = ranked.agg(F.coalesce(F.sum("rows"), F.lit(0)).alias("rows"), F.coalesce(F.sum("bad"), F.lit(0)).alias("bad")).first()
+    n_bad, n_good = F.lit(total["bad"]), F.lit(total["rows"] - total["bad"])
+
+    def shares(rows: Column, bads: Column) -> tuple[Column, Column]:
+        return F.try_divide(bads, n_bad), F.try_divide(rows - bads, n_good)
+
+    cum_bad, cum_good = shares(F.col("rows_before") + F.col("rows"), F.col("bad_before") + F.col("bad"))
+    gap = ranked.agg(F.max(F.abs(cum_bad - cum_good))).first()[0]
+    band = (F.floor(F.col("rows_before") * n_bands / F.lit(max(total["rows"], 1))) + 1).cast("int")
+    bands = ranked.groupBy(band.alias("band")).agg(
+        F.sum("rows").cast("long").alias("n_rows"), F.sum("bad").cast("long").alias("n_bad"),
+        F.max(F.col("rows_before") + F.col("rows")).alias("_rows"), F.max(F.col("bad_before") + F.col("bad")).alias("_bad"))
+    cum_bad, cum_good = shares(F.col("_rows"), F.col("_bad"))
+    return bands.select("band", "n_rows", "n_bad", (F.col("n_bad") / F.col("n_rows")).alias("bad_rate"),
+                        cum_bad.alias("cum_bad"), cum_good.alias("cum_good")), gap
+
+
 def rating_rmse(preds: DataFrame, rating: str = "rating", prediction: str = "prediction") -> DataFrame:
     """Count and RMSE of rows whose prediction is a number (cold-start NaN rows left out)."""
     ok = preds.filter(F.col(prediction).isNotNull() & ~F.isnan(F.col(prediction)))

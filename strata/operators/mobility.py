@@ -9,11 +9,11 @@ cost one partial aggregation.  Road readings become rounded mean levels per
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions.math import round_half_up
-from strata.functions.numbering import dense_index
+from strata.functions.numbering import dense_index, next_in_order
 from strata.functions.time import half_hour_slot, weekday_flag
 
 
@@ -54,6 +54,37 @@ def cell_dictionary(dominant: DataFrame) -> DataFrame:
     return dense_index(dominant, ["cell_id"], "code", start=1)
 
 
+def cell_moves(pings: DataFrame) -> DataFrame:
+    """Moves and distinct movers per (day type, cell left, cell entered), from parsed pings.
+
+    A user's pings are taken in order of time, then cell; two neighbours in
+    different cells are a move on the day of the later one.  Moves are counted
+    per user first, so counting the movers needs no distinct.
+    """
+    steps = next_in_order(pings.select("user_id", "ts", "cell_id"), ["user_id"], ["ts", "cell_id"], ["ts", "cell_id"])
+    per_user = steps.filter(F.col("next_cell_id") != F.col("cell_id")).groupBy(
+        weekday_flag("next_ts").alias("work_flag"), F.col("cell_id").alias("from_cell"),
+        F.col("next_cell_id").alias("to_cell"), "user_id").agg(F.count(F.lit(1)).alias("n"))
+    return per_user.groupBy("work_flag", "from_cell", "to_cell").agg(
+        F.sum("n").cast("long").alias("n_moves"), F.count(F.lit(1)).cast("long").alias("n_users"))
+
+
+def home_work_cells(pings: DataFrame) -> DataFrame:
+    """Each user's most visited cell on weekday nights (22 to 6) and in weekday office hours (9 to 18).
+
+    Ties go to the lowest cell id; a cell is null without a ping in its hours.
+    """
+    hour, weekday = F.hour("ts"), weekday_flag("ts") == 1
+    visits = pings.groupBy("user_id", "cell_id").agg(
+        F.count_if(weekday & ((hour >= 22) | (hour < 6))).alias("night"),
+        F.count_if(weekday & hour.between(9, 17)).alias("office"))
+
+    def most(count: str) -> Column:
+        return F.min(F.when(F.col(count) > 0, F.struct(-F.col(count), F.col("cell_id"))))["cell_id"]
+
+    return visits.groupBy("user_id").agg(most("night").alias("home_cell"), most("office").alias("work_cell"))
+
+
 def congestion_slots(readings: DataFrame) -> DataFrame:
     """Mean level per (link, day type, hour) rounded half up, over rows with all four fields."""
     rows = readings.filter(

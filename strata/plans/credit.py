@@ -5,9 +5,11 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from strata.operators import learning as ml
 from strata.operators.evaluation import accuracy, roc_auc
+from strata.operators.evaluation import score_bands as bands_of
 from strata.session import new_output_dir
 from strata.sources import read_table
 from strata.sources.sinks import write_report, write_table
@@ -52,6 +54,22 @@ def score_accuracy(spark: SparkSession, root: str) -> DataFrame:
     return accuracy(scored, "label", "prediction")
 
 
+def score_bands(spark: SparkSession, root: str) -> DataFrame:
+    """Ten risk bands of the given-coefficient scores; the largest gap between bad and good shares is reported.
+
+    Scores are rounded to six decimals, so that equal ones tie.
+    """
+    out = new_output_dir(spark, "credit_score_bands")
+    rows = read_table(spark, root, "credit_applicants").filter(F.col("label").isin(0.0, 1.0))
+    for name in ml.CREDIT_FEATURES:
+        rows = rows.filter(F.abs(name) < float("inf"))
+    margin = F.round(ml.logistic_margin(GIVEN_WEIGHTS, GIVEN_INTERCEPT), 6)
+    bands, gap = bands_of(rows.select("label", margin.alias("margin")), "margin", "label")
+    log.info("largest gap between the shares of bad and good applicants: %s", gap)
+    write_report(spark, f"{out}/report", {"largest_gap": gap})
+    return bands
+
+
 def model(spark: SparkSession, root: str, seed: int = 132) -> DataFrame:
     """Fit on a 70/30 split, report coefficients and loss history, save the model, score every row."""
     out = new_output_dir(spark, "credit_model")
@@ -110,3 +128,14 @@ SELECT (SELECT CAST(count(*) AS BIGINT) FROM p) AS n_pos, (SELECT CAST(count(*)
        CASE WHEN (SELECT count(*) FROM p) > 0 AND (SELECT count(*) FROM n) > 0
             THEN (SELECT wins FROM w) / ((SELECT count(*) FROM p) * (SELECT count(*) FROM n)) END AS auc
 """
+
+SCORE_BANDS_SQL = f"""
+WITH m AS (SELECT label, round({_MARGIN}, 6) AS s FROM credit_applicants
+           WHERE label IN (0, 1) AND {' AND '.join(f'isfinite({c})' for c in ml.CREDIT_FEATURES)}),
+b AS (SELECT label, CAST(1 + 10 * (rank() OVER (ORDER BY s DESC) - 1) // count(*) OVER () AS INTEGER) AS band FROM m),
+g AS (SELECT band, count(*) AS n_rows, count(*) FILTER (WHERE label = 1) AS n_bad FROM b GROUP BY band)
+SELECT band, n_rows, n_bad, n_bad / n_rows AS bad_rate,
+       sum(n_bad) OVER (ORDER BY band) / nullif(sum(n_bad) OVER (), 0) AS cum_bad,
+       sum(n_rows - n_bad) OVER (ORDER BY band) / nullif(sum(n_rows - n_bad) OVER (), 0) AS cum_good
+FROM g
+"""

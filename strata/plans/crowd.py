@@ -34,6 +34,16 @@ def cell_dictionary(spark: SparkSession, root: str) -> DataFrame:
     return mob.cell_dictionary(mob.dominant_cell(mob.slot_visits(_slotted(spark, root))))
 
 
+def cell_moves(spark: SparkSession, root: str) -> DataFrame:
+    """Origin-destination counts between cells, for weekdays and weekends."""
+    return mob.cell_moves(parse_cell_pings(read_table(spark, root, "cell_pings")).rows)
+
+
+def home_work_cells(spark: SparkSession, root: str) -> DataFrame:
+    """Estimates of where each user lives and works."""
+    return mob.home_work_cells(parse_cell_pings(read_table(spark, root, "cell_pings")).rows)
+
+
 def mobility_profile(spark: SparkSession, root: str) -> DataFrame:
     """Dominant cells, trajectories and the cell dictionary; trajectories and dictionary are written."""
     out = new_output_dir(spark, "crowd_mobility_profile")
@@ -59,6 +69,24 @@ SELECT user_id, ts, cell_id,
 FROM p WHERE ts IS NOT NULL AND cell_id IS NOT NULL AND length(user_id) > 0
 """
 
+CELL_MOVES_SQL = f"""
+WITH s AS ({TIME_SLOTS_SQL}),
+p AS (SELECT user_id, work_flag, cell_id AS to_cell,
+             lag(cell_id) OVER (PARTITION BY user_id ORDER BY ts, cell_id) AS from_cell FROM s)
+SELECT work_flag, from_cell, to_cell, count(*) AS n_moves, count(DISTINCT user_id) AS n_users
+FROM p WHERE from_cell <> to_cell GROUP BY ALL
+"""
+
+HOME_WORK_CELLS_SQL = f"""
+WITH s AS ({TIME_SLOTS_SQL}),
+v AS (SELECT user_id, cell_id, count(*) FILTER (WHERE work_flag = 1 AND (hour(ts) >= 22 OR hour(ts) < 6)) AS night,
+             count(*) FILTER (WHERE work_flag = 1 AND hour(ts) BETWEEN 9 AND 17) AS office
+      FROM s GROUP BY ALL)
+SELECT user_id, first(cell_id ORDER BY night DESC, cell_id) FILTER (WHERE night > 0) AS home_cell,
+       first(cell_id ORDER BY office DESC, cell_id) FILTER (WHERE office > 0) AS work_cell
+FROM v GROUP BY user_id
+"""
+
 SLOT_VISITS_SQL = f"""
 WITH s AS ({TIME_SLOTS_SQL})
 SELECT user_id, work_flag, slot, cell_id, CAST(count(*) AS BIGINT) AS n FROM s GROUP BY ALL

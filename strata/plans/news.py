@@ -71,6 +71,16 @@ def user_source_interests(spark: SparkSession, root: str) -> DataFrame:
     return eng.user_source_interests(read_table(spark, root, "actions"), read_table(spark, root, "articles"))
 
 
+def user_channel_interests(spark: SparkSession, root: str) -> DataFrame:
+    """Clicks per article channel and per source, as two lists per user."""
+    return eng.user_channel_interests(read_table(spark, root, "actions"), read_table(spark, root, "articles"))
+
+
+def user_retention(spark: SparkSession, root: str) -> DataFrame:
+    """How many users come back each number of days after their first active day."""
+    return eng.user_retention(_parsed_actions(spark, root))
+
+
 def user_portrait(spark: SparkSession, root: str) -> DataFrame:
     """Click rates and source interests per user; rates saved as delimited text, portraits as a table."""
     out = new_output_dir(spark, "user_portrait")
@@ -221,6 +231,29 @@ WITH r AS ({USER_CLICK_RATE_SQL}), i AS ({USER_SOURCE_INTERESTS_SQL})
 SELECT r.user_id, r.shows, r.clicks, r.rate, i.interests FROM r LEFT JOIN i USING (user_id)
 """
 
+USER_CHANNEL_INTERESTS_SQL = """
+WITH t AS (SELECT trim(doc_id) AS doc_id, max(CASE WHEN trim(channel) <> '' THEN trim(channel) END) AS channel,
+                  max(CASE WHEN trim(source) <> '' THEN trim(source) END) AS source
+           FROM articles WHERE trim(doc_id) <> '' GROUP BY 1),
+c AS (SELECT trim(user_id) AS user_id, t.channel, t.source FROM actions a JOIN t ON trim(a.doc_id) = t.doc_id
+      WHERE action = 1 AND trim(user_id) <> ''),
+k AS (SELECT user_id, list({'tag': channel, 'n': n} ORDER BY channel) AS channels
+      FROM (SELECT user_id, channel, count(*) AS n FROM c WHERE channel IS NOT NULL GROUP BY ALL) GROUP BY user_id),
+s AS (SELECT user_id, list({'tag': source, 'n': n} ORDER BY source) AS sources
+      FROM (SELECT user_id, source, count(*) AS n FROM c WHERE source IS NOT NULL GROUP BY ALL) GROUP BY user_id)
+SELECT user_id, channels, sources FROM k FULL JOIN s USING (user_id)
+"""
+
+USER_RETENTION_SQL = f"""
+WITH v AS ({VALID_ACTIONS_SQL}),
+d AS (SELECT DISTINCT user_id, day FROM v WHERE action = 0),
+f AS (SELECT user_id, min(day) AS first_day, count(*) AS n FROM d GROUP BY user_id),
+u AS (SELECT first_day, count(*) AS n_users FROM f GROUP BY first_day)
+SELECT f.first_day, CAST(d.day - f.first_day AS INTEGER) AS days_since, u.n_users, count(*) AS n_active,
+       count(*) / u.n_users AS retention
+FROM d JOIN f USING (user_id) JOIN u ON u.first_day = f.first_day GROUP BY f.first_day, d.day, u.n_users
+"""
+
 TAG_VOCABULARY_SQL = """
 WITH items AS (SELECT unnest(string_split(keywords, ' ')) AS item FROM articles WHERE keywords IS NOT NULL),
 tags AS (SELECT DISTINCT split_part(item, ':', 1) AS tag FROM items WHERE item <> '' AND split_part(item, ':', 1) <> '')

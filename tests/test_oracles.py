@@ -20,6 +20,11 @@ CASES = [
     ("user_click_rate", news.user_click_rate, news.USER_CLICK_RATE_SQL),
     ("user_source_interests", news.user_source_interests, news.USER_SOURCE_INTERESTS_SQL),
     ("user_portrait", news.user_portrait, news.USER_PORTRAIT_SQL),
+    ("user_channel_interests", news.user_channel_interests, news.USER_CHANNEL_INTERESTS_SQL),
+    ("user_retention", news.user_retention, news.USER_RETENTION_SQL),
+    ("cell_moves", crowd.cell_moves, crowd.CELL_MOVES_SQL),
+    ("home_work_cells", crowd.home_work_cells, crowd.HOME_WORK_CELLS_SQL),
+    ("score_bands", credit.score_bands, credit.SCORE_BANDS_SQL),
     ("tag_vocabulary", news.tag_vocabulary, news.TAG_VOCABULARY_SQL),
     ("article_upsert", news.article_upsert, news.ARTICLE_UPSERT_SQL),
     ("checkin_ingest", checkins.checkin_ingest, checkins.VALID_CHECKINS_SQL),
