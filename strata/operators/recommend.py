@@ -23,6 +23,21 @@ def split_ratings(ratings: DataFrame, parts: list[tuple[str, float]], seed: int)
     return ratings.withColumn("split", assign_split(hash_unit(F.col(ROW_KEY), seed=seed), parts))
 
 
+def split_coverage(parts: DataFrame) -> DataFrame:
+    """Per ``split``: its ratings, and those whose user and movie both occur in the ``train`` part.
+
+    Ratings are counted per (user, movie) before they meet the trained ids.
+    """
+    counts = parts.groupBy("user_id", "movie_id", "split").agg(F.count(F.lit(1)).alias("n"))
+    train = parts.filter(F.col("split") == "train")
+    users = train.select("user_id").distinct().withColumn("_user", F.lit(True))
+    movies = train.select("movie_id").distinct().withColumn("_movie", F.lit(True))
+    known = F.when(F.col("_user") & F.col("_movie"), F.col("n")).otherwise(0)
+    joined = counts.join(users, "user_id", "left").join(movies, "movie_id", "left")
+    return joined.groupBy("split").agg(F.sum("n").alias("n_ratings"), F.sum(known).alias("n_scored")).withColumn(
+        "coverage", F.col("n_scored") / F.col("n_ratings"))
+
+
 def id_maps(ratings: DataFrame) -> tuple[DataFrame, DataFrame]:
     users = dense_index(ratings, ["user_id"], "u", start=0)
     items = dense_index(ratings, ["movie_id"], "i", start=0)

@@ -13,7 +13,7 @@ import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import PCA
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -120,11 +120,18 @@ def lloyd_fixed_point(df: DataFrame, col: str, dim: int, centres: list[list[floa
 
 
 def kmeans_fit(df: DataFrame, col: str, dim: int, k: int = 3, seed: int = 1):
-    """``pyspark.ml`` k-means, then Lloyd steps to an exact fixed point with lexicographic numbering.
-
-    Returns the fitted ``KMeansModel`` and the final centres.
-    """
+    """The centres of ``pyspark.ml`` k-means after Lloyd steps to an exact fixed point, in lexicographic order."""
     vec = df.select(array_to_vector(F.col(col)).alias("features"))
     model = KMeans(k=k, seed=seed, maxIter=100, tol=0.0, featuresCol="features").fit(vec)
     start = [list(map(float, c)) for c in model.clusterCenters()]
-    return model, lloyd_fixed_point(df, col, dim, start)
+    return lloyd_fixed_point(df, col, dim, start)
+
+
+def save_centres(spark: SparkSession, centres: list[list[float]], path: str) -> None:
+    """Writes the few centres with their numbers, for ``load_centres`` in a later run."""
+    spark.createDataFrame(list(enumerate(centres)), "cluster int, centre array<double>").coalesce(1).write.parquet(path)
+
+
+def load_centres(spark: SparkSession, path: str) -> list[list[float]]:
+    """Saved centres, each at the position of its number."""
+    return [list(r["centre"]) for r in spark.read.parquet(path).orderBy("cluster").collect()]

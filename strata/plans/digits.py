@@ -81,8 +81,8 @@ def kmeans(spark: SparkSession, root: str, k: int = 3, seed: int = 1) -> DataFra
     scaled = vx.min_max_scale(_valid(spark, root), "features", DIM)
     write_table(scaled.select("sample_id", "label", "scaled"), f"{out}/scaled")
     scaled = spark.read.parquet(f"{out}/scaled")
-    model, centres = vx.kmeans_fit(scaled, "scaled", DIM, k=k, seed=seed)
-    model.save(f"{out}/model")
+    vx.save_centres(spark, vx.kmeans_fit(scaled, "scaled", DIM, k=k, seed=seed), f"{out}/model")
+    centres = vx.load_centres(spark, f"{out}/model")
     assigned = vx.assign_nearest(scaled, "scaled", centres)
     write_table(assigned.select("sample_id", "label", "cluster", "sq_distance"), f"{out}/assigned")
     assigned = spark.read.parquet(f"{out}/assigned")

@@ -119,6 +119,12 @@ def rating_rmse(spark: SparkSession, root: str) -> DataFrame:
     return rmse_of(als_predict(spark, root))
 
 
+def als_user_coverage(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
+    """Share of each split's ratings that a model fitted on the train part can score."""
+    return rc.split_coverage(rc.split_ratings(read_table(spark, root, "ratings", row_key=True),
+                                              [("train", 0.6), ("validation", 0.2), ("test", 0.2)], seed))
+
+
 def mean_baseline(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
     out = new_output_dir(spark, "movie_mean_baseline")
     parts = _three_way(spark, root, seed, out)

@@ -236,3 +236,9 @@ def test_click_model_scores_are_the_penalised_optimum(spark, small_root):
     w = -(x[train] * resid[:, None]).sum(axis=0) / (train.sum() * reg)
     again = 1.0 / (1.0 + np.exp(-(x @ w)))
     assert np.allclose(again, got["score"].to_numpy(), rtol=1e-3, atol=1e-6)
+
+
+def test_saved_centres_keep_values_and_numbers(spark, tmp_path):
+    centres = [[0.1, 1 / 3], [0.5, 0.0], [0.5, 0.25]]
+    vx.save_centres(spark, centres, f"{tmp_path}/model")
+    assert vx.load_centres(spark, f"{tmp_path}/model") == centres

@@ -66,3 +66,14 @@ def test_grid_search_marks_one_best(spark, small_root):
     scored = [r.validation_rmse for r in rows if r.validation_rmse is not None]
     assert best.validation_rmse == min(scored) and best.test_rmse is not None
     assert grid.filter(F.col("is_best")).count() == 1
+
+
+def test_coverage_counts_ratings_with_trained_user_and_movie(spark, small_root):
+    # made-up ratings: user 2 and movie 12 are not in the train part
+    rows = [(1, 10, "train"), (3, 11, "train"), (1, 11, "test"), (1, 11, "test"), (2, 10, "test"), (1, 12, "validation")]
+    parts = spark.createDataFrame(rows, "user_id bigint, movie_id bigint, split string")
+    got = {r.split: (r.n_ratings, r.n_scored, r.coverage) for r in rc.split_coverage(parts).collect()}
+    assert got == {"train": (2, 2, 1.0), "test": (3, 2, pytest.approx(2 / 3)), "validation": (1, 0, 0.0)}
+    whole = {r.split: r for r in movies.als_user_coverage(spark, small_root).collect()}
+    assert sum(r.n_ratings for r in whole.values()) == read_table(spark, small_root, "ratings").count()
+    assert whole["train"].coverage == 1.0
