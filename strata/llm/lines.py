@@ -1,15 +1,17 @@
 """Removal of line runs that an earlier document, or an earlier part of the same one, already has.
 
 A run of neighbouring lines counts as repeated when it has at least
-``min_words`` words.  Every such run contains a whole *window*: a shortest
-stretch of lines, from some line on, with that many words.  Equal windows have
-the same smallest line hash.  So
+``min_words`` words.  Its lines are all covered by *windows* inside it: the
+shortest stretch with that many words from each line on, and the shortest one
+up to each line.  The latter reach the short lines at the end of a run.  Equal
+windows have the same smallest line hash.  So
 
 1. each window is marked by its smallest line hash, the winnowed fingerprint;
 2. fingerprints found in one place only are set aside, and their windows too;
 3. the rest is compared by full content: every occurrence but the first, in
    order of document and line, is repeated;
-4. repeated windows that overlap or touch make up the maximal repeated run.
+4. repeated windows that overlap or touch make up the maximal repeated run,
+   whichever earlier place has it.
 
 No two documents are ever paired, so a line that a third of all documents
 share costs one row for each of them.
@@ -32,23 +34,29 @@ from strata.llm.store import settled, small
 MIN_WORDS = 10
 
 
+def _stretches(sizes: list[int], least: int) -> Iterator[tuple[int, int]]:
+    """Start and end of the shortest stretches that add up to ``least``, from each place on and up to each place."""
+    start = total = 0
+    for stop, size in enumerate(sizes, 1):
+        total += size
+        if total < least and start:
+            yield start - 1, stop  # the last start with enough before this end
+        while total >= least:
+            yield start, stop
+            total -= sizes[start]
+            start += 1
+
+
 def _windows(texts: list[str | None], min_words: int) -> Iterator[tuple[int, int, int, int, bytes]]:
     """Text number, first and last line, fingerprint and content digest of every window."""
     for row, text in enumerate(texts):
         lines = [(n, len(words), b" ".join(words)) for n, line in enumerate((text or "").encode().split(b"\n"))
                  if (words := line.split())]
         digests = [xxhash.xxh3_128_digest(line) for _, _, line in lines]
-        stop = total = 0
-        for start, (first, words, _) in enumerate(lines):
-            while stop < len(lines) and total < min_words:
-                total += lines[stop][1]
-                stop += 1
-            if total < min_words:
-                break
+        for start, stop in _stretches([words for _, words, _ in lines], min_words):
             part = digests[start:stop]
-            yield (row, first, lines[stop - 1][0], int.from_bytes(min(part)[:8], "little", signed=True),
+            yield (row, lines[start][0], lines[stop - 1][0], int.from_bytes(min(part)[:8], "little", signed=True),
                    xxhash.xxh3_128_digest(b"".join(part)))
-            total -= words
 
 
 def line_windows(docs: DataFrame, min_words: int = MIN_WORDS, id_col: str = "doc_id", text: str = "text") -> DataFrame:

@@ -71,6 +71,33 @@ def test_later_repeats_of_lines_go(spark):
         (texts[0], 0), ("own line", 1), (None, 0), ("", 0), (texts[4], 0), ("", 3), ("own line", 0)]
 
 
+def test_repeated_runs_end_with_their_short_lines(spark):
+    long, short = prose(random.Random(1), 12), prose(random.Random(2), 4)
+    texts = [f"{long}\n{short}\n{prose(random.Random(3), 15)}", f"{short}\n{long}\n{short}\nyours\n{prose(random.Random(4), 15)}",
+             f"x\n{long}\n{short}\n\nyours\ny", short]
+    rows = lines.without_repeated_lines(documents(spark, texts)).orderBy("doc_id").collect()
+    # The third text repeats one line more of the second than of the first.
+    assert [r["text"] for r in rows] == [texts[0], f"{short}\nyours\n{prose(random.Random(4), 15)}", "x\ny", short]
+
+
+def test_repeated_runs_equal_brute_force(spark):
+    rng = random.Random(9)
+    texts = ["\n".join(rng.choice(["", "a", "b c", "d e f", "g h i j k", "l m n o p q r s t u v"]) for _ in range(rng.randint(1, 12)))
+             for _ in range(60)]
+    seen, expected = set(), []
+    for text in texts:
+        whole = text.split("\n")
+        full, gone = [n for n, line in enumerate(whole) if line], set()
+        for a in range(len(full)):
+            runs = [(full[a:b], tuple(whole[n] for n in full[a:b])) for b in range(a + 1, len(full) + 1)]
+            runs = [(places, run) for places, run in runs if len(" ".join(run).split()) >= 10]
+            gone |= {n for places, run in runs if run in seen for n in range(places[0], places[-1] + 1)}
+            seen |= {run for _, run in runs}
+        expected.append([whole[n] for n in full if n not in gone])
+    rows = lines.without_repeated_lines(documents(spark, texts)).orderBy("doc_id").collect()
+    assert [[line for line in r["text"].split("\n") if line] for r in rows] == expected
+
+
 def test_mix_meets_its_targets(spark):
     rng = random.Random(5)
     texts = ODD_TEXTS + [prose(rng, rng.randint(1, 900)) for _ in range(120)]
