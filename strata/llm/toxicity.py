@@ -5,9 +5,13 @@ each term a short vector, and the inner product of two vectors weighs the pair
 of terms in one document: an insult beside the mention of a group can count
 for more than both alone.
 
-Terms are hashed to ``BUCKETS`` numbers.  Counts over the training documents
-pick the buckets that differ most between the classes, and only these get a
-vector, so that long documents are not judged by their many neutral words.
+Terms are hashed to ``BUCKETS`` numbers.  Counts over all labelled documents
+give each bucket that is not rare an expected weight, and tell how far a fit
+may move it: little for terms as common in one class as in the other, so that
+long documents are not judged by their many neutral words.  Gradient steps on
+a sample then settle the weights, and the vectors of all these terms.  Pairs
+are measured against how often their terms occur anyway, so two terms can
+count together that say nothing alone.
 """
 
 from __future__ import annotations
@@ -22,14 +26,21 @@ from pyspark.sql import functions as F
 
 from strata.llm.arrays import Words, hashes, slices, words
 from strata.llm.store import schema as schema_of
-from strata.llm.store import settled
+from strata.llm.store import settled, small
 
 BUCKETS = 1 << 20
-# The model is fitted on at most this many labelled documents, chosen by a hash of their ids.
+# Gradient steps use about this many labelled documents at most, chosen by a hash of their ids.
 MAX_TRAINING_DOCS = 20_000
-MAX_TERMS = 2048
+# Documents that a term is in at least to have a weight.
+MIN_DOCS = 3
 FACTORS = 4
-EPOCHS = 60
+STEPS = 150
+STEP_DOCS = 2000
+# Variance of the weights of telling terms before any count, and the share of such terms.
+TELLING_VARIANCE = 4.0
+TELLING_SHARE = 0.01
+# Penalties on leaving the expected weight, for telling and for neutral terms, and on vectors.
+TELLING_PENALTY, NEUTRAL_PENALTY, VECTOR_PENALTY = 0.3, 400.0, 20.0
 
 
 def _terms(texts: pa.Array) -> tuple[Words, np.ndarray]:
@@ -41,7 +52,7 @@ def _terms(texts: pa.Array) -> tuple[Words, np.ndarray]:
 
 @dataclass
 class FactorizationMachine:
-    """Weights and vectors of the chosen buckets; ``place`` maps all buckets to them, or to -1."""
+    """Weights and vectors of the buckets that are not rare; ``place`` maps all buckets to them, or to -1."""
 
     place: np.ndarray
     bias: float
@@ -59,13 +70,13 @@ class FactorizationMachine:
         return out
 
     def score(self, texts: pa.Array) -> np.ndarray:
-        """Probability of the positive class; a text without known terms gets the base rate."""
+        """Probability of the positive class; a text without known terms is judged by the bias."""
         row, term = _pairs(texts, self.place)
         return 1 / (1 + np.exp(-np.clip(self.margins(row, term, len(texts)), -30, 30)))
 
 
 def _pairs(texts: pa.Array, place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted distinct pairs of text number and chosen term."""
+    """Sorted distinct pairs of text number and known term."""
     found, bucket = _terms(texts)
     term = place[bucket][found.codes]
     hit = np.flatnonzero(term >= 0)
@@ -74,87 +85,105 @@ def _pairs(texts: pa.Array, place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return pairs >> 32, pairs & 0xFFFFFFFF
 
 
-def _fit(rows: np.ndarray, terms: np.ndarray, labels: np.ndarray, place: np.ndarray) -> FactorizationMachine:
-    """Adaptive gradient steps on the penalised logistic loss, over all documents at once."""
+def _expected(n0: np.ndarray, n1: np.ndarray, sizes: list[int]) -> tuple[np.ndarray, np.ndarray]:
+    """Expected weight of each term from its documents in both classes, and the probability that it is a telling one."""
+    ratio = np.log((n1 + 0.5) / (sizes[1] + 1)) - np.log((n0 + 0.5) / (sizes[0] + 1))
+    noise = 1 / (n1 + 0.5) + 1 / (n0 + 0.5)
+    trust = TELLING_VARIANCE / (TELLING_VARIANCE + noise)
+    odds = np.log(TELLING_SHARE) + 0.5 * np.log(1 - trust) + 0.5 * ratio**2 / noise * trust
+    telling = 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
+    return trust * ratio * telling, telling
+
+
+def _fit(bounds: np.ndarray, terms: np.ndarray, labels: np.ndarray, place: np.ndarray, expected: np.ndarray,
+         telling: np.ndarray, share: np.ndarray) -> FactorizationMachine:
+    """Gradient steps with momentum on the penalised logistic loss; document i has terms ``bounds[i]`` to ``bounds[i + 1]``.
+
+    ``share`` is the part of all documents that each term is in.  Within the
+    fit, a term counts 1 - share where it is and -share where it is not.
+    """
     rng = np.random.default_rng(0)
-    size = int(place.max()) + 1
-    rate = (labels.sum() + 0.5) / (len(labels) + 1)
-    model = FactorizationMachine(place, float(np.log(rate / (1 - rate))), np.zeros(size), rng.normal(0, 0.05, (size, FACTORS)))
-    memory = [0.0, np.zeros(size), np.zeros((size, FACTORS))]
-    batches = max(1, len(labels) // 2000)
-    batch_of = rng.permutation(len(labels)) % batches
-    for step in range(EPOCHS * batches):
-        own = np.flatnonzero(batch_of == step % batches)
-        use = batch_of[rows] == step % batches
-        row, term = np.searchsorted(own, rows[use]), terms[use]
-        error = 1 / (1 + np.exp(-np.clip(model.margins(row, term, len(own)), -30, 30))) - labels[own]
-        vectors = model.factors[term]
-        total = np.zeros((len(own), FACTORS))
-        for k in range(FACTORS):
-            total[:, k] = np.bincount(row, vectors[:, k], len(own))
+    size, rate = len(expected), (labels.sum() + 0.5) / (len(labels) + 1)
+    bias, weight, factors = values = [np.array(np.log(rate / (1 - rate))), expected.copy(), rng.normal(0, 0.02, (size, FACTORS))]
+    penalty = 1 / (telling / TELLING_PENALTY + (1 - telling) / NEUTRAL_PENALTY)
+    speed, power = [np.zeros_like(v) for v in values], [np.zeros_like(v) for v in values]
+    parts = np.array_split(rng.permutation(len(labels)), max(1, len(labels) // STEP_DOCS))
+    for step in range(1, STEPS + 1):
+        own = parts[step % len(parts)]
+        sizes = bounds[own + 1] - bounds[own]
+        row = np.repeat(np.arange(len(own)), sizes)
+        term = terms[np.arange(len(row)) + np.repeat(bounds[own] - np.cumsum(sizes) + sizes, sizes)]
+        vectors, lengths = factors[term], (factors**2).sum(1)
+        total = np.stack([np.bincount(row, vectors[:, k], len(own)) for k in range(FACTORS)], 1) - share @ factors
+        squares = np.bincount(row, (lengths * (1 - 2 * share))[term], len(own)) + share**2 @ lengths
+        margins = bias + np.bincount(row, weight[term], len(own)) + 0.5 * ((total**2).sum(1) - squares)
+        error = 1 / (1 + np.exp(-np.clip(margins, -30, 30))) - labels[own]
         pull = error[row]
-        slopes = pull[:, None] * (total[row] - vectors)
-        gradients = [float(error.sum()), np.bincount(term, pull, size) + 0.05 * model.weight,
-                     np.stack([np.bincount(term, slopes[:, k], size) for k in range(FACTORS)], 1) + 0.2 * model.factors]
-        for i, (name, g) in enumerate(zip(("bias", "weight", "factors"), gradients)):
-            memory[i] = memory[i] + g**2
-            setattr(model, name, getattr(model, name) - 0.2 * g / (np.sqrt(memory[i]) + 1e-6))
-    return model
+        pulls = np.bincount(term, pull, size)
+        slopes = np.stack([np.bincount(term, pull * total[row, k], size) for k in range(FACTORS)], 1)
+        slopes -= np.outer(share, error @ total) + factors * (pulls * (1 - 2 * share) + share**2 * error.sum())[:, None]
+        gradients = [error.sum(), pulls + penalty / len(parts) * (weight - expected), slopes + VECTOR_PENALTY / len(parts) * factors]
+        for value, v, p, g in zip(values, speed, power, gradients):
+            v += 0.1 * (g - v)
+            p += 0.01 * (g**2 - p)
+            value -= 0.05 * (1 - step / STEPS) * v / (1 - 0.9**step) / (np.sqrt(p / (1 - 0.99**step)) + 0.01)
+    # The same margins, written with terms that count 1 or 0.
+    lengths, centre = (factors**2).sum(1), share @ factors
+    return FactorizationMachine(place, float(bias + 0.5 * (centre @ centre - share**2 @ lengths)),
+                                weight + share * lengths - factors @ centre, factors)
 
 
 def fit(docs: DataFrame, labels: DataFrame, label: str, id_col: str = "doc_id", text: str = "text",
         max_docs: int = MAX_TRAINING_DOCS) -> FactorizationMachine:
-    """Fits the model on the labelled documents, or on ``max_docs`` of them, a bound that keeps the fit on one machine.
+    """Fits the model: term counts come from all labelled documents, gradient steps see about ``max_docs`` of them at most.
 
     Rows whose label is null or neither 0 nor 1 are left out.  Without any
     labelled document the model gives every text the score 0.5.
     """
-    spark = docs.sparkSession
-    known = labels.filter(F.col(label).isin(0, 1)).select(F.col(id_col).alias("_id"), F.col(label).cast("int").alias("_y"))
-    chosen = spark.createDataFrame(known.orderBy(F.xxhash64("_id"), "_id").limit(max_docs).collect(), known.schema)
-    sample = settled(docs.select(F.col(id_col).alias("_id"), F.col(text).alias("_text"))
-                     .join(F.broadcast(chosen.dropDuplicates(["_id"])), "_id").select("_text", "_y"), "labelled")
+    known = settled(labels.filter(F.col(label).isin(0, 1)).groupBy(F.col(id_col).alias("_id"))
+                    .agg(F.max(F.col(label).cast("int")).alias("_y")), "labels")
 
-    def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((2, BUCKETS), np.int64)
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "_text"):
             found, bucket = _terms(batch["_text"])
-            row = np.repeat(np.arange(batch.num_rows), found.counts)
-            pairs = np.unique(row * BUCKETS + bucket[found.codes])
-            y = batch["_y"].to_numpy()[pairs // BUCKETS]
+            pairs = np.unique(np.repeat(np.arange(batch.num_rows), found.counts) * BUCKETS + bucket[found.codes])
+            cuts = np.searchsorted(pairs, np.arange(batch.num_rows + 1) * BUCKETS)
+            lists = pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(pairs % BUCKETS, pa.int32()))
+            yield pa.RecordBatch.from_arrays([batch["_hash"], batch["_y"], lists], ["hash", "y", "terms"])
+
+    rows = settled(docs.select(F.col(id_col).alias("_id"), F.col(text).alias("_text")).join(small(known), "_id")
+                   .select(F.xxhash64("_id").alias("_hash"), "_y", "_text")
+                   .mapInArrow(listed, "hash long, y int, terms array<int>"), "labelled")
+
+    def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((2, BUCKETS), np.int64)
+        for batch in batches:
+            y = np.repeat(batch["y"].to_numpy(), batch["terms"].value_lengths().to_numpy())
+            terms = batch["terms"].flatten().to_numpy()
             for k in (0, 1):
-                total[k] += np.bincount(pairs[y == k] % BUCKETS, minlength=BUCKETS)
+                total[k] += np.bincount(terms[y == k], minlength=BUCKETS)
         used = np.flatnonzero(total.sum(axis=0))
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[0][used]), pa.array(total[1][used])], ["b", "n0", "n1"])
 
-    sizes = [sample.filter(F.col("_y") == k).count() for k in (0, 1)]
+    sizes = [rows.filter(F.col("y") == k).count() for k in (0, 1)]
     place = np.full(BUCKETS, -1, np.int64)
     if not min(sizes):
         bias = 0.0 if not sum(sizes) else (30.0 if sizes[1] else -30.0)
         return FactorizationMachine(place, bias, np.zeros(1), np.zeros((1, FACTORS)))
-    # Signed root of the chi-square statistic of a bucket in the two classes.
-    rate0, rate1 = F.col("n0") / sizes[0], F.col("n1") / sizes[1]
-    pooled = (F.col("n0") + F.col("n1")) / sum(sizes)
-    spread = F.sqrt(F.greatest(pooled * (1 - pooled), F.lit(1e-9)) * (1 / sizes[0] + 1 / sizes[1]))
-    best = (sample.mapInArrow(counts, "b long, n0 long, n1 long").groupBy("b").agg(F.sum("n0").alias("n0"), F.sum("n1").alias("n1"))
-            .filter(F.col("n0") + F.col("n1") >= 3).withColumn("z", F.abs(rate1 - rate0) / spread).filter("z > 3")
-            .orderBy(F.desc("z"), "b").limit(MAX_TERMS).collect())
-    place[[r["b"] for r in best]] = np.arange(len(best))
-    if not best:
+    found = (rows.select("y", "terms").mapInArrow(counts, "b long, n0 long, n1 long").groupBy("b")
+             .agg(F.sum("n0").alias("n0"), F.sum("n1").alias("n1")).filter(F.col("n0") + F.col("n1") >= MIN_DOCS).toArrow().sort_by("b"))
+    if not len(found):
         return FactorizationMachine(place, float(np.log(sizes[1] / sizes[0])), np.zeros(1), np.zeros((1, FACTORS)))
-
-    def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "_text"):
-            row, term = _pairs(batch["_text"], place)
-            cuts = np.searchsorted(row, np.arange(batch.num_rows + 1))
-            lists = pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(term, pa.int32()))
-            yield pa.RecordBatch.from_arrays([batch["_y"], lists], ["y", "terms"])
-
-    rows = sample.mapInArrow(features, "y int, terms array<int>").toArrow()
-    terms = rows["terms"].combine_chunks()
-    lengths = terms.value_lengths().to_numpy()
-    return _fit(np.repeat(np.arange(len(rows)), lengths), terms.flatten().to_numpy().astype(np.int64),
-                rows["y"].to_numpy().astype(np.float64), place)
+    bucket, n0, n1 = (found[c].to_numpy() for c in ("b", "n0", "n1"))
+    place[bucket] = np.arange(len(bucket))
+    part = min(1.0, max_docs / sum(sizes))
+    sample = rows.filter(F.pmod("hash", F.lit(1 << 30)) < int(part * (1 << 30))).toArrow().sort_by("hash").combine_chunks()
+    lists = sample["terms"].combine_chunks()
+    term = place[lists.flatten().to_numpy()]
+    bounds = np.append(0, np.cumsum(lists.value_lengths().to_numpy()))
+    bounds = np.append(0, np.cumsum(term >= 0))[bounds]
+    return _fit(bounds, term[term >= 0], sample["y"].to_numpy().astype(np.float64), place, *_expected(n0, n1, sizes),
+                (n0 + n1) / sum(sizes))
 
 
 def score(docs: DataFrame, model: FactorizationMachine, keep: list[str], text: str = "text") -> DataFrame:

@@ -187,6 +187,29 @@ def test_toxicity_learns_a_pair_of_terms(spark):
     assert len(odd) == len(ODD_TEXTS) and all(0 <= r["score"] <= 1 for r in odd)
 
 
+def test_toxicity_learns_terms_that_say_nothing_alone(spark):
+    rng = random.Random(12)
+    rows = []
+    for i in range(1600):
+        a, b = rng.random() < 0.5, rng.random() < 0.5
+        rows.append((i, " ".join(prose(rng, 30, 50).split() + ["left"] * a + ["right"] * b), int(a == b)))  # invented stand-ins
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.fit(table.drop("toxic"), table.filter("doc_id < 1200").select("doc_id", "toxic"), "toxic")
+    scores = {r["doc_id"]: r["score"] for r in toxicity.score(table, model, ["doc_id"]).collect()}
+    assert np.mean([(scores[i] >= 0.5) == bool(y) for i, _, y in rows[1200:]]) > 0.97
+
+
+def test_toxicity_counts_terms_outside_the_sample(spark):
+    rng = random.Random(13)
+    # Forty invented insults, each in ten documents: most are not in a sample of about 60.
+    rows = [(i, prose(rng, 20, 50) + (f" insult{i % 40}" if i < 400 else ""), int(i < 400)) for i in range(2000)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.fit(table.drop("toxic"), table.select("doc_id", "toxic"), "toxic", max_docs=60)
+    asked = spark.createDataFrame([(i, prose(rng, 20, 50) + (f" insult{i}" if i < 40 else "")) for i in range(80)], "doc_id long, text string")
+    scores = {r["doc_id"]: r["score"] for r in toxicity.score(asked, model, ["doc_id"]).collect()}
+    assert min(scores[i] for i in range(40)) > max(scores[i] for i in range(40, 80))
+
+
 def test_no_documents_give_no_rows(spark):
     none = documents(spark, [])
     results = [ngram_join.similar_groups(none), lines.without_repeated_lines(none), mixing.words_taken(none),
