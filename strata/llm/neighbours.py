@@ -8,10 +8,13 @@ search stops when, by that law, an unseen vector is unlikely to be better than
 the worst neighbour held.
 
 Largest inner products become smallest distances by one more coordinate, which
-gives all indexed vectors the same length.
+gives all indexed vectors of a tree the same length.  That length must not be
+far above their own, or all distances look alike; so each tree holds vectors
+of similar length only.
 
-Vectors are indexed in blocks of bounded size, each with its own tree, and
-queries meet every block in blocks of their own.
+Vectors are indexed in blocks of bounded size, with a tree and projections of
+their own for each band of lengths, and queries meet every block in blocks of
+their own.
 """
 
 from __future__ import annotations
@@ -32,7 +35,7 @@ QUERY_ROWS = 1 << 10
 PROJECTIONS = 8
 LEAF_ROWS = 32
 STEP_LEAVES = 32
-CERTAINTY = 0.8
+CERTAINTY = 0.999
 
 
 def usable(vectors: DataFrame, id_col: str, vector: str) -> DataFrame:
@@ -74,10 +77,23 @@ def _tree(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return order, np.append(np.sort(cuts), len(points)).astype(np.int64)
 
 
+def _bands(vectors: np.ndarray) -> list[np.ndarray]:
+    """Places of the vectors by length, longest first: each band holds those of more than half its greatest length."""
+    lengths = np.sqrt((vectors**2).sum(1))
+    order = np.argsort(-lengths, kind="stable")
+    bands, start = [], 0
+    while start < len(order):
+        stop = int(np.searchsorted(-lengths[order], -lengths[order[start]] / 2))
+        stop = max(stop, start + 1)
+        bands.append(order[start:stop])
+        start = stop
+    return bands
+
+
 class Block:
-    """Up to ``BLOCK_ROWS`` vectors; equal ones are kept once, with their ``copies`` smallest ids."""
+    """Up to ``BLOCK_ROWS`` vectors of similar length; equal ones are kept once, with their ``copies`` smallest ids."""
 
-    def __init__(self, ids: np.ndarray, vectors: np.ndarray, longest: float, copies: int):
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray, copies: int, seed: list[int]):
         by_id = np.argsort(ids, kind="stable")
         ids, vectors = ids[by_id], np.ascontiguousarray(vectors[by_id]) + 0.0
         # Equal vectors have equal 64-bit sums; different ones practically never do.
@@ -91,8 +107,10 @@ class Block:
         keep = place < copies
         self.ids[group[order[keep]], place[keep]] = ids[order[keep]]
         vectors = vectors[first]
-        rest = np.sqrt(np.maximum(0, longest**2 - (vectors**2).sum(1)))
-        self.axes = np.random.default_rng(0).normal(size=(vectors.shape[1] + 1, PROJECTIONS))
+        squares = (vectors**2).sum(1)
+        longest = math.sqrt(squares.max())
+        rest = np.sqrt(np.maximum(0, longest**2 - squares))
+        self.axes = np.random.default_rng(seed).normal(size=(vectors.shape[1] + 1, PROJECTIONS))
         projected = np.column_stack((vectors, rest)) @ self.axes
         order, self.cuts = _tree(projected)
         self.vectors, self.ids, projected = vectors[order], self.ids[order], projected[order]
@@ -173,7 +191,6 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, id_col: str = "
     products of the original vectors.
     """
     rows, asked = (settled(usable(t, id_col, vector), "vectors") for t in (vectors, queries))
-    longest = rows.agg(F.max(F.aggregate("v", F.lit(0.0), lambda s, x: s + x * x))).first()[0] or 1.0
     index, _ = _packed(rows, block_rows, "block")
     groups, parts = _packed(asked, QUERY_ROWS, "part")
     pairs = (index.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
@@ -185,8 +202,9 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, id_col: str = "
                 ids, own = (np.frombuffer(batch[c][i].as_py(), np.int64) for c in ("ids", "query_ids"))
                 data, queries = (np.frombuffer(batch[c][i].as_py()).reshape(len(n), -1)
                                  for c, n in (("vectors", ids), ("query_vectors", own)))
-                best = Block(ids, data, math.sqrt(longest) * (1 + 1e-9), k + 1).search(queries, own, k, certainty)
-                yield pa.RecordBatch.from_arrays([*map(pa.array, best)], ["query_id", "vec_id", "score"])
+                for band, at in enumerate(_bands(data)):
+                    best = Block(ids[at], data[at], k + 1, [batch["block"][i].as_py(), band]).search(queries, own, k, certainty)
+                    yield pa.RecordBatch.from_arrays([*map(pa.array, best)], ["query_id", "vec_id", "score"])
 
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (pairs.repartition(F.col("part"), F.col("block")).mapInArrow(search, "query_id long, vec_id long, score double")

@@ -161,6 +161,17 @@ def test_neighbours_equal_brute_force(spark):
     assert {r["query_id"] for r in found} == set(range(0, 600, 20)) and hits >= 0.97 * 600
 
 
+def test_one_very_long_vector_hides_no_neighbours(spark):
+    rng = np.random.default_rng(4)
+    vectors = rng.normal(size=(6000, 16))
+    vectors[7] *= 1000
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = neighbours.nearest(table, table.filter("vec_id % 20 = 0"), 20).collect()
+    own = {(r["query_id"], r["vec_id"]) for r in found}
+    expected = {(q, int(i)) for q in range(0, 6000, 20) for i in [i for i in np.argsort(-(vectors @ vectors[q])) if i != q][:20]}
+    assert len(own) == len(expected) and len(own & expected) >= 0.99 * len(expected)
+
+
 def test_formatted_and_contextual_identifiers(spark):
     # All addresses, numbers and keys here are made up for the test.
     text = "é a@b.c+x@y.zz 1.2.3.4.5.6.7.8 300.1.1.1 x 4111 1111 1111 1111, +1 (555) 010-9999 @q a@b"
