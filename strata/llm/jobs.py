@@ -13,10 +13,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import bpe, lines, mixing, neighbours, ngram_join, pieces, pii, quality, token_files, toxicity
+from strata.llm import bpe, lines, merkle, mixing, neighbours, ngram_join, pieces, pii, quality, token_files, toxicity
 from strata.session import new_output_dir
 
 BYTE_BPE = "byte_bpe_50k.json"
+CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
 def vocabulary(name: str) -> str:
@@ -84,3 +85,11 @@ def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents that share 90 % of their three-word sequences, directly or through others."""
     return ngram_join.similar_groups(table(spark, root, "documents"), n=3, percent=90)
+
+
+def manifest_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Checks every document against a Merkle manifest, where some were altered: their text was lower-cased on the way."""
+    altered = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    lowered = F.translate("text", CAPITALS, CAPITALS.lower())
+    return merkle.audited(table(spark, root, "documents"), ["doc_id", "source", "lang", "n_chars", "text"],
+                          {"text": F.when(altered, lowered).otherwise(F.col("text"))})

@@ -17,14 +17,23 @@ SMALL_ROWS = 20_000
 
 
 @contextmanager
-def tidy_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Lets Spark delete a query's shuffle files as soon as the query ends."""
-    before = spark.conf.get(TIDY, "false")
-    spark.conf.set(TIDY, "true")
+def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    """Session settings that hold for one block of code."""
+    before = {key: spark.conf.get(key) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        spark.conf.set(TIDY, before)
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
+@contextmanager
+def tidy_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Lets Spark delete a query's shuffle files as soon as the query ends."""
+    with settings(spark, {TIDY: "true"}):
+        yield
 
 
 def settled(df: DataFrame, name: str) -> DataFrame:
