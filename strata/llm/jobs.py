@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import bpe, lines, merkle, mixing, neighbours, ngram_join, pieces, pii, quality, token_files, toxicity
+from strata.llm import bpe, lines, merkle, mixing, neighbours, ngram_join, pieces, pii, quality, token_files, toxicity, whitening
 from strata.session import new_output_dir
 
 BYTE_BPE = "byte_bpe_50k.json"
@@ -93,3 +93,8 @@ def manifest_audit(spark: SparkSession, root: str) -> DataFrame:
     lowered = F.translate("text", CAPITALS, CAPITALS.lower())
     return merkle.audited(table(spark, root, "documents"), ["doc_id", "source", "lang", "n_chars", "text"],
                           {"text": F.when(altered, lowered).otherwise(F.col("text"))})
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Every embedding along the four components of greatest variance, in standard deviations from the mean."""
+    return whitening.whitened(table(spark, root, "embeddings"))
