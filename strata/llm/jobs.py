@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import bpe, lines, merkle, mixing, neighbours, ngram_join, pieces, pii, quality, token_files, toxicity, whitening
+from strata.llm import bpe, lines, merkle, minhash, mixing, neighbours, ngram_join, pieces, pii, quality, token_files, toxicity, whitening
 from strata.session import new_output_dir
 
 BYTE_BPE = "byte_bpe_50k.json"
@@ -98,3 +98,8 @@ def manifest_audit(spark: SparkSession, root: str) -> DataFrame:
 def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
     """Every embedding along the four components of greatest variance, in standard deviations from the mean."""
     return whitening.whitened(table(spark, root, "embeddings"))
+
+
+def documents_to_keep(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents that share 85 % of their three-word sequences, and the one document of each to keep."""
+    return minhash.near_duplicates(table(spark, root, "documents"), n=3, percent=85)

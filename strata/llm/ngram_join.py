@@ -1,61 +1,26 @@
 """Joining documents whose sets of word n-grams are similar, by vertical partitioning.
 
 All n-grams have one global order, that of their hashes.  Cutting this order
-into fragments cuts every document's set at the same places:
-
-1. *Candidates.*  Two sets with a Jaccard similarity of at least ``percent``
-   differ in a bounded number of n-grams.  With more fragments than that, some
-   fragment must be the same in both.  So each document sends one signature
-   per fragment, and documents that share a signature belong to one *family*.
-   A common n-gram, line or passage does not make a family, because fragments
-   mix n-grams from all over a text.
-2. *Overlaps.*  Within a family, the overlaps of all pairs are counted
-   fragment by fragment and summed per pair.  Only the links that join new
-   documents leave a task.
-3. *Components* of the links are the groups of near duplicates.
-
-Families are small, but for runs of near copies.  A large family is dealt over
-tasks in parts of bounded size.
+into fragments cuts every document's set at the same places.  Two sets with a
+Jaccard similarity of at least ``percent`` differ in a bounded number of
+n-grams; with more fragments than that, some fragment must be the same in
+both.  So each document has one signature per fragment, and only documents
+that share a signature are compared.  A common n-gram, line or passage makes no
+candidates, because fragments mix n-grams from all over a text.
+
+The overlap of a pair is counted fragment by fragment and summed, and the
+groups of near duplicates are the components of the links (see ``linking``).
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from strata.llm.arrays import hashes, mix, slices, words
-from strata.llm.components import components
-from strata.llm.store import schema as schema_of
-from strata.llm.store import settled, small
 
-PART_DOCS = 512
-FRAGMENT_GRAMS = 8192
-
-
-def gram_sets(texts: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted hashes of the distinct n-grams of each text, end to end, and the offsets of each text.
-
-    A to Z count as lower case.  A text of fewer than ``n`` words has one
-    n-gram, all its words; one without words, or null, has none.
-    """
-    found = words(texts, lower=True)
-    word = hashes(found.distinct)[found.codes]
-    counts, starts = found.counts, found.bounds[:-1]
-    sizes = np.where(counts >= n, counts - n + 1, np.minimum(counts, 1))
-    doc = np.repeat(np.arange(len(counts)), sizes)
-    at = np.arange(len(doc)) + np.repeat(starts - (np.cumsum(sizes) - sizes), sizes)
-    length = np.minimum(counts, n)[doc]
-    gram = length.astype(np.uint64)
-    for k in range(n):
-        gram = np.where(k < length, mix(gram + word[np.minimum(at + k, len(word) - 1)]), gram) if len(word) else gram
-    order = np.lexsort((gram, doc))
-    doc, gram = doc[order], gram[order]
-    new = np.append(True, (doc[1:] != doc[:-1]) | (gram[1:] != gram[:-1])) if len(doc) else np.zeros(0, bool)
-    return gram[new], np.searchsorted(doc[new], np.arange(len(counts) + 1))
+from strata.llm.arrays import mix
+from strata.llm.linking import linked_groups
 
 
 def _size_classes(largest: int, percent: int) -> np.ndarray:
@@ -98,74 +63,6 @@ def signatures(gram: np.ndarray, bounds: np.ndarray, percent: int) -> tuple[np.n
     return np.concatenate(out_doc), np.concatenate(out)
 
 
-def _stars(key: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """The smallest id of each key, and edges from it to the other ids of the key."""
-    order = np.lexsort((ids, key))
-    key, ids = key[order], ids[order]
-    first = np.flatnonzero(np.append(True, key[1:] != key[:-1])) if len(key) else np.zeros(0, np.int64)
-    head = np.repeat(ids[first], np.diff(np.append(first, len(ids))))
-    edges = np.unique(np.stack((ids, head))[:, ids != head], axis=1)
-    return key[first], ids[first], edges[0], edges[1]
-
-
-def families(docs: DataFrame, n: int, percent: int, id_col: str, text: str) -> DataFrame:
-    """``id`` and ``component`` of all documents that share a fragment with another one."""
-    buckets = 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    kind = "bucket int, key binary, ids binary"
-
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, text):
-            doc, key = signatures(*gram_sets(batch[text], n), percent)
-            ids = batch[id_col].cast(pa.int64()).to_numpy(zero_copy_only=False)
-            key, head, a, b = _stars(key, ids[doc])
-            bucket = (key % np.uint64(buckets)).astype(np.int64)
-            order = np.argsort(bucket, kind="stable")
-            cuts = np.searchsorted(bucket[order], np.arange(buckets + 1))
-            rows = [(k, key[own].tobytes(), head[own].tobytes()) for k in range(buckets)
-                    if len(own := order[cuts[k]:cuts[k + 1]])]
-            # Edges within this batch travel as they are, marked by a negative bucket.
-            rows += [(-1 - int(a[0] % buckets), a.tobytes(), b.tobytes())] if len(a) else []
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (pa.int32(), pa.binary(), pa.binary()))]
-                                             if rows else [pa.array([], t) for t in (pa.int32(), pa.binary(), pa.binary())],
-                                             ["bucket", "key", "ids"])
-
-    def meet(group: pa.Table) -> pa.Table:
-        key, ids = (np.frombuffer(b"".join(group[c].to_pylist()), t) for c, t in (("key", np.uint64), ("ids", np.int64)))
-        a, b = (key.view(np.int64), ids) if group["bucket"][0].as_py() < 0 else _stars(key, ids)[2:]
-        return pa.table({"a": a, "b": b})
-
-    rows = docs.filter(F.col(id_col).isNotNull()).select(id_col, text)
-    return components(rows.mapInArrow(send, kind).groupBy("bucket").applyInArrow(meet, "a long, b long"))
-
-
-def _links(ids: np.ndarray, sizes: np.ndarray, gram: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Edges that join the similar documents of one family; overlaps are counted in one fragment of the order at a time."""
-    count = len(ids)
-    doc = np.repeat(np.arange(count), sizes)
-    order = np.argsort(gram, kind="stable")
-    doc, gram = doc[order], gram[order]
-    column = np.cumsum(np.append(0, gram[1:] != gram[:-1])) if len(gram) else np.zeros(0, np.int64)
-    shared = np.bincount(column)[column] > 1 if len(gram) else np.zeros(0, bool)
-    doc, column = doc[shared], np.unique(column[shared], return_inverse=True)[1]
-    overlap = np.zeros((count, count), np.float32)
-    for start in range(0, int(column.max(initial=-1)) + 1, FRAGMENT_GRAMS):
-        a, b = np.searchsorted(column, (start, start + FRAGMENT_GRAMS))
-        present = np.zeros((count, int(column[b - 1]) - start + 1), np.float32)
-        present[doc[a:b], column[a:b] - start] = 1
-        overlap += present @ present.T
-    linked = 100 * overlap >= percent * (sizes[:, None] + sizes[None, :] - overlap)
-    np.fill_diagonal(linked, True)
-    label = np.arange(count)
-    while True:
-        new = np.where(linked, label, count).min(axis=1)
-        new = new[new]
-        if (new == label).all():
-            break
-        label = new
-    other = np.flatnonzero(label != np.arange(count))
-    return ids[other], ids[label[other]]
-
-
 def similar_groups(docs: DataFrame, n: int = 5, percent: int = 80, id_col: str = "doc_id", text: str = "text") -> DataFrame:
     """Per row of ``docs``: the id, ``n_shingles`` (distinct n-grams) and ``component_id``.
 
@@ -175,59 +72,4 @@ def similar_groups(docs: DataFrame, n: int = 5, percent: int = 80, id_col: str =
     repeat an id are one document with several texts, any of which links it;
     rows with a null id are linked with nothing.
     """
-    own = F.col(id_col)
-    sizes_schema = schema_of(docs, [id_col], "n_shingles long")
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, text):
-            sizes = np.diff(gram_sets(batch[text], n)[1])
-            yield pa.RecordBatch.from_arrays([batch[id_col], pa.array(sizes, pa.int64())], sizes_schema.names)
-
-    members = settled(families(docs, n, percent, id_col, text), "families")
-    family_sizes = settled(members.groupBy("component").agg(F.ceil(F.count("id") / PART_DOCS).alias("parts")), "family-sizes")
-    members = settled(members.join(small(family_sizes), "component"), "members")
-
-    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "_text"):
-            gram, bounds = gram_sets(batch["_text"], n)
-            data = pa.LargeBinaryArray.from_buffers(pa.large_binary(), batch.num_rows, [
-                None, pa.py_buffer(np.ascontiguousarray(bounds * 8)), pa.py_buffer(gram)]).cast(pa.binary())
-            yield pa.RecordBatch.from_arrays([batch["id"], batch["component"], batch["parts"], data],
-                                             ["id", "component", "parts", "grams"])
-
-    # A merge join whatever the size: the texts of families are as large a share of a small corpus as of a large one.
-    texts = docs.select(own.cast("long").alias("id"), F.col(text).alias("_text")).join(members.hint("merge"), "id")
-    held = settled(texts.select("id", "component", "parts", "_text").mapInArrow(
-        sets, "id long, component long, parts long, grams binary").filter("length(grams) > 0"), "gram-sets")
-    # Equal sets are linked at once, and one of them stands for all.
-    same = F.xxhash64("grams"), F.sha2("grams", 256)
-    held = held.withColumns({"_h": same[0], "_s": same[1]})
-    heads = settled(held.groupBy("component", "_s").agg(F.min("id").alias("head")), "heads")
-    copies = held.select("id", "component", "_s").join(small(heads), ["component", "_s"]).select(F.col("id").alias("a"), F.col("head").alias("b"))
-    single = held.join(small(heads.select(F.col("head").alias("id"), "component", "_s")), ["id", "component", "_s"], "left_semi")
-    # Parts of a large family meet in pairs; small families share tasks.
-    buckets = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    part = F.pmod(F.xxhash64("id"), F.col("parts"))
-    dealt = single.dropDuplicates(["id", "_s"]).withColumn("part", part).withColumn(
-        "other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
-    dealt = dealt.select(
-        "id", "component", "grams", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"),
-        F.when(F.col("parts") > 1, F.col("component")).otherwise(F.pmod(F.xxhash64("component"), F.lit(buckets))).alias("place"),
-        (F.col("parts") > 1).alias("large"))
-
-    def meet(group: pa.Table) -> pa.Table:
-        group = group.sort_by("component")
-        ids, family = group["id"].to_numpy(), group["component"].to_numpy()
-        sizes = np.array([len(g) // 8 for g in group["grams"].to_pylist()], np.int64)
-        gram = np.frombuffer(b"".join(group["grams"].to_pylist()), np.uint64)
-        cuts = np.append(0, np.cumsum(sizes))
-        first = np.flatnonzero(np.append(True, family[1:] != family[:-1]))
-        found = [_links(ids[a:b], sizes[a:b], gram[cuts[a]:cuts[b]], percent) for a, b in zip(first, np.append(first[1:], len(ids)))]
-        a, b = map(np.concatenate, zip(*found))
-        return pa.table({"a": a, "b": b})
-
-    links = dealt.groupBy("large", "place", "low", "high").applyInArrow(meet, "a long, b long")
-    groups = settled(components(links.union(copies)), "groups").withColumnRenamed("id", "_id")
-    counted = docs.select(id_col, text).mapInArrow(count, sizes_schema)
-    return counted.join(small(groups), own == F.col("_id"), "left").select(
-        id_col, "n_shingles", F.coalesce("component", own).alias("component_id"))
+    return linked_groups(docs, partial(signatures, percent=percent), n, percent, id_col, text)

@@ -7,8 +7,9 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from strata.llm import lines, mixing, neighbours, ngram_join, pii, quality, toxicity
+from strata.llm import lines, minhash, mixing, neighbours, ngram_join, pii, quality, toxicity
 from strata.llm.components import components
+from strata.llm.linking import candidates
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 ODD_TEXTS = [None, "", " \n ", "a", "a b", "a b c a b c", "a a a a a", "x\n\n\nx\n y\nx", " é|é <b>\t\x0b q"]
@@ -30,8 +31,9 @@ def grams(text, n):
     return {tuple(words[i:i + n]) for i in range(max(1, len(words) - n + 1))} if words else set()
 
 
-@pytest.mark.parametrize("n,percent", [(3, 90), (5, 80)])
-def test_similar_groups_equal_brute_force(spark, n, percent):
+@pytest.mark.parametrize("groups,n,percent", [(ngram_join.similar_groups, 3, 90), (ngram_join.similar_groups, 5, 80),
+                                              (minhash.near_duplicates, 3, 85)])
+def test_similar_groups_equal_brute_force(spark, groups, n, percent):
     rng = random.Random(n)
     texts = ODD_TEXTS + ["A b"]
     for _ in range(12):
@@ -50,10 +52,46 @@ def test_similar_groups_equal_brute_force(spark, n, percent):
                 low, high = sorted((group[a], group[b]))
                 group = [low if g == high else g for g in group]
     found = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in
-             ngram_join.similar_groups(documents(spark, texts), n, percent).collect()}
+             groups(documents(spark, texts), n, percent).collect()}
     assert found == {i: (len(s), g) for i, (s, g) in enumerate(zip(sets, group))}
 
 
+def test_large_groups_of_edited_copies_equal_brute_force(spark, monkeypatch):
+    monkeypatch.setattr("strata.llm.linking.BLOCK_SETS", 16)  # so that small groups are dealt over many blocks
+    rng = random.Random(3)
+    texts = []
+    for _ in range(2):
+        base = prose(rng, 80, 10**6).split()
+        for _ in range(90):  # up to four edits: many copies are too far from the text they come from, but not from others
+            own, shared = list(base), rng.randrange(3)
+            for k in range(rng.randrange(5)):
+                own[20 * k + shared] = f"edit{k}" if rng.random() < 0.7 else f"own{rng.random()}"
+            texts.append(" ".join(own))
+    sets = [grams(t, 3) for t in texts]
+    group = list(range(len(texts)))
+    for a in range(len(texts)):
+        for b in range(a):
+            both = len(sets[a] & sets[b])
+            if 100 * both >= 90 * (len(sets[a]) + len(sets[b]) - both):
+                low, high = sorted((group[a], group[b]))
+                group = [low if g == high else g for g in group]
+    assert len(set(group)) > 10
+    rows = ngram_join.similar_groups(documents(spark, texts), 3, 90).collect()
+    assert {r["doc_id"]: r["component_id"] for r in rows} == dict(enumerate(group))
+
+
+def test_repeated_and_null_ids_of_similar_texts(spark):
+    a, b = prose(random.Random(1), 50), prose(random.Random(2), 50)
+    rows = spark.createDataFrame([(5, a), (5, b), (3, a + " x"), (9, b), (None, a), (None, a), (7, None)], "doc_id long, text string")
+    got = sorted(map(repr, ((r["doc_id"], r["component_id"], r["kept"]) for r in minhash.near_duplicates(rows).collect())))
+    assert got == sorted(map(repr, [(5, 3, False)] * 2 + [(3, 3, True), (9, 3, False), (7, 7, True)] + [(None, None, True)] * 2))
+
+
+def test_a_chain_of_related_sets_is_not_compared_all_with_all(spark):
+    held = spark.createDataFrame([(i, [i, i + 1]) for i in range(300)] * 2, "content long, keys array<long>")
+    assert candidates(held).count() <= 300
+
+
 def test_components_of_chains_stars_and_single_edges(spark):
     rng = random.Random(5)
     ids = rng.sample(range(-500, 5000), 300)
@@ -223,6 +261,6 @@ def test_toxicity_counts_terms_outside_the_sample(spark):
 
 def test_no_documents_give_no_rows(spark):
     none = documents(spark, [])
-    results = [ngram_join.similar_groups(none), lines.without_repeated_lines(none), mixing.words_taken(none),
+    results = [ngram_join.similar_groups(none), minhash.near_duplicates(none), lines.without_repeated_lines(none), mixing.words_taken(none),
                mixing.mixed_documents(none), quality.judged(none), pii.personal_data(none)]
     assert [r.count() for r in results] == [0] * len(results)
