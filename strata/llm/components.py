@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from strata.llm.store import settled
 
+# Edges up to which the smallest neighbour of every node is broadcast, two numbers for each node.
+LIGHT_EDGES = 500_000
+
 
 def _all_stars(pairs: DataFrame) -> bool:
     """Whether every node has one link to a smaller id, or is such an id itself, but not both."""
@@ -28,12 +31,14 @@ def components(edges: DataFrame) -> DataFrame:
     pairs = settled(edges.filter("a != b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v"))
                     .distinct(), "edges")
     while not _all_stars(pairs):
+        # A broadcast table of centres leaves the edges of a large star where they are.
+        light = F.broadcast if pairs.count() <= LIGHT_EDGES else (lambda table: table)
         both = pairs.union(pairs.select("v", "u"))
         least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
-        greater = both.filter("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+        greater = both.filter("v > u").join(light(least), "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
         greater = settled(greater, "greater-star")
         least = greater.groupBy("u").agg(F.min("v").alias("m"))
-        joined = greater.join(least, "u")
+        joined = greater.join(light(least), "u")
         pairs = settled(joined.filter("v != m").select(F.col("v").alias("u"), F.col("m").alias("v"))
                         .union(least.select("u", F.col("m").alias("v"))).distinct(), "edges")
     return pairs.select(F.col("u").alias("id"), F.col("v").alias("component")).union(
