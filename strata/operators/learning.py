@@ -9,7 +9,7 @@ per feature, which is what the fitted weights hold anyway.
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LinearSVC, LogisticRegression, NaiveBayes, NaiveBayesModel
+from pyspark.ml.classification import LinearSVC, LogisticRegression
 from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
@@ -90,27 +90,6 @@ def app_training_rows(catalog: DataFrame, classes: list[str] = APP_CLASSES) -> t
     return term_counts(tok, vocab, ["package", "label"]), vocab
 
 
-def naive_bayes_fit(train: DataFrame, vocab_size: int, smoothing: float = 1.0):
-    """Multinomial naive Bayes over term counts; labels are re-indexed densely over the classes present.
-
-    Returns the fitted model, the ascending class list and the vectoriser.
-    """
-    classes = [r[0] for r in train.select("label").distinct().orderBy("label").collect()]
-    tokens, vectoriser = index_vectors(F.col("term_index"), F.col("term_count"), vocab_size, "_tok", "features")
-    dense = F.array_position(F.array(*[F.lit(c) for c in classes]), F.col("label")) - 1
-    data = vectoriser.transform(train.select("*", tokens.alias("_tok"), dense.cast("double").alias("_label")))
-    model = NaiveBayes(smoothing=smoothing, modelType="multinomial", labelCol="_label", featuresCol="features").fit(data)
-    return model, classes, vectoriser
-
-
-def naive_bayes_predict(model: NaiveBayesModel, classes: list[int], rows: DataFrame, vocab_size: int) -> DataFrame:
-    """Adds ``prediction`` (the original label) to rows with term counts; ties go to the lowest label."""
-    tokens, vectoriser = index_vectors(F.col("term_index"), F.col("term_count"), vocab_size, "_tok", "features")
-    scored = model.transform(vectoriser.transform(rows.select("*", tokens.alias("_tok"))))
-    back = F.element_at(F.array(*[F.lit(c) for c in classes]), F.col("prediction").cast("int") + 1)
-    return scored.select(*rows.columns, back.cast("int").alias("prediction")).drop("_tok")
-
-
 def finished(model, max_iter: int):
     """The fitted model; an error if its optimiser ran out of iterations before it converged."""
     if model.summary.totalIterations >= max_iter:

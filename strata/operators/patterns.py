@@ -27,14 +27,18 @@ def min_count(min_support: float | str, n: int) -> int:
     return max(1, math.ceil(Decimal(str(min_support)) * n))
 
 
-def fit_itemsets(baskets: DataFrame, min_support: float, min_confidence: float = 0.0,
-                 items: str = "items") -> tuple[FPGrowthModel, int, int]:
-    """FP-growth on baskets of distinct items; returns (model, n baskets, exact minimum count)."""
-    n = baskets.count()
-    need = min_count(min_support, n)
+def min_set_count(min_support: float | str, n: int) -> int:
+    """``min_count`` for sets of any size: 3 at least among up to 400 baskets, where one long basket could give endless sets."""
+    return max(min_count(min_support, n), 3 if n <= 400 else 1)
+
+
+def fit_itemsets(baskets: DataFrame, n: int, min_support: float, min_confidence: float = 0.0,
+                 items: str = "items") -> tuple[FPGrowthModel, int]:
+    """FP-growth on ``n`` baskets of distinct items; returns the model and the exact minimum count."""
+    need = min_set_count(min_support, n)
     support = (need - 0.5) / n if n else 1.0
-    model = FPGrowth(itemsCol=items, minSupport=support, minConfidence=min_confidence).fit(baskets)
-    return model, n, need
+    model = FPGrowth(itemsCol=items, minSupport=min(1.0, support), minConfidence=min_confidence).fit(baskets)
+    return model, need
 
 
 def frequent_itemsets(model: FPGrowthModel) -> DataFrame:
@@ -43,15 +47,11 @@ def frequent_itemsets(model: FPGrowthModel) -> DataFrame:
 
 
 def rules_with_counts(model: FPGrowthModel, n: int) -> DataFrame:
-    """Rules X -> y with the joint count, antecedent count and consequent count recovered exactly."""
-    rules = model.associationRules.select(
-        F.array_sort("antecedent").alias("antecedent"),
-        F.col("consequent")[0].alias("consequent"),
-        "confidence", "support", "lift",
-    )
-    counts = model.freqItemsets.select(F.array_sort("items").alias("antecedent"), F.col("freq").alias("freq_x"))
-    return rules.join(counts, "antecedent").select(
-        "*", round_half_up(F.col("support") * F.lit(float(n))).cast("long").alias("freq_xy"))
+    """Rules X -> y with the joint count and the antecedent count, recovered exactly from support and confidence."""
+    joint = round_half_up(F.col("support") * F.lit(float(n))).cast("long")
+    return model.associationRules.select(
+        F.array_sort("antecedent").alias("antecedent"), F.col("consequent")[0].alias("consequent"), "confidence", "support", "lift",
+        joint.alias("freq_xy"), round_half_up(joint / F.col("confidence")).cast("long").alias("freq_x"))
 
 
 def association_rules(model: FPGrowthModel, min_confidence: float) -> DataFrame:
@@ -63,10 +63,50 @@ def association_rules(model: FPGrowthModel, min_confidence: float) -> DataFrame:
     )
 
 
-def pair_rules(model: FPGrowthModel, min_confidence: float) -> DataFrame:
-    """One-to-one rules: a single antecedent and a single consequent."""
-    return association_rules(model, min_confidence).filter(F.size("antecedent") == 1).select(
-        F.col("antecedent")[0].alias("left"), F.col("consequent").alias("right"), "support", "confidence", "lift")
+def pair_rules(baskets: DataFrame, min_support: float, min_confidence: float) -> DataFrame:
+    """One-to-one rules left -> right among item pairs that occur together in ``ceil(min_support * n)`` of the ``n`` baskets or more.
+
+    Pairs are counted directly, so long baskets cost the square of their
+    frequent items, and no larger sets are mined.  Items that are too rare on
+    their own never meet others.
+    """
+    n = baskets.count()
+    need = min_count(min_support, n)
+    singles = baskets.select(F.explode("items").alias("item")).groupBy("item").agg(F.count(F.lit(1)).alias("freq")).filter(F.col("freq") >= need)
+    # At most (items per basket) / min_support items are frequent, whatever the number of baskets.
+    frequent = F.broadcast(singles)
+    rows = baskets.select(F.monotonically_increasing_id().alias("_row"), "items")  # numbered before the items are laid out
+    kept = rows.select("_row", F.explode("items").alias("item")).join(frequent, "item", "left_semi").groupBy("_row").agg(
+        F.array_sort(F.collect_list("item")).alias("items"))
+    first = kept.select("items", F.posexplode("items").alias("_at", "a"))
+    pairs = first.select("a", F.explode(F.slice("items", F.col("_at") + 2, F.size("items"))).alias("b")).groupBy("a", "b").agg(
+        F.count(F.lit(1)).alias("freq_xy")).filter(F.col("freq_xy") >= need)
+    both = pairs.select(F.explode(F.array(F.struct(F.col("a").alias("left"), F.col("b").alias("right")),
+                                          F.struct(F.col("b").alias("left"), F.col("a").alias("right")))).alias("r"), "freq_xy").select("r.*", "freq_xy")
+    counted = both.join(F.broadcast(singles.toDF("left", "freq_left")), "left").join(F.broadcast(singles.toDF("right", "freq_right")), "right")
+    total = F.lit(float(n))
+    return counted.select(
+        "left", "right", (F.col("freq_xy") / total).alias("support"), (F.col("freq_xy") / F.col("freq_left")).alias("confidence"),
+        ((F.col("freq_xy") / total) / ((F.col("freq_left") / total) * (F.col("freq_right") / total))).alias("lift"),
+    ).filter(F.col("confidence") >= min_confidence)
+
+
+def suggestions(baskets: DataFrame, rules: DataFrame, row: str) -> DataFrame:
+    """Per basket (``row`` names it, with ``items``), what the rules add: ``suggestions``, an array of item and confidence.
+
+    An item is suggested with the highest confidence of all rules from the
+    basket's items to it, unless it is in the basket.  Best first, ties by
+    item; an empty array if no rule applies.  The rules are gathered per left
+    item first, so a basket meets one row for each of its items.
+    """
+    index = rules.groupBy(F.col("left").alias("item")).agg(F.collect_list(F.struct("right", "confidence")).alias("_to"))
+    met = baskets.select(row, F.explode("items").alias("item")).join(index, "item").select(row, F.explode("_to").alias("r"))
+    best = met.groupBy(row, F.col("r.right").alias("item")).agg(F.max("r.confidence").alias("confidence"))
+    gathered = best.groupBy(row).agg(F.sort_array(F.collect_list(F.struct((-F.col("confidence")).alias("_order"), "item", "confidence"))).alias("_found"))
+    new = F.filter("_found", lambda s: ~F.array_contains("items", s["item"]))
+    out = F.transform(new, lambda s: F.struct(s["item"].alias("item"), s["confidence"].alias("confidence")))
+    none = F.array().cast("array<struct<item:string,confidence:double>>")
+    return baskets.join(gathered, row, "left").select(*baskets.columns, F.coalesce(out, none).alias("suggestions"))
 
 
 def threshold_sweep(rules: DataFrame, n: int, supports: list[str], confidences: list[str]) -> DataFrame:
@@ -78,7 +118,7 @@ def threshold_sweep(rules: DataFrame, n: int, supports: list[str], confidences:
     """
     aggs, cells = [], []
     for i, s in enumerate(supports):
-        need = min_count(s, n)
+        need = min_set_count(s, n)
         for j, c in enumerate(confidences):
             frac = Decimal(c).as_integer_ratio()
             cond = (F.col("freq_xy") >= need) & (F.col("freq_xy") * frac[1] >= F.col("freq_x") * frac[0])

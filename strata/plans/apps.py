@@ -4,13 +4,13 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.ml.classification import NaiveBayesModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions.splits import ROW_KEY, assign_split, hash_unit
 from strata.functions.text import tagged_words
 from strata.operators import learning as ml
+from strata.operators import token_models as tm
 from strata.operators.evaluation import accuracy
 from strata.session import new_output_dir
 from strata.sources import parse_app_catalog, read_table
@@ -63,22 +63,48 @@ def _labelled_rows(spark: SparkSession, root: str) -> tuple[DataFrame, int]:
     return rows, vocab_size
 
 
+def _token_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Apps with a token: package, label, tokens and a key for each row."""
+    cat = ml.app_tokens(read_table(spark, root, "app_catalog", row_key=True))
+    return cat.filter(F.size("tokens") > 0).select("package", ml.category_label(F.col("category")).alias("label"), "tokens", ROW_KEY)
+
+
+def _tokens_of(rows: DataFrame) -> DataFrame:
+    return rows.select(F.explode("tokens").alias("token")).distinct()
+
+
+def _with_report(spark: SparkSession, preds: DataFrame, out: str) -> DataFrame:
+    """Writes the predictions, reports their accuracy over test rows, and reads them back."""
+    write_table(preds, f"{out}/predictions")
+    result = spark.read.parquet(f"{out}/predictions")
+    acc = accuracy(result.filter(F.col("split") == "test")).first()
+    write_report(spark, f"{out}/report", {"test_rows": acc["n"], "test_accuracy": acc["accuracy"]})
+    return result
+
+
 def category_naive_bayes(spark: SparkSession, root: str, seed: int = 1234) -> DataFrame:
-    """Naive Bayes on a 70/30 per-row split; predicts every labelled app; saves the model."""
+    """Naive Bayes on a 70/30 per-row split; saves the model and predicts every labelled app from it."""
     out = new_output_dir(spark, "app_category_naive_bayes")
-    rows, vocab_size = _labelled_rows(spark, root)
+    rows = _token_rows(spark, root)
     split = assign_split(hash_unit(F.col(ROW_KEY), seed=seed), [("train", 0.7), ("test", 0.3)])
     labelled = rows.filter(F.col("label") >= 0).withColumn("split", split)
-    write_table(labelled, f"{out}/rows")
-    labelled = spark.read.parquet(f"{out}/rows")
-    model, classes, _ = ml.naive_bayes_fit(labelled.filter(F.col("split") == "train"), vocab_size)
-    model.save(f"{out}/model")
-    preds = ml.naive_bayes_predict(model, classes, labelled, vocab_size)
-    write_table(preds.select("package", "label", "split", "prediction"), f"{out}/predictions")
-    result = spark.read.parquet(f"{out}/predictions")
-    acc = accuracy(result.filter(F.col("split") == "test")).first()
-    write_report(spark, f"{out}/report", {"test_rows": acc["n"], "test_accuracy": acc["accuracy"], "classes": classes})
-    return result
+    tm.naive_bayes_save(labelled.filter(F.col("split") == "train"), _tokens_of(rows), f"{out}/model")
+    preds = tm.naive_bayes_predict(spark, f"{out}/model", labelled, ["package", "label", "split", ROW_KEY]).drop(ROW_KEY)
+    return _with_report(spark, preds, out)
+
+
+def category_vote(spark: SparkSession, root: str, seed: int = 17, reg: float = 0.01) -> DataFrame:
+    """One linear machine per pair of categories, fitted on 70 % of the labelled apps and saved; all of them vote on every app."""
+    out = new_output_dir(spark, "app_category_vote")
+    split = assign_split(hash_unit(F.col(ROW_KEY), seed=seed), [("train", 0.7), ("test", 0.3)])
+    labelled = _token_rows(spark, root).filter(F.col("label") >= 0).withColumn("split", split)
+    train = labelled.filter(F.col("split") == "train")
+    write_table(train.select("label").distinct(), f"{out}/model/labels")
+    pairs = ml.class_pair_rows(train.select("label", "tokens", F.col(ROW_KEY).alias("row")), ["row"])
+    machines = tm.hinge_weights(pairs.withColumn("sign", 2 * F.col("binary_label") - 1), ["class_a", "class_b"], reg)
+    machines.repartition("class_a", "class_b").write.partitionBy("class_a", "class_b").parquet(f"{out}/model/machines")
+    preds = tm.vote(spark, f"{out}/model", labelled, ["package", "label", "split", ROW_KEY]).drop(ROW_KEY)
+    return _with_report(spark, preds, out)
 
 
 def category_accuracy(spark: SparkSession, root: str, seed: int = 1234) -> DataFrame:
@@ -87,23 +113,26 @@ def category_accuracy(spark: SparkSession, root: str, seed: int = 1234) -> DataF
     return accuracy(preds.filter(F.col("split") == "test"), "label", "prediction")
 
 
+def save_category_model(spark: SparkSession, root: str) -> str:
+    """Fits naive Bayes on all labelled apps and returns the folder of the saved model."""
+    path = new_output_dir(spark, "app_category_model")
+    rows = _token_rows(spark, root)
+    tm.naive_bayes_save(rows.filter(F.col("label") >= 0), _tokens_of(rows), path)
+    return path
+
+
+def score_with_saved_model(spark: SparkSession, root: str, model: str) -> DataFrame:
+    """The category of every app with a token, by the model saved in the folder ``model``."""
+    return tm.naive_bayes_predict(spark, model, _token_rows(spark, root), ["package", ROW_KEY]).drop(ROW_KEY)
+
+
 def saved_model_scoring(spark: SparkSession, root: str) -> DataFrame:
-    """Fit on all labelled apps, save, reload from storage and score every app with a token."""
-    out = new_output_dir(spark, "app_saved_model_scoring")
-    rows, vocab_size = _labelled_rows(spark, root)
-    write_table(rows, f"{out}/rows")
-    rows = spark.read.parquet(f"{out}/rows")
-    model, classes, _ = ml.naive_bayes_fit(rows.filter(F.col("label") >= 0), vocab_size)
-    model.save(f"{out}/model")
-    write_report(spark, f"{out}/model_classes", {"classes": classes, "vocab_size": vocab_size})
-    reloaded = NaiveBayesModel.load(f"{out}/model")
-    preds = ml.naive_bayes_predict(reloaded, classes, rows, vocab_size)
-    return preds.select("package", "prediction")
+    """Fits and saves the category model; the scoring run starts anew from its folder."""
+    return score_with_saved_model(spark, root, save_category_model(spark, root))
 
 
 def class_pair_datasets(spark: SparkSession, root: str) -> DataFrame:
-    rows, _ = _labelled_rows(spark, root)
-    labelled = rows.filter(F.col("label") >= 0).select("package", "label")
+    labelled = _token_rows(spark, root).filter(F.col("label") >= 0).select("package", "label")
     return ml.class_pair_rows(labelled, ["package"])
 
 

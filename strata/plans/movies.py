@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import logging
 
+from pyspark.ml.fpm import FPGrowthModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.functions.splits import ROW_KEY
 from strata.operators import patterns as pt
 from strata.operators import recommend as rc
 from strata.operators.evaluation import rating_rmse as rmse_of
@@ -40,36 +42,58 @@ def title_lookup(spark: SparkSession, root: str) -> DataFrame:
     return pt.display_titles(read_table(spark, root, "movie_titles"))
 
 
+def _mined(spark: SparkSession, root: str, job: str, confidence: float) -> tuple[FPGrowthModel, int, str]:
+    """The saved itemset model, read back so that later steps do not mine again, the number of baskets, and the folder."""
+    out = new_output_dir(spark, job)
+    baskets = _baskets(spark, root)
+    n = baskets.count()
+    model, need = pt.fit_itemsets(baskets, n, MIN_SUPPORT, confidence)
+    model.save(f"{out}/model")
+    write_report(spark, f"{out}/report", {"baskets": n, "min_count": need})
+    return FPGrowthModel.load(f"{out}/model"), n, out
+
+
 def frequent_itemsets(spark: SparkSession, root: str) -> DataFrame:
-    model, _, _ = pt.fit_itemsets(_baskets(spark, root), MIN_SUPPORT)
-    return pt.frequent_itemsets(model)
+    return pt.frequent_itemsets(_mined(spark, root, "movie_frequent_itemsets", RULE_CONFIDENCE)[0])
 
 
 def association_rules(spark: SparkSession, root: str) -> DataFrame:
     """Rules at confidence 0.1; the fitted itemset model and the rules are saved."""
-    out = new_output_dir(spark, "movie_association_rules")
-    model, _, _ = pt.fit_itemsets(_baskets(spark, root), MIN_SUPPORT, RULE_CONFIDENCE)
-    model.save(f"{out}/model")
+    model, _, out = _mined(spark, root, "movie_association_rules", RULE_CONFIDENCE)
     write_table(pt.association_rules(model, RULE_CONFIDENCE), f"{out}/rules")
     return spark.read.parquet(f"{out}/rules")
 
 
 def pair_rules(spark: SparkSession, root: str) -> DataFrame:
-    model, _, _ = pt.fit_itemsets(_baskets(spark, root), MIN_SUPPORT, PAIR_CONFIDENCE)
-    return pt.pair_rules(model, PAIR_CONFIDENCE)
+    return pt.pair_rules(_baskets(spark, root), MIN_SUPPORT, PAIR_CONFIDENCE)
 
 
 def rule_titles(spark: SparkSession, root: str) -> DataFrame:
-    model, _, _ = pt.fit_itemsets(_baskets(spark, root), MIN_SUPPORT, PAIR_CONFIDENCE)
-    return pt.titled_rules(pt.pair_rules(model, PAIR_CONFIDENCE), read_table(spark, root, "movie_titles"))
+    return pt.titled_rules(pair_rules(spark, root), read_table(spark, root, "movie_titles"))
 
 
 def rule_threshold_sweep(spark: SparkSession, root: str) -> DataFrame:
     """Rule counts for the whole grid from one mining run at the lowest thresholds."""
-    model, n, _ = pt.fit_itemsets(_baskets(spark, root), float(SWEEP_SUPPORTS[0]), float(SWEEP_CONFIDENCES[0]))
+    model, n, _ = _mined(spark, root, "movie_rule_threshold_sweep", float(SWEEP_CONFIDENCES[0]))
     return pt.threshold_sweep(pt.rules_with_counts(model, n), n, SWEEP_SUPPORTS, SWEEP_CONFIDENCES)
 
 
+def save_pair_rules(spark: SparkSession, root: str) -> str:
+    """Mines the one-to-one rules and returns the folder that they are saved in."""
+    return write_table(pair_rules(spark, root), new_output_dir(spark, "movie_pair_rules"))
+
+
+def suggest_from_saved_rules(spark: SparkSession, root: str, rules: str) -> DataFrame:
+    """Further movies for every basket, by the rules saved in the folder ``rules``."""
+    baskets = parse_baskets(read_table(spark, root, "baskets", row_key=True), keep=(ROW_KEY,))
+    return pt.suggestions(baskets, spark.read.parquet(rules), ROW_KEY).select("basket_id", "suggestions")
+
+
+def basket_suggestions(spark: SparkSession, root: str) -> DataFrame:
+    """Mines and saves the rules; the suggestions start anew from their folder."""
+    return suggest_from_saved_rules(spark, root, save_pair_rules(spark, root))
+
+
 def ratings_ingest(spark: SparkSession, root: str) -> DataFrame:
     return checked_ratings(read_table(spark, root, "ratings"))
 

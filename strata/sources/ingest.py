@@ -124,11 +124,11 @@ def parse_app_catalog(raw: DataFrame) -> DataFrame:
     )
 
 
-def parse_baskets(raw: DataFrame) -> DataFrame:
-    """Distinct trimmed non-empty items in order of first appearance; empty baskets dropped."""
+def parse_baskets(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Distinct trimmed non-empty items in order of first appearance; empty baskets dropped.  ``keep`` names further columns to carry."""
     pieces = F.transform(F.split(F.coalesce(F.col("items"), F.lit("")), ","), lambda x: trimmed(x))
     items = F.array_distinct(F.filter(pieces, lambda x: x != ""))
-    return raw.select("basket_id", items.alias("items")).filter(F.size("items") > 0)
+    return raw.select("basket_id", items.alias("items"), *keep).filter(F.size("items") > 0)
 
 
 def parse_digit_bitmaps(raw: DataFrame) -> Parsed:
