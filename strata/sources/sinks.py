@@ -7,6 +7,7 @@ Writers never delete anything: callers pass fresh folders (see
 from __future__ import annotations
 
 import json
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +26,18 @@ def write_delimited(df: DataFrame, path: str, sep: str = ",", single_file: bool
     return path
 
 
+def write_lines(df: DataFrame, path: str, columns: list[str], sep: str, mode: str = "errorifexists") -> str:
+    """One line of unquoted fields per row, null as nothing.
+
+    Rows whose text holds the separator or a line break are left out: without
+    quotes, nobody could read them back.
+    """
+    texts = [F.coalesce(F.col(c).cast("string"), F.lit("")) for c in columns]
+    broken = [F.contains(t, F.lit(mark)) for t in texts for mark in (sep, "\r", "\n")]
+    df.filter(~reduce(Column.__or__, broken)).select(F.concat_ws(sep, *texts).alias("value")).write.mode(mode).text(path)
+    return path
+
+
 def libsvm_line(label: Column, indices: Column, values: Column, one_based: bool = True) -> Column:
     """``label i:v i:v ...`` with ascending indices; 0-based input indices become 1-based."""
     shift = 1 if one_based else 0

@@ -11,8 +11,11 @@ without an id column get one from ``monotonically_increasing_id``.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, StringType, StructType
 
 from strata.sources.tables import SCHEMAS
 
@@ -149,3 +152,42 @@ def read_cell_pings_text(spark: SparkSession, path: str) -> DataFrame:
     return _typed(_lines(spark, path).select(
         _at(p, 0).alias("ping_time"), _at(p, 1).try_cast("bigint").alias("cell_id"), _at(p, 2).alias("user_id")),
         "cell_pings")
+
+
+# --- checked imports ---------------------------------------------------------------------------
+
+# Field order and separator of text exports, and what their numbers must look like.
+EXPORT_LAYOUTS = {
+    "checkins": (["user_id", "checkin_time", "lat", "lon", "location_id"], "\t"),
+    "actions": (["user_id", "doc_id", "action", "action_time", "ip"], "~"),
+    "cell_pings": (["ping_time", "cell_id", "user_id"], ","),
+    "road_congestion": (["link_id", "work_flag", "hour", "level"], ";"),
+}
+WHOLE_NUMBER = r"^[+-]?[0-9]+$"
+NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+
+
+def export_schema(layout: str) -> StructType:
+    """The typed columns of one export layout, in field order."""
+    return StructType([SCHEMAS[layout][name] for name in EXPORT_LAYOUTS[layout][0]])
+
+
+def checked_lines(spark: SparkSession, path: str, layout: str) -> DataFrame:
+    """Every line under ``path`` as it is (``line``), with its typed ``fields``, null for a line that does not fit the layout.
+
+    A line fits if it has exactly the layout's number of fields, and a number
+    that its type can hold wherever the layout has one.  Text is taken as it
+    is: white space stays, quotes have no meaning, and times are not looked at.
+    """
+    separator = EXPORT_LAYOUTS[layout][1]
+    lines = spark.read.schema("line string").option("lineSep", "\n").text(path)
+    parts = lines.select("line", F.split("line", re.escape(separator), -1).alias("parts"))
+    typed, fits = [], F.size("parts") == len(export_schema(layout))
+    for i, field in enumerate(export_schema(layout)):
+        text = F.get("parts", i)
+        value = text if field.dataType == StringType() else text.try_cast(field.dataType)
+        if field.dataType != StringType():
+            whole = isinstance(field.dataType, IntegralType)
+            fits = fits & text.rlike(WHOLE_NUMBER if whole else NUMBER) & value.isNotNull()
+        typed.append(value.alias(field.name))
+    return parts.select("line", F.when(fits, F.struct(*typed)).alias("fields"))
