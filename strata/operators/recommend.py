@@ -7,15 +7,18 @@ no single-task window) and mapped back afterwards.
 
 from __future__ import annotations
 
+from functools import reduce
 from itertools import product
 
+import numpy as np
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.functions.numbering import dense_index
+from strata.functions.numbering import dense_index, exclusive_running_totals
 from strata.functions.splits import ROW_KEY, assign_split, hash_unit
 from strata.operators.evaluation import rating_rmse
+from strata.session import new_output_dir
 
 
 def split_ratings(ratings: DataFrame, parts: list[tuple[str, float]], seed: int) -> DataFrame:
@@ -99,12 +102,88 @@ def grid_search(train: DataFrame, validation: DataFrame, ranks, regs, iters, see
     return results, best.get("model")
 
 
-def top_k(model: ALSModel, users: DataFrame, k: int = 100) -> DataFrame:
-    """The ``k`` best items per given dense user id by factor dot product, with rank from 1."""
-    recs = model.recommendForUserSubset(users.select("u"), k)
-    return recs.select("u", F.posexplode("recommendations").alias("pos", "rec")).select(
-        "u", F.col("rec.i").alias("i"), F.col("rec.rating").cast("double").alias("score"),
-        (F.col("pos") + 1).cast("int").alias("rank"))
+def time_cut(ratings: DataFrame, time: str, tenths: int) -> object:
+    """The earliest ``time`` with at least ``tenths`` tenths of all rows at or before it (None without rows).
+
+    Rows are counted per moment, and the counts run up over ranges of time, so
+    no task ever sorts all rows, and equal times stay together.
+    """
+    counts = ratings.groupBy(time).agg(F.count(F.lit(1)).alias("n"))
+    total = ratings.count()
+    running = exclusive_running_totals(counts, [], time, ["n"])
+    return running.filter(10 * (F.col("n_before") + F.col("n")) >= tenths * total).agg(F.min(time)).first()[0]
+
+
+def with_known_ids(df: DataFrame, users: DataFrame, items: DataFrame) -> DataFrame:
+    """All rows of ``df`` with their dense ids ``u`` and ``i``, null where a user or movie is not in the maps."""
+    return df.join(users, "user_id", "left").join(items, "movie_id", "left")
+
+
+def _item_blocks(items: DataFrame, block: int) -> DataFrame:
+    """Items (``i``, ``features``) with their ``length`` and ``block``: blocks of bounded size, longest vectors first."""
+    length = F.sqrt(F.aggregate("features", F.lit(0.0), lambda t, x: t + x.cast("double") * x))
+    order = F.struct((-length).alias("l"), "i")
+    ranked = exclusive_running_totals(items.select("*", length.alias("length"), order.alias("_at"), F.lit(1).alias("_one")), [], "_at", ["_one"])
+    return ranked.select("i", "features", "length", F.floor(F.col("_one_before") / block).alias("block"))
+
+
+def top_k(user_factors: DataFrame, item_factors: DataFrame, users: DataFrame, k: int = 100, block: int = 4096) -> DataFrame:
+    """The ``k`` best items of each of the ``users`` (``u``) by inner product, ties by ``i``: ``u``, ``i``, ``score`` and ``rank`` from 1.
+
+    Factor tables have ``id`` and ``features``.  Items are tried in blocks, those
+    with the longest vectors first.  No product exceeds the two lengths
+    multiplied, so a user is done once the next block's longest vector cannot
+    reach the user's k-th score; most users never meet most items.  Only the
+    given users are scored, and one block of items is all that is sent to them.
+    """
+    spark, out = users.sparkSession, new_output_dir(users.sparkSession, "top_k")
+    _item_blocks(item_factors.select(F.col("id").alias("i"), "features"), block).write.partitionBy("block").parquet(f"{out}/items")
+    items = spark.read.parquet(f"{out}/items")
+    tops = {r["block"]: r["top"] for r in items.groupBy("block").agg(F.max("length").alias("top")).collect()}
+    schema = "u int, features array<float>, items array<int>, scores array<double>"
+    state = users.select("u").distinct().join(user_factors.select(F.col("id").alias("u"), "features"), "u").select(
+        "u", "features", F.array().cast("array<int>").alias("items"), F.array().cast("array<double>").alias("scores"))
+    finished = []
+    for turn in sorted(tops):
+        rows = items.filter(F.col("block") == turn).orderBy("i").select("i", "features").collect()
+        ids, factors = np.array([r["i"] for r in rows]), np.array([r["features"] for r in rows], float)
+
+        def score(batches, ids=ids, factors=factors):
+            import numpy as np
+            import pyarrow as pa
+
+            for batch in batches:
+                best, values = [], []
+                for features, held, scores in zip(*(batch[c].to_pylist() for c in ("features", "items", "scores"))):
+                    every = np.append(np.array(held, np.int64), ids)
+                    found = np.append(np.array(scores, float), (factors * np.array(features, float)).sum(axis=1))
+                    if len(found) > k:  # all that may be among the best, ties with the k-th included
+                        near = np.flatnonzero(found >= np.partition(found, len(found) - k)[len(found) - k])
+                        every, found = every[near], found[near]
+                    order = np.lexsort((every, -found))[:k]
+                    best.append(every[order].tolist())
+                    values.append(found[order].tolist())
+                yield pa.RecordBatch.from_arrays([batch["u"], batch["features"], pa.array(best, pa.list_(pa.int32())),
+                                                  pa.array(values, pa.list_(pa.float64()))], ["u", "features", "items", "scores"])
+
+        state.mapInArrow(score, schema).write.parquet(f"{out}/state-{turn}")
+        state = spark.read.parquet(f"{out}/state-{turn}")
+        length = F.sqrt(F.aggregate("features", F.lit(0.0), lambda t, x: t + x.cast("double") * x))
+        # An item of the next block may still tie with the k-th one.
+        more = (F.size("scores") < k) | (F.get("scores", F.lit(k - 1)) <= length * tops.get(turn + 1, 0.0) * (1 + 1e-12)) \
+            if turn + 1 in tops else F.lit(False)
+        finished.append(state.filter(~more))
+        state = state.filter(more)
+        if state.isEmpty():
+            break
+    done = reduce(DataFrame.union, finished, state)
+    return done.select("u", F.posexplode(F.arrays_zip("items", "scores")).alias("pos", "r")).select(
+        "u", F.col("r.items").alias("i"), F.col("r.scores").alias("score"), (F.col("pos") + 1).cast("int").alias("rank"))
+
+
+def regular_raters(ratings: DataFrame, least: int) -> DataFrame:
+    """``user_id`` of everyone with ``least`` ratings or more."""
+    return ratings.groupBy("user_id").count().filter(F.col("count") >= least).select("user_id")
 
 
 def annotate(recs: DataFrame, titles: DataFrame, ratings: DataFrame) -> DataFrame:

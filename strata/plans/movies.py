@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 
 from pyspark.ml.fpm import FPGrowthModel
+from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +29,8 @@ SWEEP_CONFIDENCES = ["0.05", "0.10", "0.15", "0.20", "0.25", "0.30", "0.35", "0.
 ALS_RANKS = [8, 10, 12, 16]
 ALS_REGS = [0.01, 0.1, 1.0]
 ALS_ITERS = [6, 8, 10]
+# Ratings from which a user counts as a regular rater, whose taste the model can tell.
+REGULAR_RATINGS = 20
 
 
 def _baskets(spark: SparkSession, root: str) -> DataFrame:
@@ -197,36 +200,80 @@ def als_improvement(spark: SparkSession, root: str, seed: int = 42) -> DataFrame
                                       "improvement_pct double")
 
 
-def _factor_model(spark: SparkSession, root: str, out: str, seed: int = 42):
+def recommend(spark: SparkSession, model: str, users: DataFrame, k: int = 100) -> DataFrame:
+    """The ``k`` best movies of each of the given users (``user_id``), by the factor model saved in the folder ``model``.
+
+    Users that the model does not know get none.
+    """
+    ids, items = spark.read.parquet(f"{model}/users"), spark.read.parquet(f"{model}/items")
+    factors = ALSModel.load(f"{model}/model")
+    recs = rc.top_k(factors.userFactors, factors.itemFactors, ids.join(users.distinct(), "user_id", "left_semi"), k)
+    return recs.join(ids, "u").join(items, "i").select("user_id", "movie_id", "score", "rank")
+
+
+def save_factor_model(spark: SparkSession, root: str, seed: int = 42) -> str:
+    """Fits the factor model on all ratings and returns its folder, which also has the ids of users and movies."""
+    out = new_output_dir(spark, "movie_factor_model")
     ratings = read_table(spark, root, "ratings")
-    users, items = rc.id_maps(ratings)
-    write_table(users, f"{out}/users")
-    write_table(items, f"{out}/items")
-    users, items = spark.read.parquet(f"{out}/users"), spark.read.parquet(f"{out}/items")
-    dense = rc.with_dense_ids(ratings, users, items)
-    model = rc.als_estimator(6, 5, 0.01, seed).fit(dense)
-    model.save(f"{out}/model")
-    return model, users, items
+    for name, ids in zip(("users", "items"), rc.id_maps(ratings)):
+        write_table(ids, f"{out}/{name}")
+    dense = rc.with_dense_ids(ratings, spark.read.parquet(f"{out}/users"), spark.read.parquet(f"{out}/items"))
+    rc.als_estimator(6, 5, 0.01, seed).fit(dense).save(f"{out}/model")
+    return out
 
 
-def top_k_recommendations(spark: SparkSession, root: str, k: int = 100) -> DataFrame:
-    """The ``k`` best movies per user (every user who rated) by factor dot product."""
-    out = new_output_dir(spark, "movie_top_k")
-    model, users, items = _factor_model(spark, root, out)
-    recs = rc.top_k(model, users, k)
-    return recs.join(users, "u").join(items, "i").select("user_id", "movie_id", "score", "rank")
+def top_k_recommendations(spark: SparkSession, root: str, k: int = 100, least: int = REGULAR_RATINGS) -> DataFrame:
+    """The ``k`` best movies for every regular rater."""
+    chosen = rc.regular_raters(read_table(spark, root, "ratings"), least)
+    return recommend(spark, save_factor_model(spark, root), chosen, k)
 
 
 def recommendation_annotation(spark: SparkSession, root: str, k: int = 100) -> DataFrame:
-    """Top-k recommendations with titles and a flag for movies the user already rated."""
-    out = new_output_dir(spark, "movie_recommendation_annotation")
-    model, users, items = _factor_model(spark, root, out)
-    recs = rc.top_k(model, users, k).join(users, "u").join(items, "i").select("user_id", "movie_id", "score", "rank")
+    """The recommendations for regular raters, with titles and a flag for movies that the user already rated."""
     titles = pt.display_titles(read_table(spark, root, "movie_titles"))
-    return rc.annotate(recs, titles, read_table(spark, root, "ratings")).select(
+    return rc.annotate(top_k_recommendations(spark, root, k), titles, read_table(spark, root, "ratings")).select(
         "user_id", "movie_id", "rank", "score", "title", "seen")
 
 
+def als_future_ratings(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
+    """Fits the rating model on the earliest 80 % of the timed ratings and predicts the later ones.
+
+    The cut never divides ratings of one moment.  A rating whose user or movie
+    the model does not know has no prediction; the mean of the earlier ratings
+    is the baseline.  Both errors are reported, and the model is saved.
+    """
+    out = new_output_dir(spark, "movie_als_future_ratings")
+    ratings = read_table(spark, root, "timed_ratings")
+    cut = rc.time_cut(ratings, "rated_at", 8)
+    past = F.col("rated_at") <= F.lit(cut)
+    train, test = ratings.filter(past), ratings.filter(~past)
+    users, items = rc.id_maps(train)
+    write_table(users, f"{out}/users")
+    write_table(items, f"{out}/items")
+    users, items = spark.read.parquet(f"{out}/users"), spark.read.parquet(f"{out}/items")
+    baseline = train.agg(F.avg(F.col("rating").cast("double"))).first()[0]
+    rows = rc.with_known_ids(test, users, items)
+    known = F.col("known_user") & F.col("known_movie")
+    if cut is None:
+        scored = rows.withColumn("prediction", F.lit(None).cast("float"))
+    else:
+        model = rc.als_estimator(6, 5, 0.01, seed).fit(rc.with_dense_ids(train, users, items))
+        model.save(f"{out}/model")
+        factors = [f.select(F.col("id").alias(i), F.col("features").alias(f"_{i}")) for f, i in ((model.userFactors, "u"), (model.itemFactors, "i"))]
+        product = F.aggregate(F.zip_with("_u", "_i", lambda a, b: a.cast("double") * b), F.lit(0.0), lambda t, x: t + x)
+        scored = rows.join(factors[0], "u", "left").join(factors[1], "i", "left").withColumn("prediction", product.cast("float"))
+    flagged = scored.withColumns({"known_user": F.col("u").isNotNull(), "known_movie": F.col("i").isNotNull()})
+    write_table(flagged.select(
+        "user_id", "movie_id", "rating", "rated_at", "known_user", "known_movie", F.lit(baseline).cast("double").alias("baseline"),
+        F.when(known, F.col("prediction")).alias("prediction")), f"{out}/predictions")
+    result = spark.read.parquet(f"{out}/predictions")
+    model_error, mean_error = (F.col("rating").cast("double") - F.col(c) for c in ("prediction", "baseline"))
+    write_report(spark, f"{out}/report", result.agg(
+        F.count("prediction").alias("n_predicted"), F.sqrt(F.avg(model_error ** 2)).alias("rmse"), F.count(F.lit(1)).alias("n_test"),
+        F.sqrt(F.avg(mean_error ** 2)).alias("baseline_rmse")).first().asDict())
+    return result
+
+
 # --- reference SQL (DuckDB) ------------------------------------------------------------------
 
 BASKETS_SQL = """

@@ -37,6 +37,7 @@ SCHEMAS: dict[str, StructType] = {
     "road_congestion": _schema(("link_id", S), ("work_flag", I), ("hour", D), ("level", I)),
     "movie_titles": _schema(("movie_id", L), ("title", S), ("year", I)),
     "ratings": _schema(("user_id", L), ("movie_id", L), ("rating", FloatType())),
+    "timed_ratings": _schema(("user_id", L), ("movie_id", L), ("rating", FloatType()), ("rated_at", TimestampNTZType())),
     "baskets": _schema(("basket_id", S), ("items", S)),
     "app_catalog": _schema(("package", S), ("app_name", S), ("category", S), ("keywords", S),
                            ("description", S), ("tagged_text", S)),

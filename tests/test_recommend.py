@@ -25,18 +25,59 @@ def test_splits_are_partition_independent(spark, data_dir):
         assert abs(shares[name] / total - weight) < 0.03
 
 
-def test_top_k_matches_factor_dot_products(spark, small_root):
-    ratings = read_table(spark, small_root, "ratings")
-    users, items = rc.id_maps(ratings)
-    model = rc.als_estimator(4, 5, 0.1).fit(rc.with_dense_ids(ratings, users, items))
-    k = 5
-    got = rc.top_k(model, users, k).toPandas()
-    uf = {r.id: np.array(r.features) for r in model.userFactors.collect()}
-    itf = {r.id: np.array(r.features) for r in model.itemFactors.collect()}
-    for u, grp in got.groupby("u"):
-        scores = sorted(((float(uf[u] @ v), i) for i, v in itf.items()), reverse=True)[:k]
-        assert np.allclose(sorted(grp["score"], reverse=True), [s for s, _ in scores], rtol=1e-5)
-        assert list(grp.sort_values("rank")["rank"]) == list(range(1, len(grp) + 1))
+@pytest.mark.parametrize("block", [7, 4096])
+def test_top_k_equals_brute_force(spark, block):
+    rng = np.random.default_rng(5)
+    items = (rng.normal(size=(60, 3)) * rng.exponential(size=(60, 1))).round(1).astype(np.float32)
+    items[10:14] = items[9]  # equal movies tie
+    people = rng.normal(size=(30, 3)).round(1).astype(np.float32)
+    people[3] = 0
+    schema = "id int, features array<float>"
+    factors = [spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(table)], schema) for table in (people, items)]
+    chosen = spark.createDataFrame([(i,) for i in (*range(0, 30, 3), 4, 4, 99)], "u int")
+    got = rc.top_k(*factors, chosen, k=5, block=block).orderBy("u", "rank").collect()
+    expected = []
+    for u in sorted({*range(0, 30, 3), 4}):
+        scores = (items.astype(float) * people[u].astype(float)).sum(axis=1)
+        expected += [(u, int(i), scores[i], r + 1) for r, i in enumerate(np.lexsort((np.arange(60), -scores))[:5])]
+    assert [(r["u"], r["i"], r["rank"]) for r in got] == [(u, i, r) for u, i, _, r in expected]
+    assert [r["score"] for r in got] == pytest.approx([s for _, _, s, _ in expected])
+
+
+def test_only_the_given_users_get_recommendations_from_the_saved_model(spark, small_root):
+    model = movies.save_factor_model(spark, small_root)
+    known = sorted(r[0] for r in read_table(spark, small_root, "ratings").select("user_id").distinct().collect())
+    chosen = spark.createDataFrame([(known[0],), (known[-1],), (-5,)], "user_id long")
+    rows = movies.recommend(spark.newSession(), model, chosen, 10).collect()
+    assert sorted((r["user_id"], r["rank"]) for r in rows) == [(u, r) for u in (known[0], known[-1]) for r in range(1, 11)]
+
+
+def test_future_ratings_are_predicted_from_earlier_ones_only(spark, small_root, tmp_path):
+    table = read_table(spark, small_root, "timed_ratings")
+    rows = movies.als_future_ratings(spark, small_root).toPandas()
+    every = table.toPandas()
+    times = np.sort(every["rated_at"].to_numpy())
+    cut = times[-(-8 * len(times) // 10) - 1]
+    train, test = every[every["rated_at"] <= cut], every[every["rated_at"] > cut]
+    columns = ["user_id", "movie_id", "rating", "rated_at"]
+    assert sorted(map(tuple, rows[columns].to_numpy())) == sorted(map(tuple, test[columns].to_numpy()))
+    assert (rows["known_user"] == rows["user_id"].isin(train["user_id"])).all()
+    assert (rows["known_movie"] == rows["movie_id"].isin(train["movie_id"])).all()
+    assert (rows["prediction"].notna() == (rows["known_user"] & rows["known_movie"])).all() and rows["prediction"].notna().any()
+    assert rows["baseline"].to_numpy() == pytest.approx(train["rating"].astype(float).mean())
+    assert (rows.groupby(["user_id", "movie_id"])["prediction"].nunique() <= 1).all()
+    # Other test ratings leave every prediction as it is.
+    later = F.col("rated_at") > F.lit(cut.astype("datetime64[us]").item())
+    table.withColumn("rating", F.when(later, F.lit(1.0)).otherwise(F.col("rating")).cast("float")).write.parquet(f"{tmp_path}/timed_ratings.parquet")
+    again = movies.als_future_ratings(spark, str(tmp_path)).toPandas()
+    key = ["user_id", "movie_id", "rated_at"]
+    assert again.sort_values(key)["prediction"].to_numpy() == pytest.approx(rows.sort_values(key)["prediction"].to_numpy(), rel=1e-3, nan_ok=True)
+
+
+def test_time_cut_keeps_equal_times_together(spark):
+    rows = spark.createDataFrame([(t,) for t in [1] * 5 + [2] * 2 + [3] * 2 + [9]], "t int")
+    assert [rc.time_cut(rows, "t", tenths) for tenths in (5, 6, 7, 8, 9, 10)] == [1, 2, 2, 3, 3, 9]
+    assert rc.time_cut(rows.limit(0), "t", 8) is None
 
 
 def test_annotation_flags_seen_without_removing(spark):
