@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from strata.functions.text import trimmed
+
 
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -56,6 +58,6 @@ def iso_utc_timestamp(c) -> Column:
 
 
 def trimmed_or_null(c) -> Column:
-    """Surrounding spaces removed; an empty result becomes null."""
-    t = F.trim(_col(c))
+    """Surrounding white space removed; an empty result becomes null."""
+    t = trimmed(_col(c))
     return F.when(t != "", t)

@@ -54,5 +54,11 @@ def tagged_words(c) -> Column:
 
 
 def trimmed(value: Column | str) -> Column:
-    """The text without white space at its ends: spaces, tabs and line breaks of any kind."""
-    return F.btrim(value, F.lit(" \t\n\x0b\f\r"))
+    """The text without white space at its ends: spaces, tabs and line breaks of any kind.
+
+    Almost all values have none, and white space sorts before ``!``, so two
+    comparisons spare them the search through a list of characters.
+    """
+    text = _col(value)
+    padded = (text < "!") | (F.substring(text, -1, 1) < "!")
+    return F.when(padded, F.btrim(text, F.lit(" \t\n\x0b\f\r"))).otherwise(text)

@@ -38,7 +38,9 @@ def action_columns() -> dict[str, Column]:
     """Trimmed ids, parsed time and the validity of one raw action row."""
     user = trimmed(F.col("user_id"))
     doc = trimmed(F.col("doc_id"))
-    ts = compact_millis_timestamp(trimmed(F.col("action_time")))
+    raw_time = F.col("action_time")
+    # A padded text of 17 characters has no time of 17 digits in it, so only other lengths need trimming.
+    ts = compact_millis_timestamp(F.when(F.length(raw_time) == 17, raw_time).otherwise(trimmed(raw_time)))
     valid = (user != "") & (doc != "") & F.col("action").isin(0, 1) & ts.isNotNull()
     return {"user_id": user, "doc_id": doc, "ts": ts, "valid": valid}
 
