@@ -104,7 +104,10 @@ def _joined(left: np.ndarray, right: np.ndarray, linked: np.ndarray) -> tuple[np
 
 
 def _compared(blocks: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """``a`` and ``b``, the links found in each block (block, content, left): sets on the left with those on the right."""
+    """``a`` and ``b``, the links found in each block (block, content, left): sets on the left with those on the right.
+
+    Where ``left`` is null, a set is on both sides.
+    """
     def groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         held: list[pa.Table] = []
         for batch in batches:
@@ -122,9 +125,9 @@ def _compared(blocks: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: list[tuple[np.ndarray, np.ndarray]] = []
         for group in groups(batches):
-            side, content = group["left"].to_numpy(), group["content"].to_numpy()
+            side, content = group["left"].to_pylist(), group["content"].to_numpy()
             grams = [np.frombuffer(g, np.uint64) for g in group["grams"].to_pylist()]
-            at = [np.flatnonzero(side), np.flatnonzero(~side)]
+            at = [np.array([i for i, s in enumerate(side) if s is not other], np.int64) for other in (False, True)]
             if len(at[0]) and len(at[1]):
                 left, right = ([grams[i] for i in own] for own in at)
                 both = overlaps(left, right)
@@ -204,22 +207,27 @@ def linked_groups(docs: DataFrame, keys_of: Callable[[np.ndarray, np.ndarray], t
         small(heads.select("id").distinct(), SMALL_KEYS), "id").select("_text")
     sets = settled(texts.mapInArrow(sets_of, sets_schema).dropDuplicates(["content"]), "gram-sets")
 
-    # All sets with their pivot; a pivot with many sets meets them in several blocks.
     clusters = settled(pairs.groupBy("pivot").agg(F.ceil(F.count(F.lit(1)) / BLOCK_SETS).alias("parts")), "clusters")
     dealt = pairs.join(small(clusters, SMALL_KEYS), "pivot")
-    first = dealt.select(F.xxhash64("pivot", _dealt("content", "parts")).alias("block"), "content", F.lit(False).alias("left")).union(
-        clusters.select("pivot", _range("parts").alias("part")).select(F.xxhash64("pivot", "part"), "pivot", F.lit(True)))
+    # A pivot whose sets fit one block meets them there, and they meet each other.
+    alone, both_sides = dealt.filter("parts = 1"), F.lit(None).cast("boolean").alias("left")
+    whole = alone.select(F.xxhash64("pivot").alias("block"), "content", both_sides).union(
+        clusters.filter("parts = 1").select(F.xxhash64("pivot"), "pivot", both_sides))
+
+    # A pivot with many sets first meets them in several blocks.
+    wide = dealt.filter("parts > 1")
+    first = wide.select(F.xxhash64("pivot", _dealt("content", "parts")).alias("block"), "content", F.lit(False).alias("left")).union(
+        clusters.filter("parts > 1").select("pivot", _range("parts").alias("part")).select(F.xxhash64("pivot", "part"), "pivot", F.lit(True)))
     near = settled(_compared(first, sets, percent).distinct(), "pivot-links")
-
-    # Sets unlike their pivot, with all sets that have the same one.
+    # Then those unlike it meet all sets that have the same pivot.
     both = near.union(near.select("b", "a")).withColumn("like", F.lit(True)).toDF("pivot", "content", "like")
-    tested = settled(dealt.join(both.distinct(), ["pivot", "content"], "left").withColumn("like", F.coalesce("like", F.lit(False))), "tested")
+    tested = settled(wide.join(both.distinct(), ["pivot", "content"], "left").withColumn("like", F.coalesce("like", F.lit(False))), "tested")
     open_ = settled(tested.filter("not like").groupBy("pivot").agg(F.ceil(F.count(F.lit(1)) / BLOCK_SETS).alias("rests")), "open-clusters")
     again = tested.join(small(open_, SMALL_KEYS), "pivot")
     rests = again.filter("not like").select("pivot", "content", _dealt("content", "rests").alias("i"), _range("parts").alias("j"), F.lit(True).alias("left"))
     others = again.select("pivot", "content", _range("rests").alias("i"), _dealt("content", "parts").alias("j"), F.lit(False).alias("left"))
     second = rests.union(others).select(F.xxhash64("pivot", "i", "j").alias("block"), "content", "left")
-    far = _compared(second, sets, percent)
+    far = _compared(whole.union(second), sets, percent)
 
     links = near.union(far).distinct()
     for side in ("a", "b"):

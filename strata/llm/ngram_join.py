@@ -32,7 +32,14 @@ def _size_classes(largest: int, percent: int) -> np.ndarray:
 
 
 def signatures(gram: np.ndarray, bounds: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Text number and signature of every fragment that a similar text could have as well."""
+    """Text number and signature of the fragments under which a similar text is sure to be found.
+
+    Each differing n-gram spoils one fragment.  So among any fragments that are
+    one more than the n-grams that may differ, one is the same in a similar
+    text, and a text needs only its largest ones, which hardly ever agree by
+    chance.  The limit is a size, and of two similar texts the one with the
+    lower limit also has what the other relies on.
+    """
     sizes = np.diff(bounds)
     doc = np.repeat(np.arange(len(sizes)), sizes)
     share, value = (gram >> np.uint64(11)) / 2.0**53, mix(gram)
@@ -43,17 +50,24 @@ def signatures(gram: np.ndarray, bounds: np.ndarray, percent: int) -> tuple[np.n
         scheme = np.maximum(own - lower, 0)
         most = lows[np.minimum(scheme + 1, len(lows) - 1)] - 1
         differ = most * (100 - percent) // percent
-        # Empty fragments say nothing, so there are some more fragments than needed.
-        spare = 1 + np.ceil(3 * (differ + 1) * np.exp(-most * percent / 100 / (differ + 1))).astype(np.int64)
-        pieces = np.where(differ > 0, differ + spare, 1)
+        # With half as many again as needed, the largest ones have about the average size.
+        pieces = np.where(differ > 0, differ + 2 + differ // 2, 1)
         joins = (sizes > 0) & (own >= lower)
         used = joins[doc]
         d, piece = doc[used], (share[used] * pieces[doc[used]]).astype(np.int64)
         first = np.flatnonzero(np.append(True, (d[1:] != d[:-1]) | (piece[1:] != piece[:-1]))) if len(d) else np.zeros(0, np.int64)
         sums = np.add.reduceat(value[used], first) if len(first) else np.zeros(0, np.uint64)
+        held = np.diff(np.append(first, len(d)))
         d, piece = d[first], piece[first]
-        out_doc.append(d)
-        out.append(mix(sums + mix(scheme[d].astype(np.uint64) << np.uint64(32) | piece.astype(np.uint64))))
+        order = np.lexsort((-held, d))
+        rank = np.empty(len(d), np.int64)
+        rank[order] = np.arange(len(d)) - np.searchsorted(d, d)[order]
+        least = np.zeros(len(sizes), np.int64)
+        last = rank == differ[d]
+        least[d[last]] = held[last]
+        large = held >= least[d]
+        out_doc.append(d[large])
+        out.append(mix(sums + mix(scheme[d].astype(np.uint64) << np.uint64(32) | piece.astype(np.uint64)))[large])
         # Where all fragments that must agree could be empty ones, these count as well.
         empty = pieces - np.bincount(d, minlength=len(sizes))
         for i in np.flatnonzero(joins & (empty >= pieces - differ)):
