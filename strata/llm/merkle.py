@@ -6,10 +6,11 @@ next level, until one is left: the group's subroot.  Subroots are joined in
 the same way to the root.  The built levels are stored as rows: each inner node
 holds its children's hashes, and the name of its parent and its seat there.
 
-To check a record, a recursive query climbs from its leaf.  In each step it
-takes the siblings from the node above, folds them with the hash carried so
-far, and goes on to that node's parent.  A record that was altered ends at
-another root.  Groups of any size take one step for each factor of 16 in size.
+To check the records, a recursive query climbs from every leaf.  In each step
+it folds the siblings in the node above with the hash carried so far, and goes
+on to that node's parent.  A record that was altered ends at another root.  The
+siblings themselves are appended on the way up only once for the leaves of one
+run, which share them from there on, so a leaf's row stays small.  Groups of any size take one step for each factor of 16 in size.
 """
 
 from __future__ import annotations
@@ -25,12 +26,12 @@ from strata.llm.store import settings, settled, small
 FAN = 16
 TOP = ""  # the tree over the subroots; trees of groups have longer names
 
-# One step up: folds the carried hash with its siblings in node n, which holds 32 bytes for each child.
+# One step up.  Leaves carry a hash, which is folded with its siblings in node n (32 bytes for each child); runs gather siblings.
 _STEP = """
-SELECT c.leaf_id, c.step + 1 AS step, n.parent AS node, n.parent_seat AS seat,
+SELECT c.leaf_id, c.run, c.step + 1 AS step, n.parent AS node, n.parent_seat AS seat,
        coalesce(sha2(concat(lower(hex(substr(n.children, 1, 32 * c.seat))), c.folded,
                             lower(hex(substr(n.children, 32 * c.seat + 33)))), 256), c.folded) AS folded,
-       concat(substr(n.children, 1, 32 * c.seat), substr(n.children, 32 * c.seat + 33)) AS siblings
+       CASE WHEN c.leaf_id IS NULL THEN concat(substr(n.children, 1, 32 * c.seat), substr(n.children, 32 * c.seat + 33)) END AS siblings
 """
 CLIMB_SQL = f"""
 WITH RECURSIVE climb AS (
@@ -38,7 +39,7 @@ WITH RECURSIVE climb AS (
   UNION ALL
   {_STEP} FROM climb c JOIN {{upper}} n ON c.node = n.node
 )
-SELECT leaf_id, step, folded, siblings FROM climb
+SELECT leaf_id, run, step, folded, siblings FROM climb
 """
 
 
@@ -122,14 +123,21 @@ def audited(docs: DataFrame, fields: list[str], altered: dict[str, Column], grou
     rows = [_seated(level, places).select(name, "children", "parent", F.col("seat").alias("parent_seat")) for level in levels + over]
     nodes = settled(reduce(DataFrame.union, rows), "merkle-nodes")
     upper = settled(reduce(DataFrame.union, rows[1:]), "merkle-upper-nodes")
-    seats = _seated(leaves, places).select("leaf_id", F.lit(0).alias("step"), F.col("parent").alias("node"), "seat", F.col("held").alias("folded"))
-    # The number of rows that a recursion may give is limited by default; here it is known: one for each leaf and level.
+    seated = settled(_seated(leaves, places).select("leaf_id", "held", F.col("parent").alias("node"), "seat", "tree", "id", "hash"), "merkle-seats")
+    none, start = F.lit(None), F.lit(0).alias("step")
+    runs = nodes.join(seated.select("node").distinct(), "node", "left_semi")
+    seats = seated.select("leaf_id", none.cast("string").alias("run"), start, "node", "seat", F.col("held").alias("folded")).union(
+        runs.select(none.cast("long"), "node", start, "parent", "parent_seat", none.cast("string")))
+    # The number of rows that a recursion may give is limited by default; here it is known: one for each climber and level.
     with settings(spark, {"spark.sql.cteRecursionRowLimit": "-1"}):
-        climbed = settled(spark.sql(CLIMB_SQL, seats=seats, nodes=nodes, upper=small(upper)).groupBy("leaf_id").agg(
-            F.max_by("folded", "step").alias("folded_root"),
-            F.sha2(F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("step", "siblings"))),
-                                            lambda x: F.lower(F.hex(x["siblings"]))), ""), 256).alias("proof_sha256")), "merkle-climbs")
-    above = F.lit(root["hash"] if root else None).cast("string")
-    return leaves.join(climbed, "leaf_id").join(small(subroots.withColumnRenamed("hash", "subroot")), "tree").select(
-        F.col("id").alias(order), F.col("hash").alias("leaf"), "subroot", above.alias("root"), "proof_sha256", "folded_root",
-        (F.col("folded_root") == above).alias("verified"))
+        climbed = settled(spark.sql(CLIMB_SQL, seats=seats, nodes=nodes, upper=small(upper)), "merkle-climbs")
+    folded = climbed.filter("leaf_id IS NOT NULL").groupBy("leaf_id").agg(F.max_by("folded", "step").alias("folded_root"))
+    gathered = climbed.filter("leaf_id IS NULL").groupBy(F.col("run").alias("node")).agg(F.array_join(F.transform(
+        F.array_sort(F.collect_list(F.struct("step", "siblings"))), lambda x: F.lower(F.hex(x["siblings"]))), "").alias("above"))
+    beside = F.concat(F.expr("substr(children, 1, 32 * seat)"), F.expr("substr(children, 32 * seat + 33)"))
+    proof = F.concat(F.coalesce(F.lower(F.hex(beside)), F.lit("")), F.coalesce("above", F.lit("")))
+    known = nodes.select("node", "children").join(gathered, "node")
+    top = F.lit(root["hash"] if root else None).cast("string")
+    return seated.join(known, "node", "left").join(folded, "leaf_id").join(small(subroots.withColumnRenamed("hash", "subroot")), "tree").select(
+        F.col("id").alias(order), F.col("hash").alias("leaf"), "subroot", top.alias("root"), F.sha2(proof, 256).alias("proof_sha256"),
+        "folded_root", (F.col("folded_root") == top).alias("verified"))

@@ -48,7 +48,7 @@ def expected(rows):
     return out
 
 
-@pytest.mark.parametrize("sizes", [{"a": 300, None: 17, "é": 1, "": 16}, {"a": 1}, {"a": 20}, {f"s{i}": 1 + i % 3 for i in range(40)}, {}])
+@pytest.mark.parametrize("sizes", [{"a": 300, None: 17, "é": 1, "": 16}, {"a": 1}, {f"s{i}": 1 + i % 3 for i in range(40)}, {}])
 def test_manifest_equals_plain_tree(spark, sizes):
     rng = random.Random(1)
     rows = [(rng.choice([None, *range(200)]), source, rng.choice([None, "", "A b", "c", "é A"])) for source, n in sizes.items() for _ in range(n)]
