@@ -138,6 +138,7 @@ def audited(docs: DataFrame, fields: list[str], altered: dict[str, Column], grou
     proof = F.concat(F.coalesce(F.lower(F.hex(beside)), F.lit("")), F.coalesce("above", F.lit("")))
     known = nodes.select("node", "children").join(gathered, "node")
     top = F.lit(root["hash"] if root else None).cast("string")
-    return seated.join(known, "node", "left").join(folded, "leaf_id").join(small(subroots.withColumnRenamed("hash", "subroot")), "tree").select(
-        F.col("id").alias(order), F.col("hash").alias("leaf"), "subroot", top.alias("root"), F.sha2(proof, 256).alias("proof_sha256"),
-        "folded_root", (F.col("folded_root") == top).alias("verified"))
+    proved = seated.join(known, "node", "left").select("leaf_id", "tree", "id", "hash", F.sha2(proof, 256).alias("proof_sha256"))
+    return proved.join(folded, "leaf_id").join(small(subroots.withColumnRenamed("hash", "subroot")), "tree").select(
+        F.col("id").alias(order), F.col("hash").alias("leaf"), "subroot", top.alias("root"), "proof_sha256", "folded_root",
+        (F.col("folded_root") == top).alias("verified"))

@@ -8,7 +8,7 @@ similar places.  So the entities with a checked format serve as seeds:
    before it, the word after it, the name it is assigned to and its shape;
 2. patterns and candidates form a graph, in which a pattern is as reliable as
    the strings it stands with, and a string as its most reliable pattern;
-3. after some rounds the reliable patterns tell which candidates are kept.
+3. when no more patterns become reliable, those tell which candidates are kept.
 
 The rounds are joins and aggregates over the graph, which has a few rows for
 each string with digits, not for each word.
@@ -31,9 +31,8 @@ from strata.llm.store import settled
 KINDS = ("email", "ip", "card", "phone")
 FOUND = "id"
 MIN_DIGITS = 4
-ROUNDS = 4
 MIN_SUPPORT = 3.0
-MIN_CONFIDENCE = 0.25
+MIN_CONFIDENCE = 0.1
 
 LOCAL_PART = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -131,19 +130,20 @@ def scanned(docs: DataFrame, id_col: str = "doc_id", text: str = "text") -> Data
     return docs.select(id_col, text).mapInArrow(run, schema).withColumn("row", F.monotonically_increasing_id())
 
 
-def reliable_patterns(mentions: DataFrame, rounds: int = ROUNDS, min_support: float = MIN_SUPPORT,
+def reliable_patterns(mentions: DataFrame, min_support: float = MIN_SUPPORT,
                       min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
     """``pattern`` and ``confidence`` of the patterns that stand with identifiers often enough.
 
     ``mentions`` has ``value``, ``seed`` and ``patterns``.  Seeds count 1,
     other strings as much as their most reliable pattern.  The confidence of a
     pattern is the mean over its distinct strings; one with less than
-    ``min_support`` in sum counts nothing.
+    ``min_support`` in sum counts nothing.  The rounds end when no pattern is added.
     """
     edges = settled(mentions.select("value", "seed", F.explode("patterns").alias("pattern"))
                     .groupBy("pattern", "value").agg(F.max("seed").alias("seed")), "pattern-edges")
-    scores = None
-    for _ in range(rounds):
+    scores, count = None, -1
+    while scores is None or scores.count() > count:  # scores only rise, so patterns only come
+        count = -1 if scores is None else scores.count()
         known = edges.withColumn("score", F.col("seed").cast("double"))
         if scores is not None:
             best = settled(edges.join(scores, "pattern").groupBy("value").agg(F.max("confidence").alias("best")), "strings")

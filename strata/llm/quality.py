@@ -24,9 +24,9 @@ CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 
-# Part of a group that shapes its estimate, and steps until the estimate is settled.
+# Part of a group that shapes its estimate, and the relative change of its spread below which an estimate stands still.
 CORE = 0.75
-STEPS = 3
+STILL = 0.01
 # Groups with fewer documents are judged with their whole language, and small languages together.
 MIN_GROUP = 200
 # Median of the chi-square distribution with as many degrees of freedom as there are FEATURES.
@@ -130,7 +130,8 @@ def robust_distances(rows: DataFrame) -> DataFrame:
 
     The start is deterministic, medians and median deviations, so repeated
     runs agree.  Every step can only lower the determinant of the covariance,
-    up to the floor that keeps constant statistics harmless.
+    up to the floor that keeps constant statistics harmless, so the steps come
+    to an end: when every group's estimate stands still.
     """
     rows = settled(rows, "features")
     size, names = range(len(FEATURES)), [*FEATURES]
@@ -141,7 +142,10 @@ def robust_distances(rows: DataFrame) -> DataFrame:
     estimates = settled(spread.select("_group", *(f"m{i}" for i in size), *(
         (F.sqrt((1.4826 * F.col(f"s{i}")) ** 2 + least**2) if i == j else F.lit(0.0)).alias(f"l{i}{j}")
         for i, least in enumerate(FEATURES.values()) for j in range(i + 1))), "estimates")
-    for _ in range(STEPS):
+    spread_of = sum((F.log(f"l{i}{i}") for i in size), F.lit(0.0))
+    change = 1.0
+    while change > STILL:
+        before = estimates.select("_group", spread_of.alias("_before"))
         ranked = _distance(rows, estimates)
         limits = settled(ranked.groupBy("_group").agg(F.percentile_approx("_d", CORE).alias("_limit")), "limits")
         core = ranked.join(small(limits), "_group").filter("_d <= _limit")
@@ -149,6 +153,7 @@ def robust_distances(rows: DataFrame) -> DataFrame:
             *(F.avg(f).alias(f"m{i}") for i, f in enumerate(FEATURES)),
             *(F.avg(F.col(names[i]) * F.col(names[j])).alias(f"p{i}{j}") for i in size for j in range(i + 1)))
         estimates = settled(_factored(settled(moments, "moments")), "estimates")
+        change = before.join(estimates, "_group").agg(F.max(F.abs(F.col("_before") - spread_of))).first()[0] or 0.0
     ranked = _distance(rows, estimates)
     scale = settled(ranked.groupBy("_group").agg(F.percentile_approx("_d", 0.5).alias("_median")), "scales")
     wide = F.greatest(F.col("_median") / MEDIAN_DISTANCE, F.lit(1.0))
