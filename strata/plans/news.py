@@ -17,6 +17,7 @@ from strata.operators import engagement as eng
 from strata.operators import learning
 from strata.session import new_output_dir
 from strata.sources import parse_actions, parse_articles, read_table
+from strata.sources.keyed import KeyedTable
 from strata.sources.sinks import write_delimited, write_libsvm, write_report, write_table
 
 log = logging.getLogger(__name__)
@@ -101,15 +102,18 @@ def article_ingest(spark: SparkSession, root: str, min_fields: int = 4) -> DataF
     return spark.read.parquet(f"{out}/articles")
 
 
-def article_upsert(spark: SparkSession, root: str) -> DataFrame:
-    """Merge the article rows into a fresh current-article table and return it."""
-    from strata.streaming.tables import VersionedTable
+def upsert_articles(spark: SparkSession, table: str, articles: DataFrame) -> DataFrame:
+    """Merges raw article rows into the article table under ``table`` and returns the table as it is then.
 
-    table = VersionedTable(spark, new_output_dir(spark, "article_upsert"), ["doc_id"])
-    incoming = read_table(spark, root, "articles")
-    table.upsert(lambda current: eng.merge_articles(current, incoming) if current is not None
-                 else eng.current_articles(incoming), version=0)
-    return table.read()
+    Only articles that are new or get a greater value are written; all others
+    stay untouched.  A folder that does not exist yet becomes a new table.
+    """
+    current = KeyedTable(spark, table, "doc_id string, channel string, source string, keywords string", ["doc_id"])
+    incoming = eng.current_articles(articles)
+    known = current.read()
+    merged = eng.merge_articles(known.join(incoming, "doc_id", "left_semi"), incoming)
+    current.append(merged.subtract(known), current.next_batch())
+    return current.read()
 
 
 def tag_vocabulary(spark: SparkSession, root: str) -> DataFrame:

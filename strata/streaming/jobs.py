@@ -6,8 +6,8 @@ that a restart after a stop neither loses nor repeats rows:
 
 * file sinks (exactly-once through the checkpoint's commit log) for
   append-only outputs;
-* ``foreachBatch`` upserts into a :class:`VersionedTable` keyed by batch id
-  for keyed results: a replayed batch finds its version committed and skips.
+* ``foreachBatch`` upserts into a :class:`~strata.sources.keyed.KeyedTable`
+  for keyed results: a batch that is run again gives the same rows.
 
 Streaming aggregations keep their running sums and counts in Spark's state
 store; the per-group click validation uses ``applyInPandasWithState`` with a
@@ -32,12 +32,11 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from strata.functions.numbering import exclusive_running_totals
 from strata.functions.time import half_hour_slot, weekday_flag
-from strata.operators import checkins as ck
 from strata.operators import mobility as mob
 from strata.session import new_output_dir
 from strata.sources.ingest import parse_actions, parse_cell_pings, parse_checkins
+from strata.sources.keyed import KeyedTable, RowSet
 from strata.sources.tables import SCHEMAS, table_path
-from strata.streaming.tables import VersionedTable
 
 
 def table_source(root: str, name: str) -> str:
@@ -150,15 +149,12 @@ def _late_cutoff_batch(spark: SparkSession, state_dir: str, lateness_hours: floa
     apart.  So the last arrival time is carried over, with the newest event
     time before it (``earlier``) and up to it (``through``).
     """
-    marks = VersionedTable(spark, f"{state_dir}/max_ts", [])
-    # (day, user) pairs bucketed by day, so a changed day's users are read from one bucket
-    seen = VersionedTable(spark, f"{state_dir}/active", ["day"])
-    result = VersionedTable(spark, f"{state_dir}/dau", ["day"])
+    marks = KeyedTable(spark, f"{state_dir}/max_ts", "received_at timestamp_ntz, earlier timestamp_ntz, through timestamp_ntz", [])
+    seen = RowSet(spark, f"{state_dir}/active", "day date, user_id string")
+    result = KeyedTable(spark, f"{state_dir}/dau", "day date, dau long", ["day"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        prev = marks.read_before(batch_id)
-        mark = prev.first() if prev is not None else None
-        last, earlier, through = (mark["received_at"], mark["earlier"], mark["through"]) if mark else (None, None, None)
+        last, earlier, through = marks.read(batch_id).first()
         valid = parse_actions(batch).rows.select("user_id", "action", "ts", "day", "received_at").persist()
         per_arrival = valid.groupBy("received_at").agg(F.max("ts").alias("arrival_max"))
         before = exclusive_running_totals(per_arrival, [], "received_at", ["arrival_max"], how="max")
@@ -167,19 +163,10 @@ def _late_cutoff_batch(spark: SparkSession, state_dir: str, lateness_hours: floa
         lateness = F.expr(f"INTERVAL {int(lateness_hours * 3600)} SECONDS")
         kept = valid.join(limits, "received_at").filter(
             F.col("seen_max").isNull() | (F.col("ts") >= F.col("seen_max") - lateness))
-        fresh = kept.filter(F.col("action") == 0).select("day", "user_id").distinct().persist()
+        fresh = seen.unseen(kept.filter(F.col("action") == 0), batch_id).persist()
         try:
-            changed = fresh.select("day").distinct()
-            seen.upsert(lambda cur: fresh if cur is None else cur.unionByName(fresh).distinct(), batch_id,
-                        changed_keys=changed)
-            active = seen.read_touching(changed, before=batch_id + 1)
-            if active is None:
-                active = spark.createDataFrame([], "day date, user_id string")
-            counts = active.join(changed, "day", "left_semi").groupBy("day").agg(
-                F.count(F.lit(1)).cast("long").alias("dau"))
-            result.upsert(lambda cur: counts if cur is None
-                          else cur.join(changed, "day", "left_anti").unionByName(counts), batch_id,
-                          changed_keys=changed)
+            result.add(fresh.groupBy("day").agg(F.count(F.lit(1)).alias("dau")), batch_id)
+            seen.append(fresh, batch_id)
             newest = before.filter("received_at IS NOT NULL").orderBy(F.desc("received_at")).first()
         finally:
             fresh.unpersist()
@@ -191,14 +178,13 @@ def _late_cutoff_batch(spark: SparkSession, state_dir: str, lateness_hours: floa
             else:
                 earlier = _latest(earlier, below, top if arrival < last else None)
             through = _latest(through, below, top)
-        marks.upsert(lambda _: spark.createDataFrame(
-            [(last, earlier, through)], "received_at timestamp_ntz, earlier timestamp_ntz, through timestamp_ntz"), batch_id)
+        marks.append(spark.createDataFrame([(last, earlier, through)], ", ".join(f"{c} timestamp_ntz" for c in marks.columns)), batch_id)
 
     return handle, result
 
 
 def dau_late_cutoff_job(spark: SparkSession, source: str, state_dir: str, lateness_hours: float = 2.0,
-                        files_per_batch: int | None = None) -> VersionedTable:
+                        files_per_batch: int | None = None) -> KeyedTable:
     raw = read_stream(spark, source, "actions", files_per_batch)
     handle, result = _late_cutoff_batch(spark, state_dir, lateness_hours)
     _run(raw.writeStream.foreachBatch(handle).option("checkpointLocation", f"{state_dir}/_ck"))
@@ -206,116 +192,72 @@ def dau_late_cutoff_job(spark: SparkSession, source: str, state_dir: str, latene
 
 
 def dau_stream_late_cutoff(spark: SparkSession, root: str) -> DataFrame:
-    state = _state_dir(spark, "dau_stream_late_cutoff")
-    result = dau_late_cutoff_job(spark, table_source(root, "actions"), state)
-    return result.read() if result.read() is not None else spark.createDataFrame([], "day date, dau bigint")
+    return dau_late_cutoff_job(spark, table_source(root, "actions"), _state_dir(spark, "dau_stream_late_cutoff")).read()
 
 
 # --- keyed streaming aggregates upserted per batch -------------------------------------------------
 
-def _upsert_changed(table: VersionedTable, key: list[str]):
-    def handle(changed: DataFrame, batch_id: int) -> None:
-        keys = changed.select(*key)
-        table.upsert(lambda cur: changed if cur is None
-                     else cur.join(keys, key, "left_anti").unionByName(changed), batch_id, changed_keys=keys)
-    return handle
-
-
 def slot_visits_stream_job(spark: SparkSession, source: str, state_dir: str,
-                           files_per_batch: int | None = None) -> VersionedTable:
+                           files_per_batch: int | None = None) -> KeyedTable:
     """Ping counts per (user, day type, slot, cell); running counts live in the state store."""
     raw = read_stream(spark, source, "cell_pings", files_per_batch)
     pings = parse_cell_pings(raw).rows
     counts = pings.groupBy("user_id", weekday_flag("ts").alias("work_flag"), half_hour_slot("ts").alias("slot"),
                            "cell_id").agg(F.count(F.lit(1)).cast("long").alias("n"))
-    table = VersionedTable(spark, f"{state_dir}/visits", ["user_id", "work_flag", "slot", "cell_id"])
-    _run(counts.writeStream.outputMode("update").foreachBatch(_upsert_changed(table, table.key))
-         .option("checkpointLocation", f"{state_dir}/_ck"))
+    table = KeyedTable(spark, f"{state_dir}/visits", counts.schema, ["user_id", "work_flag", "slot", "cell_id"])
+    _run(counts.writeStream.outputMode("update").foreachBatch(table.append).option("checkpointLocation", f"{state_dir}/_ck"))
     return table
 
 
 def slot_visits_stream(spark: SparkSession, root: str) -> DataFrame:
-    table = slot_visits_stream_job(spark, table_source(root, "cell_pings"), _state_dir(spark, "slot_visits_stream"))
-    result = table.read()
-    return result if result is not None else mob.slot_visits(
-        mob.time_slots(parse_cell_pings(spark.createDataFrame([], SCHEMAS["cell_pings"])).rows))
+    return slot_visits_stream_job(spark, table_source(root, "cell_pings"), _state_dir(spark, "slot_visits_stream")).read()
 
 
 def congestion_stream_job(spark: SparkSession, source: str, state_dir: str,
-                          files_per_batch: int | None = None) -> VersionedTable:
+                          files_per_batch: int | None = None) -> KeyedTable:
     """Level sums and counts per (link, day type, hour) in the state store; rounded means upserted."""
     raw = read_stream(spark, source, "road_congestion", files_per_batch)
     rows = raw.dropna(subset=["link_id", "work_flag", "hour", "level"])
     sums = rows.groupBy("link_id", "work_flag", "hour").agg(
         F.sum(F.col("level").cast("long")).alias("level_sum"), F.count(F.lit(1)).alias("n"))
-    table = VersionedTable(spark, f"{state_dir}/levels", ["link_id", "work_flag", "hour"])
-    upsert = _upsert_changed(table, table.key)
+    table = KeyedTable(spark, f"{state_dir}/levels", mob.congestion_from_sums(sums).schema, ["link_id", "work_flag", "hour"])
 
     def handle(changed: DataFrame, batch_id: int) -> None:
-        upsert(mob.congestion_from_sums(changed), batch_id)
+        table.append(mob.congestion_from_sums(changed), batch_id)
 
     _run(sums.writeStream.outputMode("update").foreachBatch(handle).option("checkpointLocation", f"{state_dir}/_ck"))
     return table
 
 
 def congestion_stream(spark: SparkSession, root: str) -> DataFrame:
-    table = congestion_stream_job(spark, table_source(root, "road_congestion"), _state_dir(spark, "congestion_stream"))
-    result = table.read()
-    return result if result is not None else mob.congestion_slots(
-        spark.createDataFrame([], SCHEMAS["road_congestion"]))
+    return congestion_stream_job(spark, table_source(root, "road_congestion"), _state_dir(spark, "congestion_stream")).read()
 
 
 # --- check-in profiles upserted per batch -----------------------------------------------------------
 
 def checkin_profile_stream_job(spark: SparkSession, source: str, state_dir: str,
-                               files_per_batch: int | None = None) -> VersionedTable:
-    """Per-user profile: check-in counts summed, distinct days and places kept as (user, value) sets."""
-    # (user, day) and (user, place) sets bucketed by user, like the profile, so an increment
-    # reads and rewrites only the buckets of the users it touches
-    days = VersionedTable(spark, f"{state_dir}/days", ["user_id"])
-    places = VersionedTable(spark, f"{state_dir}/places", ["user_id"])
-    profile = VersionedTable(spark, f"{state_dir}/profile", ["user_id"])
+                               files_per_batch: int | None = None) -> KeyedTable:
+    """Per-user profile: each increment adds its check-ins, and the days and places that are new for a user."""
+    days = RowSet(spark, f"{state_dir}/days", "user_id string, day date")
+    places = RowSet(spark, f"{state_dir}/places", "user_id string, location_id string")
+    profile = KeyedTable(spark, f"{state_dir}/profile", "user_id string, n_checkins long, n_days long, n_locations long", ["user_id"])
+
+    def amounts(rows: DataFrame, counted: str) -> DataFrame:
+        counts = rows.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"))
+        return counts.select("user_id", *((F.col("n") if c == counted else F.lit(0)).cast("long").alias(c) for c in profile.columns[1:]))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         valid = parse_checkins(batch).rows.persist()
+        new_days = days.unseen(valid, batch_id).persist()
+        new_places = places.unseen(valid.filter(F.col("location_id").isNotNull()), batch_id).persist()
         try:
-            _profile_increment(valid, batch_id)
+            profile.add(amounts(valid, "n_checkins").unionByName(amounts(new_days, "n_days"))
+                        .unionByName(amounts(new_places, "n_locations")), batch_id)
+            days.append(new_days, batch_id)
+            places.append(new_places, batch_id)
         finally:
-            valid.unpersist()
-
-    def _profile_increment(valid: DataFrame, batch_id: int) -> None:
-        counts = valid.groupBy("user_id").agg(F.count(F.lit(1)).cast("long").alias("added"))
-        new_days = valid.select("user_id", "day").distinct()
-        new_places = valid.filter(F.col("location_id").isNotNull()).select("user_id", "location_id").distinct()
-        users = counts.select("user_id")
-        days.upsert(lambda cur: new_days if cur is None else cur.unionByName(new_days).distinct(), batch_id,
-                    changed_keys=users)
-        places.upsert(lambda cur: new_places if cur is None else cur.unionByName(new_places).distinct(), batch_id,
-                      changed_keys=users)
-        day_rows = days.read_touching(users, before=batch_id + 1)
-        if day_rows is None:
-            day_rows = spark.createDataFrame([], "user_id string, day date")
-        n_days = day_rows.join(users, "user_id", "left_semi").groupBy("user_id").agg(
-            F.count(F.lit(1)).cast("long").alias("n_days"))
-        place_rows = places.read_touching(users, before=batch_id + 1)
-        if place_rows is None:
-            place_rows = spark.createDataFrame([], "user_id string, location_id string")
-        n_places = (place_rows.join(users, "user_id", "left_semi").groupBy("user_id")
-                    .agg(F.count(F.lit(1)).cast("long").alias("n_locations")))
-
-        def merge(cur: DataFrame | None) -> DataFrame:
-            old = (cur.select("user_id", "n_checkins") if cur is not None
-                   else spark.createDataFrame([], "user_id string, n_checkins bigint"))
-            changed = (counts.join(old, "user_id", "left")
-                       .select("user_id", (F.col("added") + F.coalesce("n_checkins", F.lit(0))).alias("n_checkins"))
-                       .join(n_days, "user_id", "left").join(n_places, "user_id", "left")
-                       .select("user_id", "n_checkins", F.coalesce("n_days", F.lit(0)).alias("n_days"),
-                               F.coalesce("n_locations", F.lit(0)).cast("long").alias("n_locations")))
-            if cur is None:
-                return changed
-            return cur.join(users, "user_id", "left_anti").unionByName(changed)
-
-        profile.upsert(merge, batch_id, changed_keys=users)
+            for df in (new_days, new_places, valid):
+                df.unpersist()
 
     raw = read_stream(spark, source, "checkins", files_per_batch)
     _run(raw.writeStream.foreachBatch(handle).option("checkpointLocation", f"{state_dir}/_ck"))
@@ -323,10 +265,7 @@ def checkin_profile_stream_job(spark: SparkSession, source: str, state_dir: str,
 
 
 def checkin_profile_stream_upsert(spark: SparkSession, root: str) -> DataFrame:
-    table = checkin_profile_stream_job(spark, table_source(root, "checkins"), _state_dir(spark, "checkin_profile"))
-    result = table.read()
-    return result if result is not None else ck.activity_profile(
-        spark.createDataFrame([], "user_id string, day date, location_id string"))
+    return checkin_profile_stream_job(spark, table_source(root, "checkins"), _state_dir(spark, "checkin_profile")).read()
 
 
 __all__ = [

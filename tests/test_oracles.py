@@ -8,9 +8,16 @@ from __future__ import annotations
 import pytest
 
 from strata.plans import apps, checkins, credit, crowd, digits, dress, movies, news, roads, text
+from strata.session import new_output_dir
+from strata.sources import read_table
 from strata.streaming import jobs as streams
 from tests.oracle import assert_matches
 
+
+def articles_merged(spark, root):
+    return news.upsert_articles(spark, new_output_dir(spark, "articles"), read_table(spark, root, "articles"))
+
+
 CASES = [
     ("action_log_ingest", news.action_log_ingest, news.ACTION_LOG_SQL),
     ("valid_clicks", news.valid_clicks, news.VALID_CLICKS_SQL),
@@ -26,7 +33,7 @@ CASES = [
     ("home_work_cells", crowd.home_work_cells, crowd.HOME_WORK_CELLS_SQL),
     ("score_bands", credit.score_bands, credit.SCORE_BANDS_SQL),
     ("tag_vocabulary", news.tag_vocabulary, news.TAG_VOCABULARY_SQL),
-    ("article_upsert", news.article_upsert, news.ARTICLE_UPSERT_SQL),
+    ("article_upsert", articles_merged, news.ARTICLE_UPSERT_SQL),
     ("checkin_ingest", checkins.checkin_ingest, checkins.VALID_CHECKINS_SQL),
     ("activity_profile", checkins.activity_profile, checkins.ACTIVITY_PROFILE_SQL),
     ("exploration_report", checkins.exploration_report, checkins.ACTIVITY_PROFILE_SQL),

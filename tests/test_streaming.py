@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 from strata.operators import engagement as eng
 from strata.operators import mobility as mob
 from strata.operators.checkins import activity_profile
+from strata.plans.news import upsert_articles
 from strata.sources import parse_actions, parse_cell_pings, parse_checkins, read_table
+from strata.sources.keyed import KeyedTable
 from strata.streaming import jobs
 from tests.oracle import normalised
 
@@ -155,22 +157,30 @@ def test_action_log_incremental_counts(spark, small_root):
     assert parsed.filter(F.col("ts").isNull()).count() == 0
 
 
-def test_versioned_table_rewrites_only_touched_buckets(spark):
-    from strata.streaming.tables import VersionedTable
-
-    table = VersionedTable(spark, tempfile.mkdtemp(prefix="vt-") + "/t", ["k"], buckets=8)
-    first = spark.createDataFrame([(f"k{i}", i) for i in range(40)], "k string, v int")
-    assert table.upsert(lambda cur: first, 0)
-    change = spark.createDataFrame([("k3", 300), ("k99", 99)], "k string, v int")
-    keys = change.select("k")
-
-    def merge(cur):
-        return cur.join(keys, "k", "left_anti").unionByName(change)
-
-    assert table.upsert(merge, 1, changed_keys=keys)
-    assert not table.upsert(merge, 1, changed_keys=keys)  # a replayed batch is skipped
-    got = {r.k: r.v for r in table.read().collect()}
-    assert got == {**{f"k{i}": i for i in range(40)}, "k3": 300, "k99": 99}
-    written = table.committed()[1]
-    assert set(written) == table.touched_buckets(keys) and len(written) < 8
-    assert {r.k: r.v for r in table.read_before(1).collect()} == {f"k{i}": i for i in range(40)}
+def test_keyed_table_appends_only_changes_and_survives_repeated_batches(spark):
+    path = tempfile.mkdtemp(prefix="keyed-") + "/t"
+    table = KeyedTable(spark, path, "k string, v long", ["k"])
+    assert table.read().count() == 0 and table.next_batch() == 0
+    first = spark.createDataFrame([(f"k{i}", i) for i in range(40)] + [(None, 7)], "k string, v long")
+    table.append(first, 0)
+    for _ in range(2):  # the second time as after a failure
+        table.add(spark.createDataFrame([("k3", 300), ("k99", 99)], "k string, v long"), 1)
+    again = KeyedTable(spark, path, "k string, v long", ["k"])
+    assert {r.k: r.v for r in again.read().collect()} == {**{f"k{i}": i for i in range(40)}, None: 7, "k3": 303, "k99": 99}
+    assert {r.k: r.v for r in again.read(before=1).collect()} == {**{f"k{i}": i for i in range(40)}, None: 7}
+    assert {r.k for r in again.history().filter("batch_id = 1").collect()} == {"k3", "k99"} and again.next_batch() == 2
+
+
+def test_articles_merge_into_an_existing_table(spark):
+    path = tempfile.mkdtemp(prefix="articles-") + "/t"
+    columns = "doc_id string, channel string, source string, keywords string"
+    old = [("a", "sport", "x", None), ("b", "news", None, "k:1"), ("c", None, None, None)]
+    upsert_articles(spark, path, spark.createDataFrame(old, columns))
+    new = [(" a ", "art", "y", ""), ("b", "news", " ", "k:1"), ("d", "film", "z", "k:2"), ("", "lost", "x", "x"), (None, "lost", "x", "x")]
+    merged = upsert_articles(spark, path, spark.createDataFrame(new, columns))
+    expected = {("a", "sport", "y", None), ("b", "news", None, "k:1"), ("c", None, None, None), ("d", "film", "z", "k:2")}
+    assert {tuple(r) for r in merged.collect()} == expected
+    history = KeyedTable(spark, path, columns, ["doc_id"]).history()
+    assert {r.doc_id for r in history.filter("batch_id = 1").collect()} == {"a", "d"}  # b and c are not written again
+    assert {tuple(r) for r in upsert_articles(spark, path, spark.createDataFrame(old + new, columns)).collect()} == expected
+    assert KeyedTable(spark, path, columns, ["doc_id"]).history().count() == history.count()
