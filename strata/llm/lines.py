@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from strata.llm.arrays import slices
 from strata.llm.store import schema as schema_of
-from strata.llm.store import settled, small
+from strata.llm.store import row_key, settled, small
 
 MIN_WORDS = 10
 
@@ -91,15 +91,17 @@ def without_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, id_col:
     """All columns of ``docs`` with the repeated lines taken out of the text, and ``lines_dropped``.
 
     The first occurrence of a run stays; white space within a line does not
-    matter.  A text of which nothing is left is empty, null stays null.  Of
-    rows with the same id and text, all are treated alike, as one document.
+    matter.  A text of which nothing is left is empty, null stays null.  Rows
+    with the same id, or none, are documents of their own if their texts
+    differ; rows with the same id and text are treated alike, as one document.
     """
-    runs = repeated_runs(docs, min_words, id_col, text).select(F.col("doc").alias("_doc"), F.col("runs").alias("_runs"))
-    joined = docs.join(runs, docs[id_col].eqNullSafe(F.col("_doc")), "left")
+    keyed = docs.withColumn("_doc", row_key(id_col, text))
+    runs = repeated_runs(keyed, min_words, "_doc", text).select(F.col("doc").alias("_doc"), F.col("runs").alias("_runs"))
+    joined = keyed.join(runs, "_doc", "left")
     lines = F.split(F.col(text), "\n")
     kept = F.filter(lines, lambda _, n: ~F.exists("_runs", lambda r: n.between(r["first"], r["last"])))
     changed = F.col("_runs").isNotNull()
     return joined.withColumn("_kept", F.when(changed, kept)).select(
-        *(F.when(changed, F.array_join("_kept", "\n")).otherwise(F.col(text)).alias(text) if c == text else docs[c]
+        *(F.when(changed, F.array_join("_kept", "\n")).otherwise(F.col(text)).alias(text) if c == text else F.col(c)
           for c in docs.columns if c != "lines_dropped"),
         F.when(changed, F.size(lines) - F.size("_kept")).otherwise(0).cast("long").alias("lines_dropped"))

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from strata.functions.numbering import dense_index, exclusive_running_totals
 from strata.llm.arrays import mix, slices, word_spans, words
 from strata.llm.store import schema as schema_of
-from strata.llm.store import settled, small
+from strata.llm.store import row_key, settled, small
 
 WEIGHTS = (5, 2, 1)
 MOST_PASSES = 3
@@ -191,12 +191,15 @@ def mixed_documents(docs: DataFrame, id_col: str = "doc_id", source_col: str = "
                     **settings) -> DataFrame:
     """``docs`` as the mix takes them: each text holds the words taken from it, once for every pass, passes on lines of their own.
 
-    A document of which nothing is taken is left out.  Ids are expected to be
-    unique; rows that share one all get what was taken from any of them.
+    A document of which nothing is taken is left out.  Rows with the same id,
+    or none, are documents of their own if their texts differ; rows with the
+    same id and text all get what was taken from any of them.
     """
-    taken = mix_sources(docs, id_col, source_col, text, **settings)[2]
+    keyed = docs.withColumn("_doc", row_key(id_col, text))
+    taken = mix_sources(keyed, "_doc", source_col, text, **settings)[2]
     pieces = taken.groupBy(F.col("doc").alias("_doc")).agg(F.sort_array(F.collect_list(F.struct("pass", "first", "n_words"))).alias("_pieces"))
-    joined, columns = docs.join(pieces, docs[id_col] == F.col("_doc")), docs.columns
+    # The places are few beside the texts: hashing them spares sorting the texts on disk.
+    joined, columns = keyed.join(pieces.hint("shuffle_hash"), "_doc"), docs.columns
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, text):

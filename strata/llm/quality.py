@@ -27,10 +27,11 @@ MAX_REPEATED_PERCENT = 50
 # Part of a group that shapes its estimate, and the relative change of its spread below which an estimate stands still.
 CORE = 0.75
 STILL = 0.01
-# Groups with fewer documents are judged with their whole language, and small languages together.
-MIN_GROUP = 200
+# Documents of its language that each source is judged with besides its own, and documents of all languages for each language.
+SHARED = 200
 # Median of the chi-square distribution with as many degrees of freedom as there are FEATURES.
 MEDIAN_DISTANCE = 4.3515
+# One in 10^11 draws from that distribution is larger, so size alone makes no outliers.
 MAX_DISTANCE = 60.0
 # Statistics, and the standard deviation that each has at least: differences far below it mean nothing.
 FEATURES = {"f_length": 0.05, "f_symbols": 0.05, "f_capitals": 0.05, "f_repeats": 0.15, "f_lines": 0.1}
@@ -86,18 +87,25 @@ def _features() -> dict[str, Column]:
     }
 
 
-def _group(rows: DataFrame, lang: str, source: str) -> DataFrame:
-    """Adds ``_group``: language and source, the language alone, or all rows, whichever first has enough documents."""
+def _key(*columns: str) -> Column:
+    return F.concat_ws("\x01", *(F.when(F.col(c).isNull(), "0").otherwise(F.concat(F.lit("1"), F.col(c).cast("string"))) for c in columns))
 
-    def key(*columns):
-        return F.concat_ws("\x01", *(F.when(F.col(c).isNull(), "0").otherwise(F.concat(F.lit("1"), F.col(c).cast("string"))) for c in columns))
 
-    rows = rows.withColumns({"_fine": key(lang, source), "_lang": key(lang)})
-    fine = settled(rows.groupBy("_fine", "_lang").agg(F.count(F.lit(1)).alias("_n")), "group-sizes")
-    langs = settled(fine.groupBy("_lang").agg(F.sum("_n").alias("_m")), "language-sizes")
-    chosen = settled(fine.join(small(langs), "_lang").select("_fine", F.when(F.col("_n") >= MIN_GROUP, F.col("_fine")).when(
-        F.col("_m") >= MIN_GROUP, F.col("_lang")).otherwise("").alias("_group")), "groups")
-    return rows.join(small(chosen), "_fine").drop("_fine", "_lang")
+def _levels(rows: DataFrame) -> DataFrame:
+    """The features of each row three times: for its language and source, for its language, and for all rows."""
+    levels = [(F.col("_group"), F.col("_lang")), (F.col("_lang"), F.lit("")), (F.lit(""), F.lit(None).cast("string"))]
+    return rows.select(*FEATURES, F.inline(F.array(*(F.struct(g.alias("_group"), p.alias("_parent")) for g, p in levels))))
+
+
+def _blended(groups: DataFrame, columns: list[str]) -> DataFrame:
+    """Each group's ``columns``, averaged with those of its parent as if ``SHARED`` of the parent's documents were its own."""
+    own = F.col("_n") / (F.col("_n") + SHARED)
+    done = [groups.filter("_parent IS NULL")]
+    for level in ("_parent = ''", "_parent != ''"):
+        above = small(done[-1]).select(F.col("_group").alias("_parent"), *(F.col(c).alias(f"{c}_above") for c in columns))
+        done.append(settled(groups.filter(level).join(above, "_parent").select("_group", "_parent", "_n", *(
+            (own * F.col(c) + (1 - own) * F.col(f"{c}_above")).alias(c) for c in columns)), "blended"))
+    return done[0].select(done[1].columns).union(done[1]).union(done[2])
 
 
 def _distance(rows: DataFrame, estimates: DataFrame) -> DataFrame:
@@ -128,16 +136,21 @@ def _factored(moments: DataFrame) -> DataFrame:
 def robust_distances(rows: DataFrame) -> DataFrame:
     """Adds ``distance``, squared and scaled so that its median in each ``_group`` is that of normal data.
 
+    ``_lang`` names the language of each ``_group``.  A group's estimate is
+    blended with that of its language in proportion to its size, so it changes
+    smoothly as the group grows.
+
     The start is deterministic, medians and median deviations, so repeated
     runs agree.  Every step can only lower the determinant of the covariance,
     up to the floor that keeps constant statistics harmless, so the steps come
     to an end: when every group's estimate stands still.
     """
     rows = settled(rows, "features")
+    every = _levels(rows)
     size, names = range(len(FEATURES)), [*FEATURES]
-    centre = rows.groupBy("_group").agg(*(F.percentile_approx(f, 0.5).alias(f"m{i}") for i, f in enumerate(FEATURES)))
+    centre = every.groupBy("_group").agg(*(F.percentile_approx(f, 0.5).alias(f"m{i}") for i, f in enumerate(FEATURES)))
     centre = settled(centre, "medians")
-    spread = rows.join(small(centre), "_group").groupBy("_group", *(f"m{i}" for i in size)).agg(
+    spread = every.join(small(centre), "_group").groupBy("_group", *(f"m{i}" for i in size)).agg(
         *(F.percentile_approx(F.abs(F.col(f) - F.col(f"m{i}")), 0.5).alias(f"s{i}") for i, f in enumerate(FEATURES)))
     estimates = settled(spread.select("_group", *(f"m{i}" for i in size), *(
         (F.sqrt((1.4826 * F.col(f"s{i}")) ** 2 + least**2) if i == j else F.lit(0.0)).alias(f"l{i}{j}")
@@ -146,18 +159,20 @@ def robust_distances(rows: DataFrame) -> DataFrame:
     change = 1.0
     while change > STILL:
         before = estimates.select("_group", spread_of.alias("_before"))
-        ranked = _distance(rows, estimates)
+        ranked = _distance(every, estimates)
         limits = settled(ranked.groupBy("_group").agg(F.percentile_approx("_d", CORE).alias("_limit")), "limits")
         core = ranked.join(small(limits), "_group").filter("_d <= _limit")
-        moments = core.groupBy("_group").agg(
-            *(F.avg(f).alias(f"m{i}") for i, f in enumerate(FEATURES)),
-            *(F.avg(F.col(names[i]) * F.col(names[j])).alias(f"p{i}{j}") for i in size for j in range(i + 1)))
-        estimates = settled(_factored(settled(moments, "moments")), "estimates")
+        moments = settled(core.groupBy("_group", "_parent").agg(
+            F.count(F.lit(1)).alias("_n"), *(F.avg(f).alias(f"m{i}") for i, f in enumerate(FEATURES)),
+            *(F.avg(F.col(names[i]) * F.col(names[j])).alias(f"p{i}{j}") for i in size for j in range(i + 1))), "moments")
+        estimates = settled(_factored(moments), "estimates")
         change = before.join(estimates, "_group").agg(F.max(F.abs(F.col("_before") - spread_of))).first()[0] or 0.0
-    ranked = _distance(rows, estimates)
-    scale = settled(ranked.groupBy("_group").agg(F.percentile_approx("_d", 0.5).alias("_median")), "scales")
+    estimates = settled(_factored(_blended(moments, [c for c in moments.columns if c[0] in "mp"])), "estimates")
+    scales = _distance(every, estimates).groupBy("_group", "_parent").agg(
+        F.count(F.lit(1)).alias("_n"), F.percentile_approx("_d", 0.5).alias("_median"))
+    scale = settled(_blended(settled(scales, "scales"), ["_median"]).select("_group", "_median"), "scales")
     wide = F.greatest(F.col("_median") / MEDIAN_DISTANCE, F.lit(1.0))
-    return ranked.join(small(scale), "_group").withColumn("distance", F.col("_d") / wide).drop("_d", "_median")
+    return _distance(rows, estimates).join(small(scale), "_group").withColumn("distance", F.col("_d") / wide).drop("_d", "_median")
 
 
 def judged(docs: DataFrame, id_col: str = "doc_id", text: str = "text", lang: str = "lang", source: str = "source",
@@ -171,7 +186,8 @@ def judged(docs: DataFrame, id_col: str = "doc_id", text: str = "text", lang: st
     """
     rows = settled(statistics(docs.select(id_col, lang, source, text), text).withColumn("base_failed", (F.col("n_words") < MIN_WORDS) | (
         100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))), "text-statistics")
-    passed = robust_distances(_group(rows.filter("not base_failed").withColumns(_features()), lang, source))
+    groups = {"_group": _key(lang, source), "_lang": _key(lang)}
+    passed = robust_distances(rows.filter("not base_failed").withColumns(_features() | groups))
     failed = rows.filter("base_failed").withColumn("distance", F.lit(None).cast("double"))
     columns = [*rows.columns, "distance"]
     return passed.select(columns).union(failed.select(columns)).withColumn(

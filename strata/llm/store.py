@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -58,3 +58,8 @@ def small(df: DataFrame, rows: int = SMALL_ROWS) -> DataFrame:
 def schema(df: DataFrame, columns: list, added: str) -> StructType:
     """The schema of some columns of ``df``, followed by the fields that ``added`` declares."""
     return StructType([*df.select(*columns).schema.fields, *StructType.fromDDL(added).fields])
+
+
+def row_key(id_col: str, text: str) -> Column:
+    """Tells rows apart that share an id, or have none, by their text.  Never null, sorted by id first."""
+    return F.struct(F.col(id_col).alias("id"), F.xxhash64(text).alias("digest"))
