@@ -10,11 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm import bpe, jobs, lines, mixing, ngram_join, quality
-from strata.llm.store import settled, small
+from strata.llm.store import row_key, settled, small
 
 
-def _without(docs: DataFrame, gone: DataFrame, name: str) -> DataFrame:
-    return docs.join(small(settled(gone.select("doc_id").distinct(), name)), "doc_id", "left_anti").select(docs.columns)
+def _keyed(docs: DataFrame) -> DataFrame:
+    return docs.withColumn("_key", row_key("doc_id", "text"))
 
 
 def _measured(docs: DataFrame) -> DataFrame:
@@ -25,7 +25,8 @@ def _measured(docs: DataFrame) -> DataFrame:
 
 def good_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drops documents that fail the quality rules."""
-    return _without(docs, quality.judged(docs).filter("not kept"), "rejected")
+    rejected = quality.judged(_keyed(docs), id_col="_key").filter("not kept").select("_key").distinct()
+    return _keyed(docs).join(small(settled(rejected, "rejected")), "_key", "left_anti").select(docs.columns)
 
 
 def new_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -34,8 +35,12 @@ def new_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keeps the document with the smallest id of each group of near duplicates."""
-    return _without(docs, ngram_join.similar_groups(docs).filter("doc_id != component_id"), "near-copies")
+    """Keeps the document with the smallest id of each group of near duplicates, and one of rows equal in id and text."""
+    copies = ngram_join.similar_groups(docs).filter("doc_id != component_id").select("doc_id").distinct()
+    left = _keyed(docs.join(small(settled(copies, "near-copies")), "doc_id", "left_anti"))
+    repeated = small(settled(left.groupBy("_key").count().filter("count > 1").select("_key"), "repeated-rows"))
+    once = left.join(repeated, "_key", "left_semi").dropDuplicates(["_key"])
+    return left.join(repeated, "_key", "left_anti").unionByName(once).select(docs.columns)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
