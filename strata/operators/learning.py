@@ -9,11 +9,14 @@ per feature, which is what the fitted weights hold anyway.
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.classification import LinearSVC, LogisticRegression
 from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from strata.functions.numbering import dense_index
 from strata.functions.splits import ROW_KEY, assign_split, hash_unit
@@ -128,6 +131,63 @@ def click_examples(actions: DataFrame, articles: DataFrame, seed: int = 7,
     return examples, vocab
 
 
+def logistic_weights(examples: DataFrame, size: int, reg: float, max_iter: int = 300, tolerance: float = 1e-5) -> np.ndarray:
+    """Weights without intercept that minimise the mean logistic loss plus ``reg / 2`` times their squared norm.
+
+    ``examples`` has a ``label`` (0 or 1) and the distinct features present, ``tag_index``.  Equal
+    examples are counted together.  Each L-BFGS step sums the gradient in tasks, and only vectors
+    of the model's size reach the driver.  Features keep their scale: dividing them by their
+    deviation would multiply the penalty of rare ones with the number of rows, and the steps
+    needed with it.  The weights are within ``tolerance`` of the optimum, as the penalty ensures.
+    """
+    counted = examples.groupBy("tag_index").agg(F.count(F.lit(1)).alias("n"), F.sum("label").alias("ones"))
+    counted = counted.repartition(examples.sparkSession.sparkContext.defaultParallelism).persist()
+    total = counted.agg(F.sum("n")).first()[0]
+    if not total:
+        counted.unpersist()
+        return np.zeros(size)
+
+    def objective(weights: np.ndarray) -> tuple[float, np.ndarray]:
+        def sums(batches):
+            found = np.zeros(size + 1)
+            for batch in batches:
+                tags, n, ones = batch["tag_index"], batch["n"].to_numpy(), batch["ones"].to_numpy()
+                tag, row = tags.flatten().to_numpy(), np.repeat(np.arange(len(n)), tags.value_lengths().to_numpy())
+                margin = np.bincount(row, weights[tag], len(n))
+                found[:size] += np.bincount(tag, (n / (1 + np.exp(-margin)) - ones)[row], size)
+                found[size] += (n * np.logaddexp(0, margin) - ones * margin).sum()
+            yield pa.RecordBatch.from_arrays([pa.array([found.tobytes()])], ["sums"])
+
+        found = sum(np.frombuffer(r["sums"]) for r in counted.mapInArrow(sums, "sums binary").collect()) / total
+        return found[size] + reg / 2 * (weights @ weights), found[:size] + reg * weights
+
+    weights, moves = np.zeros(size), []
+    value, slope = objective(weights)
+    try:
+        for _ in range(max_iter):
+            if np.linalg.norm(slope) <= tolerance * reg:
+                return weights
+            step, shares = slope.copy(), []
+            for moved, bent in reversed(moves):
+                shares.append((moved @ step) / (moved @ bent))
+                step -= shares[-1] * bent
+            if moves:
+                step *= (moves[-1][0] @ moves[-1][1]) / (moves[-1][1] @ moves[-1][1])
+            for (moved, bent), share in zip(moves, reversed(shares)):
+                step += (share - (bent @ step) / (moved @ bent)) * moved
+            length = 1.0
+            while True:
+                new_value, new_slope = objective(weights - length * step)
+                if new_value <= value - 1e-4 * length * (step @ slope) + 1e-13:
+                    break
+                length /= 2
+            moves = [*moves[-19:], (-length * step, new_slope - slope)]
+            weights, value, slope = weights - length * step, new_value, new_slope
+        raise RuntimeError(f"the model has not converged after {max_iter} iterations")
+    finally:
+        counted.unpersist()
+
+
 def click_model_scores(examples: DataFrame, n_features: int, reg: float = 0.01, max_iter: int = 300,
                        keep: tuple[str, ...] = ()) -> DataFrame:
     """Logistic model without intercept on binary tag vectors, fitted on train rows; scores every row.
@@ -136,15 +196,19 @@ def click_model_scores(examples: DataFrame, n_features: int, reg: float = 0.01,
     squared weight norm on unscaled features.  ``keep`` names extra input
     columns to carry into the result.
     """
-    tokens, vectoriser = index_vectors(F.col("tag_index"), None, n_features, "_tok", "features", binary=True)
-    data = vectoriser.transform(examples.select("*", tokens.alias("_tok")))
-    lr = LogisticRegression(featuresCol="features", labelCol="_y", fitIntercept=False, regParam=reg,
-                            elasticNetParam=0.0, standardization=False, maxIter=max_iter, tol=1e-10)
-    train = data.filter(F.col("split") == "train").withColumn("_y", F.col("label").cast("double"))
-    model = finished(lr.fit(train), max_iter)
-    scored = model.transform(data)
-    return scored.select("user_id", "doc_id", "label", "split",
-                         vector_to_array("probability")[1].alias("score"), *keep)
+    weights = logistic_weights(examples.filter(F.col("split") == "train"), n_features, reg, max_iter)
+    columns = ["user_id", "doc_id", "label", "split"]
+    given = examples.select(*columns, *keep, F.col("tag_index").alias("_tags"))
+    schema = StructType([*given.schema.fields[:-1], StructField("score", DoubleType())])
+
+    def score(batches):
+        for batch in batches:
+            tags = batch["_tags"]
+            row = np.repeat(np.arange(len(tags)), tags.value_lengths().to_numpy())
+            scores = 1 / (1 + np.exp(-np.bincount(row, weights[tags.flatten().to_numpy()], len(tags))))
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(scores)], schema.names)
+
+    return given.mapInArrow(score, schema).select(*columns, "score", *keep)
 
 
 # --- credit scoring -------------------------------------------------------------------------------

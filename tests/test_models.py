@@ -238,6 +238,24 @@ def test_click_model_scores_are_the_penalised_optimum(spark, small_root):
     assert np.allclose(again, got["score"].to_numpy(), rtol=1e-3, atol=1e-6)
 
 
+def test_click_model_converges_with_rare_tags(spark):
+    """Made-up examples: a tag in one of 100,000 rows must not keep the fit from its optimum."""
+    from strata.operators import learning
+
+    rows = spark.range(400_000).select(
+        F.col("id").cast("string").alias("user_id"), F.lit("d").alias("doc_id"), F.lit("train").alias("split"),
+        F.pmod(F.xxhash64("id"), F.lit(3)).cast("int").alias("_d"), (F.floor(F.log2(F.col("id") + 1))).cast("int").alias("_t"),
+        "id").select("user_id", "doc_id", "split", (F.col("_d") == 0).cast("int").alias("label"), F.sort_array(F.array_distinct(F.array(
+            F.col("_t"), (20 + F.floor(F.sqrt(F.col("id")))).cast("int"), (700 + F.floor(F.pow(F.pmod(F.xxhash64("id", F.lit(1)), F.lit(8000)) / 8000, F.lit(6)) * 3000)).cast("int")))).alias("tag_index"))
+    got = learning.click_model_scores(rows, 3701, keep=("tag_index",)).groupBy("tag_index").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("label").alias("ones"), F.first("score").alias("score")).toPandas()
+    w = np.zeros(3701)
+    for tags, n, ones, score in got.itertuples(index=False):
+        w[list(tags)] += (ones - n * score) / (400_000 * 0.01)
+    again = [1 / (1 + np.exp(-w[list(tags)].sum())) for tags in got["tag_index"]]
+    assert np.allclose(again, got["score"], rtol=1e-3)
+
+
 def test_saved_centres_keep_values_and_numbers(spark, tmp_path):
     centres = [[0.1, 1 / 3], [0.5, 0.0], [0.5, 0.25]]
     vx.save_centres(spark, centres, f"{tmp_path}/model")
