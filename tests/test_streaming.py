@@ -61,6 +61,25 @@ def test_valid_clicks_stream_resumes(spark, small_root):
     assert _same(got, want)
 
 
+def test_clicks_wait_for_their_impression(spark):
+    # made-up log: times before 1970, clicks that arrive first, repeated rows, and a click of another day
+    from strata.sources.tables import SCHEMAS
+
+    folder, state = tempfile.mkdtemp(prefix="inc-waiting-"), tempfile.mkdtemp(prefix="state-")
+    at = pd.Timestamp("2024-01-01")
+
+    def arrive(name, rows):
+        log = pd.DataFrame([("u", "d", action, f"{day}120000000", "ip", at) for action, day in rows], columns=SCHEMAS["actions"].names)
+        _publish(spark, [(f"{folder}/{name}.parquet", log, "actions")], 1)
+        jobs.valid_clicks_stream_job(spark, folder, state)
+        return sorted((str(r.day), r.action) for r in spark.read.schema(jobs._VALID_OUT).parquet(f"{state}/validated").collect())
+
+    assert arrive("a", [(1, "19650301"), (1, "19650301"), (1, "20240302")]) == []
+    seen = [("1965-03-01", 0)] * 2 + [("1965-03-01", 1)] * 2
+    assert arrive("b", [(0, "19650301"), (0, "19650301")]) == seen
+    assert arrive("c", [(1, "19650301"), (0, "19650301")]) == sorted([*seen, ("1965-03-01", 0), ("1965-03-01", 1)])
+
+
 def test_dau_late_cutoff_infinite_bound_equals_batch(spark, small_root):
     folder, staged = _increments(spark, small_root, "actions", ["received_at"], 3)
     state = tempfile.mkdtemp(prefix="state-")
