@@ -1,8 +1,8 @@
 """Token classifiers that live in tables: naive Bayes, and linear machines that vote.
 
-A fitted model is a folder with one row per token, so neither fitting nor
-scoring ever holds the vocabulary in one place, and whoever has the folder can
-score new texts: ``naive_bayes_predict`` and ``vote`` take nothing else.
+A fitted model is a folder with one row per token, so scoring never needs the
+vocabulary in one place, and whoever has the folder can score new texts:
+``naive_bayes_predict`` and ``vote`` take nothing else.
 """
 
 from __future__ import annotations
@@ -14,12 +14,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.operators import hinge
 from strata.session import new_output_dir
 
 # Weights up to which a model is broadcast to the texts; beyond it Spark joins by shuffling.
 LIGHT_WEIGHTS = 4_000_000
-# Rows of one pair that a task solves together.
-BLOCK_ROWS = 20_000
+# Rows of one pair that are packed together.
+BLOCK_ROWS = 5_000
 
 
 def token_scores(rows: DataFrame, key: list[str], terms: DataFrame, size: int) -> DataFrame:
@@ -70,98 +71,25 @@ def hinge_weights(rows: DataFrame, pair: list[str], reg: float, tolerance: float
     ``rows`` has the ``pair``, a ``row`` number that is unique within it, ``sign`` (-1 or
     1) and ``tokens``.  Each machine minimises its rows' mean hinge loss plus
     ``reg / 2`` times the squared length of its weights, to within ``tolerance``.
-
-    The rows of a pair are dealt into blocks of bounded size.  In each round
-    every block improves its own dual variables by coordinate ascent, careful
-    enough that the changes of all blocks add up, and the changes are summed
-    per token.  The duality gap tells when the optimum is reached; a pair with
-    one block is there after one round.
+    The vocabulary and the weights are on the driver while they are fitted.
     """
     spark, out = rows.sparkSession, new_output_dir(rows.sparkSession, "hinge_weights")
-    sizes = rows.groupBy(*pair).agg(F.count(F.lit(1)).alias("n"))
-    blocks = F.ceil(F.col("n") / BLOCK_ROWS)
-    dealt = rows.join(F.broadcast(sizes), pair).select(
-        *pair, F.pmod(F.xxhash64("row"), blocks).alias("block"), blocks.alias("blocks"), "n", "row", "sign", "tokens")
-    dealt.write.parquet(f"{out}/rows")
-    dealt = spark.read.parquet(f"{out}/rows")
-    keys = [*pair, "block"]
-    places = dealt.select(*keys).distinct()
-    # State: a row's dual variable has a row number, a token's weight has a token.
-    fields = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in places.schema.fields)
-    schema = f"{fields}, row long, token string, value double, loss double"
-    state = spark.createDataFrame([], schema)
-    weights = state.select(*pair, "token", F.col("value").alias("weight"))
-
-    def ascend(group: tuple, rows: pa.Table, state: pa.Table) -> pa.Table:
-        import numpy as np
-        import pyarrow as pa
-
-        n, parts = rows["n"][0].as_py(), rows["blocks"][0].as_py()
-        order = np.argsort(rows["row"].to_numpy())
-        number, sign = rows["row"].to_numpy()[order], rows["sign"].to_numpy()[order].astype(float)
-        encoded = rows["tokens"].combine_chunks().flatten().dictionary_encode()
-        tokens, codes = encoded.dictionary, encoded.indices.to_numpy()
-        ends = np.cumsum([len(t) for t in rows["tokens"].to_pylist()])
-        texts = [np.unique(codes[b:e], return_counts=True) for b, e in zip([0, *ends[:-1]], ends)]
-        texts = [(at, count.astype(float)) for at, count in (texts[i] for i in order)]
-        w, a = np.zeros(len(tokens)), np.zeros(len(texts))
-        place = {t: i for i, t in enumerate(tokens.to_pylist())}
-        for row, token, value in zip(*(state[c].to_pylist() for c in ("row", "token", "value"))):
-            if token is None:
-                a[np.searchsorted(number, row)] = value
-            elif token in place:
-                w[place[token]] = value
-        before, old = w.copy(), a.copy()
-        loss = sum(max(0.0, 1 - y * float(w[at] @ x)) for (at, x), y in zip(texts, sign)) - a.sum()
-        step = parts / (reg * n)  # all blocks may move the same weight, so each reckons with all moving alike
-        squares = np.array([x @ x for _, x in texts])
-        rng, active, whole = np.random.default_rng(0), np.arange(len(texts)), True
-        while True:
-            largest, moving = 0.0, []
-            for i in rng.permutation(active):
-                at, x = texts[i]
-                slope = 1 - sign[i] * (w[at] @ x)
-                new = min(1.0, max(0.0, a[i] + slope / (step * squares[i])))
-                change = new - a[i]
-                if change:
-                    w[at] += change * sign[i] * step * x
-                    a[i] = new
-                elif abs(slope) > 1e-3:
-                    continue  # at its bound, and pushed against it
-                moving.append(i)
-                largest = max(largest, abs(change) * step * squares[i])
-            if largest < tolerance and whole:
-                break
-            # Rows at their bounds rest until the others stand still.
-            whole = largest < tolerance or not moving
-            active = np.arange(len(texts)) if whole else np.array(moving)
-        moved = (w - before) / parts
-        used = np.flatnonzero(moved)
-        count, tokens = len(texts) + len(used) + 1, tokens.take(pa.array(used))
-        none = [None]
-        return pa.table({
-            **{name: pa.array([value.as_py()] * count, value.type) for name, value in zip(keys, group)},
-            "row": pa.array([*number.tolist(), *none * (len(used) + 1)], pa.int64()),
-            "token": pa.array([*none * len(texts), *tokens.to_pylist(), None], pa.string()),
-            "value": pa.array([*a.tolist(), *moved[used].tolist(), None], pa.float64()),
-            "loss": pa.array([*none * (count - 1), loss / n], pa.float64())})
-
-    turn = 0
-    while True:
-        sent = state.union(weights.join(places, pair).select(*keys, F.lit(None).cast("long"), "token", "weight", F.lit(None).cast("double")))
-        dealt.groupBy(*keys).cogroup(sent.groupBy(*keys)).applyInArrow(ascend, schema).write.parquet(f"{out}/step-{turn}")
-        step = spark.read.parquet(f"{out}/step-{turn}")
-        # The gap of the weights that this round started from.
-        lengths = weights.groupBy(*pair).agg(F.sum(F.col("weight") ** 2).alias("square"))
-        gaps = step.groupBy(*pair).agg(F.sum("loss").alias("loss")).join(lengths, pair, "left")
-        gap = gaps.agg(F.max(F.col("loss") + reg * F.coalesce("square", F.lit(0.0)))).first()[0]
-        if gap is None or gap <= tolerance:
-            return weights
-        changes = step.filter(F.col("token").isNotNull()).select(*pair, "token", F.col("value").alias("weight"))
-        weights.union(changes).groupBy(*pair, "token").agg(F.sum("weight").alias("weight")).write.parquet(f"{out}/weights-{turn}")
-        weights = spark.read.parquet(f"{out}/weights-{turn}")
-        state = step.filter(F.col("row").isNotNull())
-        turn += 1
+    pairs = rows.select(*pair).distinct().orderBy(*pair).collect()
+    fields = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in rows.select(*pair).schema.fields)
+    table = spark.createDataFrame([(*p, i) for i, p in enumerate(pairs)], f"{fields}, machine int")
+    vocabulary = rows.select(F.explode("tokens").alias("token")).distinct().orderBy("token").toArrow()["token"].combine_chunks()
+    numbered = rows.join(F.broadcast(table), pair).select("machine", "row", "sign", F.col("tokens").alias("terms"))
+    fitted = hinge.fit(numbered, len(vocabulary), reg, tolerance, vocabulary=vocabulary, block_rows=BLOCK_ROWS)
+
+    def lay_out(batches):
+        for batch in batches:
+            for i, machine in enumerate(batch["machine"].to_pylist()):
+                used = np.flatnonzero(fitted[machine])
+                own = [c.take(pa.array([i] * len(used), pa.int32())) for c in batch.columns[:-1]]
+                yield pa.RecordBatch.from_arrays([*own, vocabulary.take(pa.array(used)), pa.array(fitted[machine][used])], [*pair, "token", "weight"])
+
+    table.mapInArrow(lay_out, f"{fields}, token string, weight double").write.parquet(f"{out}/weights")
+    return spark.read.parquet(f"{out}/weights")
 
 
 def vote(spark: SparkSession, path: str, rows: DataFrame, key: list[str]) -> DataFrame:

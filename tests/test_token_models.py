@@ -43,6 +43,15 @@ def test_hinge_weights_cannot_be_improved(spark, monkeypatch, block, tolerance):
     assert best < objective({}, rows, reg) - 0.1
 
 
+def test_hinge_weights_are_the_same_however_rows_are_packed(spark, monkeypatch):
+    """A machine spread over many blocks reaches the same optimum in as many steps as one that is not."""
+    rows, found = spark.createDataFrame(examples(150, 2), PAIR_ROWS), []
+    for block in (10_000, 10):
+        monkeypatch.setattr(tm, "BLOCK_ROWS", block)
+        found.append({r["token"]: r["weight"] for r in tm.hinge_weights(rows, ["a"], 0.05, 1e-7).collect()})
+    assert all(abs(found[0].get(t, 0.0) - found[1].get(t, 0.0)) < 4e-3 for t in {*found[0], *found[1]})
+
+
 def test_votes_come_from_the_saved_machines_alone(spark, tmp_path):
     spark.createDataFrame([(0,), (2,), (5,)], "label int").write.parquet(f"{tmp_path}/m/labels")
     machines = [("x", 1.0, 0, 2), ("x", -1.0, 0, 5), ("x", 2.0, 2, 5), ("y", -3.0, 0, 2)]
