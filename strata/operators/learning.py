@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import LinearSVC, LogisticRegression
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
@@ -21,6 +21,7 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 from strata.functions.numbering import dense_index
 from strata.functions.splits import ROW_KEY, assign_split, hash_unit
 from strata.functions.text import keyword_tags, split_nonempty, trimmed
+from strata.operators import hinge
 from strata.operators.engagement import article_keywords
 
 # App categories in label order: a category's label is its 0-based position.
@@ -280,57 +281,31 @@ def class_pair_rows(labelled: DataFrame, key: list[str]) -> DataFrame:
     )
 
 
-def pairwise_svm(pair_rows: DataFrame, vocab_size: int, seed: int = 11, reg: float = 0.01,
-                 max_iter: int = 200) -> DataFrame:
+def pairwise_svm(pair_rows: DataFrame, vocab_size: int, seed: int = 11, reg: float = 0.01) -> DataFrame:
     """One linear SVM per class pair on its own 70/30 split; held-out AUC of the raw margin per pair.
 
-    The per-pair problems (hinge loss, no intercept, no scaling, L2 penalty
-    ``reg``) are solved as one block-separable ``LinearSVC`` fit: pair ``p``
-    owns its own block of features (one per term its rows use, numbered
-    densely per (pair, term)), each of its training rows weighs ``1 / n_p``
-    and the joint penalty is ``reg / P``.  The joint objective is then
-    ``(1 / P)`` times the sum of the per-pair objectives, so its optimum is
-    every pair's own optimum, and one distributed optimisation replaces ``P``
-    sequential ones.  ``vocab_size`` is kept for callers; blocks are sized by
-    the terms actually used.
+    Each machine (hinge loss, no intercept, no scaling, L2 penalty ``reg``) is
+    fitted to its optimum, all of them in the same jobs.  Pairs need both
+    classes among their training rows.
     """
     from strata.operators.evaluation import roc_auc
 
-    spark = pair_rows.sparkSession
-    split = assign_split(hash_unit(F.col(ROW_KEY), F.col("class_a"), F.col("class_b"), seed=seed),
-                         [("train", 0.7), ("test", 0.3)])
-    rows = pair_rows.select("*", split.alias("split"))
-    # pairs with both labels among their training rows; at most (classes choose 2) rows
-    trainable = (rows.filter(F.col("split") == "train").groupBy("class_a", "class_b")
-                 .agg(F.countDistinct("binary_label").alias("k"), F.count(F.lit(1)).alias("n_train"))
-                 .filter(F.col("k") == 2).orderBy("class_a", "class_b").collect())
-    if not trainable:
-        return spark.createDataFrame([], "class_a int, class_b int, n_pos bigint, n_neg bigint, auc double")
-    n_pairs = len(trainable)
-    table = spark.createDataFrame(
-        [(r["class_a"], r["class_b"], i, 1.0 / r["n_train"]) for i, r in enumerate(trainable)],
-        "class_a int, class_b int, _pair int, _w double")
-    blocked = rows.join(F.broadcast(table), ["class_a", "class_b"]) \
-        .withColumn("_rid", F.monotonically_increasing_id())
-    # a pair's block only needs the terms its rows use: number (pair, term) densely, so the joint
-    # model holds sum over pairs of their own vocabularies rather than pairs x V weights
-    terms = blocked.select("_rid", "_pair", F.explode(F.arrays_zip(F.col("term_index").alias("t"),
-                                                                   F.col("term_count").alias("c"))).alias("e"))
-    terms = terms.select("_rid", "_pair", F.col("e.t").alias("t"), F.col("e.c").alias("c"))
-    feature_ids = dense_index(terms, ["_pair", "t"], "_f", start=0)
-    n_features = feature_ids.count()
-    regrouped = (terms.join(feature_ids, ["_pair", "t"]).groupBy("_rid")
-                 .agg(F.sort_array(F.collect_list(F.struct("_f", "c"))).alias("_fc")))
-    compact = blocked.join(regrouped, "_rid").select(
-        "class_a", "class_b", "binary_label", "split", "_w",
-        F.transform("_fc", lambda p: p["_f"]).alias("_idx"), F.transform("_fc", lambda p: p["c"]).alias("_cnt"))
-    tokens, vectoriser = index_vectors(F.col("_idx"), F.col("_cnt"), n_features, "_tok", "features")
-    data = vectoriser.transform(compact.select("*", tokens.alias("_tok"))) \
-        .withColumn("_y", F.col("binary_label").cast("double"))
-    svm = LinearSVC(featuresCol="features", labelCol="_y", weightCol="_w", fitIntercept=False,
-                    standardization=False, regParam=reg / n_pairs, maxIter=max_iter)
-    model = svm.fit(data.filter(F.col("split") == "train"))
-    scored = model.transform(data.filter(F.col("split") == "test")).select(
-        "class_a", "class_b", "_y", vector_to_array("rawPrediction")[1].alias("margin"))
-    result = roc_auc(scored, "margin", "_y", by=["class_a", "class_b"])
-    return result.select(F.col("class_a").cast("int"), F.col("class_b").cast("int"), "n_pos", "n_neg", "auc")
+    spark, pair = pair_rows.sparkSession, ["class_a", "class_b"]
+    split = assign_split(hash_unit(F.col(ROW_KEY), *pair, seed=seed), [("train", 0.7), ("test", 0.3)])
+    terms = F.flatten(F.transform(F.arrays_zip(F.col("term_index").alias("i"), F.col("term_count").alias("c")),
+                                  lambda t: F.array_repeat(t["i"], t["c"].cast("int"))))
+    rows = pair_rows.select(*pair, F.col(ROW_KEY).alias("row"), "binary_label", terms.alias("terms"), split.alias("split"))
+    train = rows.filter(F.col("split") == "train")
+    # At most one row per pair of classes.
+    both = train.groupBy(*pair).agg(F.countDistinct("binary_label").alias("k")).filter(F.col("k") == 2).orderBy(*pair).collect()
+    table = F.broadcast(spark.createDataFrame([(r["class_a"], r["class_b"], i) for i, r in enumerate(both)], "class_a int, class_b int, machine int"))
+    fitted = hinge.fit(train.join(table, pair).select("machine", "row", (2 * F.col("binary_label") - 1).alias("sign"), "terms"), vocab_size, reg)
+
+    def score(batches):
+        for batch in batches:
+            margins = [float(fitted[m][t].sum()) for m, t in zip(batch["machine"].to_pylist(), batch["terms"].to_numpy(zero_copy_only=False))]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(margins, pa.float64())], [*pair, "binary_label", "margin"])
+
+    scored = rows.filter(F.col("split") == "test").join(table, pair).select(*pair, "binary_label", "machine", "terms").mapInArrow(
+        score, "class_a int, class_b int, binary_label int, margin double")
+    return roc_auc(scored, "margin", "binary_label", by=pair)
