@@ -70,3 +70,12 @@ def test_suggestions_come_from_the_saved_rules_alone(spark, root):
 def test_small_tables_use_a_minimum_count_of_three(spark):
     assert pt.min_set_count("0.005", 150) == 3 and pt.min_set_count("0.05", 150) == 8 and pt.min_set_count("0.005", 401) == 3
     assert pt.min_set_count("0.001", 401) == 1
+
+
+def test_baskets_that_agree_in_frequent_items_are_mined_as_one(spark):
+    rows = [(["a", "b", f"rare{i}"],) for i in range(50)] + [(["b", "a"],), (["a"],), (["c", "b", "a"],), ([None, "c", "b"],)]
+    baskets = spark.createDataFrame(rows, "items array<string>").repartition(7)
+    parts = pt.frequent_parts(baskets, ["b", "a", "c"]).collect()
+    assert sorted((r["rest"], r["n"]) for r in parts) == [([0, 1], 51), ([0, 1, 2], 1), ([0, 2], 1)]
+    found = {tuple(r["items"]): r["freq"] for r in pt.frequent_itemsets(baskets, 2).collect() if r["items"] != [None]}
+    assert found == {("a",): 53, ("b",): 53, ("c",): 2, ("a", "b"): 52, ("b", "c"): 2}
