@@ -7,6 +7,7 @@ no single-task window) and mapped back afterwards.
 
 from __future__ import annotations
 
+import math
 from functools import reduce
 from itertools import product
 
@@ -20,6 +21,12 @@ from strata.functions.splits import ROW_KEY, assign_split, hash_unit
 from strata.operators.evaluation import rating_rmse
 from strata.session import new_output_dir
 
+# Item blocks of a fit in the grid search: at least so many, and more where one would hold more ratings than this.
+MIN_ITEM_BLOCKS = 3
+BLOCK_RATINGS = 10_000_000
+# Items up to which their factors are broadcast, some 10 MB.
+FEW_ITEMS = 200_000
+
 
 def split_ratings(ratings: DataFrame, parts: list[tuple[str, float]], seed: int) -> DataFrame:
     """Adds ``split``, drawn per row from the row key and seed (partition-independent)."""
@@ -51,9 +58,9 @@ def with_dense_ids(df: DataFrame, users: DataFrame, items: DataFrame) -> DataFra
     return df.join(users, "user_id").join(items, "movie_id")
 
 
-def als_estimator(rank: int, max_iter: int, reg: float, seed: int = 42) -> ALS:
+def als_estimator(rank: int, max_iter: int, reg: float, seed: int = 42, item_blocks: int = 10) -> ALS:
     return ALS(rank=rank, maxIter=max_iter, regParam=reg, userCol="u", itemCol="i", ratingCol="rating",
-               coldStartStrategy="nan", seed=seed, implicitPrefs=False, nonnegative=False)
+               coldStartStrategy="nan", seed=seed, implicitPrefs=False, nonnegative=False, numItemBlocks=item_blocks)
 
 
 def predict(model: ALSModel, test: DataFrame) -> DataFrame:
@@ -61,6 +68,16 @@ def predict(model: ALSModel, test: DataFrame) -> DataFrame:
     return model.transform(test).withColumn("prediction", F.col("prediction").cast("double"))
 
 
+def predict_in_place(model: ALSModel, test: DataFrame) -> DataFrame:
+    """What ``predict`` returns, without moving ``test`` again for its items: where their factors are few, they go to the rows."""
+    users = model.userFactors.select(F.col("id").alias("u"), F.col("features").alias("_user"))
+    items = model.itemFactors.select(F.col("id").alias("i"), F.col("features").alias("_item"))
+    few = items.limit(FEW_ITEMS + 1).count() <= FEW_ITEMS
+    product = F.aggregate(F.zip_with("_user", "_item", lambda a, b: a * b), F.lit(0.0).cast("float"), lambda t, x: (t + x).cast("float"))
+    return test.join(users, "u", "left").join(F.broadcast(items) if few else items, "i", "left").select(
+        *test.columns, F.coalesce(product.cast("double"), F.lit(float("nan"))).alias("prediction"))
+
+
 def mean_baseline(train: DataFrame, test: DataFrame) -> DataFrame:
     """Mean training rating and the test RMSE of always predicting it (all test rows)."""
     mean = train.agg(F.avg(F.col("rating").cast("double"))).first()[0]
@@ -79,6 +96,11 @@ def grid_search(train: DataFrame, validation: DataFrame, ranks, regs, iters, see
     Cells are independent fits, so up to ``parallelism`` run as concurrent
     Spark jobs.  The first cell (in grid order) with the lowest validation
     RMSE wins; it is not refitted.  Only the best model so far is kept.
+
+    In every iteration each user's factors are sent to every block of items, so
+    there are no more blocks than the cores and the size of a block need.  The
+    models start from user factors alone and do not depend on these blocks.
+    The validation rows are dealt by user once for all cells.
     """
     import threading
     from concurrent.futures import ThreadPoolExecutor
@@ -86,19 +108,25 @@ def grid_search(train: DataFrame, validation: DataFrame, ranks, regs, iters, see
     cells = list(product(ranks, regs, iters))
     lock = threading.Lock()
     best: dict = {}
+    blocks = max(MIN_ITEM_BLOCKS, math.ceil(train.count() / BLOCK_RATINGS))
+    partitions = int(validation.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    validation = validation.select("u", "i", "rating").repartition(partitions, "u").persist()
 
     def fit(indexed):
         i, (rank, reg, it) = indexed
-        model = als_estimator(rank, it, reg, seed).fit(train)
-        r = rating_rmse(predict(model, validation)).first()
+        model = als_estimator(rank, it, reg, seed, blocks).fit(train)
+        r = rating_rmse(predict_in_place(model, validation)).first()
         rmse = r["rmse"]
         with lock:
             if rmse is not None and ("key" not in best or (rmse, i) < best["key"]):
                 best["key"], best["model"] = (rmse, i), model
         return rank, float(reg), it, rmse, r["n_scored"]
 
-    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        results = list(pool.map(fit, enumerate(cells)))
+    try:
+        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+            results = list(pool.map(fit, enumerate(cells)))
+    finally:
+        validation.unpersist()
     return results, best.get("model")
 
 

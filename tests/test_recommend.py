@@ -118,3 +118,14 @@ def test_coverage_counts_ratings_with_trained_user_and_movie(spark, small_root):
     whole = {r.split: r for r in movies.als_user_coverage(spark, small_root).collect()}
     assert sum(r.n_ratings for r in whole.values()) == read_table(spark, small_root, "ratings").count()
     assert whole["train"].coverage == 1.0
+
+
+def test_item_blocks_leave_the_model_as_it_is_and_rows_are_scored_in_place(spark):
+    # made-up ratings
+    rows = [(u, i, float((u * 7 + i * 3) % 5)) for u in range(40) for i in range(15) if (u * i) % 3 != 1]
+    train = spark.createDataFrame(rows, "u int, i int, rating float")
+    test = spark.createDataFrame([(1, 3, 2.0), (1, 99, 2.0), (77, 3, 1.0), (5, 14, 0.0)], "u int, i int, rating float")
+    many, few = (rc.als_estimator(4, 5, 0.1, item_blocks=blocks).fit(train) for blocks in (10, 3))
+    expected = {(r.u, r.i): r.prediction for r in rc.predict(many, test).collect()}
+    got = {(r.u, r.i): r.prediction for r in rc.predict_in_place(few, test).collect()}
+    assert got == pytest.approx(expected, rel=1e-3, nan_ok=True) and sum(p != p for p in got.values()) == 2
