@@ -137,7 +137,8 @@ def _compared(blocks: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         a, b = map(np.concatenate, zip(*found)) if found else (np.zeros(0, np.int64),) * 2
         yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
 
-    rows = blocks.join(sets, "content").repartition("block").sortWithinPartitions("block")
+    # The n-grams are moved once, to their blocks, while the list of blocks can be sent to where they are.
+    rows = sets.join(small(settled(blocks, "blocks"), SMALL_KEYS), "content").repartition("block").sortWithinPartitions("block")
     return rows.select("block", "content", "left", "grams").mapInArrow(run, "a long, b long")
 
 
@@ -150,11 +151,16 @@ def _range(parts: str) -> Column:
 
 
 def candidates(held: DataFrame) -> DataFrame:
-    """``pivot`` and ``content``: each set of ``held`` (content, keys) with the pivot of every key that it shares with others."""
+    """``pivot`` and ``content``: each set of ``held`` (content, keys) with the pivot of every key that it shares with others.
+
+    Most shared keys have two uses, and counting them already tells whose; only the others are looked up again.
+    """
     keyed = held.select("content", F.explode("keys").alias("key"))
     shared = settled(keyed.groupBy("key").agg(F.min("content").alias("a"), F.max("content").alias("b"), F.count(F.lit(1)).alias("uses"))
-                     .filter("a < b").select("key", "uses"), "shared-keys")
-    members = settled(keyed.join(small(shared, SMALL_KEYS), "key").distinct(), "members")
+                     .filter("a < b"), "shared-keys")
+    often = keyed.join(small(shared.filter("uses > 2").select("key", "uses"), SMALL_KEYS), "key").distinct()
+    twice = shared.filter("uses = 2").select("key", F.explode(F.array("a", "b")).alias("content"), "uses")
+    members = settled(often.select(twice.columns).union(twice), "members")
     weights = members.groupBy("content").agg(F.sum("uses").alias("weight"))
     pivots = settled(members.join(weights, "content").groupBy("key").agg(
         F.max(F.struct("weight", "content"))["content"].alias("pivot")), "pivots")
@@ -205,7 +211,10 @@ def linked_groups(docs: DataFrame, keys_of: Callable[[np.ndarray, np.ndarray], t
 
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text).alias("_text")).join(
         small(heads.select("id").distinct(), SMALL_KEYS), "id").select("_text")
-    sets = settled(texts.mapInArrow(sets_of, sets_schema).dropDuplicates(["content"]), "gram-sets")
+    sets = settled(texts.mapInArrow(sets_of, sets_schema), "gram-sets")
+    # Only rows that repeat an id can give a set twice.
+    if not sets.groupBy("content").count().filter("count > 1").isEmpty():
+        sets = settled(sets.dropDuplicates(["content"]), "gram-sets")
 
     clusters = settled(pairs.groupBy("pivot").agg(F.ceil(F.count(F.lit(1)) / BLOCK_SETS).alias("parts")), "clusters")
     dealt = pairs.join(small(clusters, SMALL_KEYS), "pivot")

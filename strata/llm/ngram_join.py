@@ -24,10 +24,10 @@ from strata.llm.linking import linked_groups
 
 
 def _size_classes(largest: int, percent: int) -> np.ndarray:
-    """Smallest set size of each class; similar sets are in the same or in neighbouring classes."""
+    """Smallest set size of each class, at least doubling; similar sets are in the same or in neighbouring classes."""
     lows = [1]
     while lows[-1] <= largest:
-        lows.append(lows[-1] * 100 // percent + 1)
+        lows.append(max(2 * lows[-1], lows[-1] * 100 // percent + 1))
     return np.array(lows)
 
 
@@ -36,38 +36,40 @@ def signatures(gram: np.ndarray, bounds: np.ndarray, percent: int) -> tuple[np.n
 
     Each differing n-gram spoils one fragment.  So among any fragments that are
     one more than the n-grams that may differ, one is the same in a similar
-    text, and a text needs only its largest ones, which hardly ever agree by
-    chance.  The limit is a size, and of two similar texts the one with the
-    lower limit also has what the other relies on.
+    text, and a text needs only its first ones in an order that all texts
+    share: by size, then by signature.  Large ones hardly ever agree by chance.
+    Of two similar texts, the one that goes further down this order also has
+    what the other relies on.
+
+    The size class of the smaller text of a pair says how the order of n-grams
+    is cut.  Only texts near the lower end of their class can be similar to one
+    of the class below, and need its fragments too.
     """
     sizes = np.diff(bounds)
     doc = np.repeat(np.arange(len(sizes)), sizes)
     share, value = (gram >> np.uint64(11)) / 2.0**53, mix(gram)
     lows = _size_classes(int(sizes.max(initial=1)), percent)
-    own = np.searchsorted(lows, sizes, side="right") - 1
+    own = np.maximum(np.searchsorted(lows, sizes, side="right") - 1, 0)
     out_doc, out = [], []
-    for lower in (0, 1):  # as the smaller or equal, then as the larger set of a pair of neighbouring classes
+    for lower in (0, 1):  # with texts whose smaller one is of the own class, then of the class below
         scheme = np.maximum(own - lower, 0)
-        most = lows[np.minimum(scheme + 1, len(lows) - 1)] - 1
-        differ = most * (100 - percent) // percent
-        # With half as many again as needed, the largest ones have about the average size.
-        pieces = np.where(differ > 0, differ + 2 + differ // 2, 1)
-        joins = (sizes > 0) & (own >= lower)
+        most = lows[scheme + 1] - 1
+        joins = (sizes > 0) & (own >= lower) & (100 * most >= percent * sizes)
+        differ = np.minimum(sizes, most) * (100 - percent) // percent
+        # With half as many again as the largest texts of the class need, the first ones have about the average size.
+        spoilt = most * (100 - percent) // percent
+        pieces = np.where(spoilt > 0, spoilt + 2 + spoilt // 2, 1)
         used = joins[doc]
         d, piece = doc[used], (share[used] * pieces[doc[used]]).astype(np.int64)
         first = np.flatnonzero(np.append(True, (d[1:] != d[:-1]) | (piece[1:] != piece[:-1]))) if len(d) else np.zeros(0, np.int64)
         sums = np.add.reduceat(value[used], first) if len(first) else np.zeros(0, np.uint64)
         held = np.diff(np.append(first, len(d)))
         d, piece = d[first], piece[first]
-        order = np.lexsort((-held, d))
-        rank = np.empty(len(d), np.int64)
-        rank[order] = np.arange(len(d)) - np.searchsorted(d, d)[order]
-        least = np.zeros(len(sizes), np.int64)
-        last = rank == differ[d]
-        least[d[last]] = held[last]
-        large = held >= least[d]
-        out_doc.append(d[large])
-        out.append(mix(sums + mix(scheme[d].astype(np.uint64) << np.uint64(32) | piece.astype(np.uint64)))[large])
+        signature = mix(sums + mix(scheme[d].astype(np.uint64) << np.uint64(32) | piece.astype(np.uint64)))
+        order = np.lexsort((signature, -held, d))
+        needed = order[np.arange(len(d)) - np.searchsorted(d, d) <= differ[d]]
+        out_doc.append(d[needed])
+        out.append(signature[needed])
         # Where all fragments that must agree could be empty ones, these count as well.
         empty = pieces - np.bincount(d, minlength=len(sizes))
         for i in np.flatnonzero(joins & (empty >= pieces - differ)):

@@ -56,6 +56,24 @@ def test_similar_groups_equal_brute_force(spark, groups, n, percent):
     assert found == {i: (len(s), g) for i, (s, g) in enumerate(zip(sets, group))}
 
 
+@pytest.mark.parametrize("percent", [80, 90])
+def test_similar_sets_share_one_of_few_signatures(percent):
+    rng = np.random.default_rng(percent)
+    sets = []
+    for size in [*range(1, 60), *range(60, 2000, 37)]:
+        whole = rng.integers(0, 2**64, size, np.uint64, endpoint=False)
+        least = -(-size * percent // 100)  # as few n-grams as a similar set can have
+        rest = rng.permutation(whole)
+        shared = -(-2 * percent * size // (100 + percent))  # the same size, as few in common as similar sets can have
+        other = np.append(rest[:shared], rng.integers(0, 2**64, size - shared, np.uint64, endpoint=False))
+        sets += [whole, rest[:least], other]
+    grams = [np.sort(s) for s in sets]
+    doc, key = ngram_join.signatures(np.concatenate(grams), np.cumsum([0, *map(len, grams)]), percent)
+    found = [set(key[doc == i].tolist()) for i in range(len(sets))]
+    assert all(found[i] & found[i + 1] and found[i] & found[i + 2] for i in range(0, len(sets), 3))
+    assert len(key) < 1.5 * sum(len(s) * (100 - percent) / percent + 1 for s in sets)
+
+
 def test_large_groups_of_edited_copies_equal_brute_force(spark, monkeypatch):
     monkeypatch.setattr("strata.llm.linking.BLOCK_SETS", 16)  # so that small groups are dealt over many blocks
     rng = random.Random(3)
