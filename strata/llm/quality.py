@@ -145,8 +145,7 @@ def robust_distances(rows: DataFrame) -> DataFrame:
     up to the floor that keeps constant statistics harmless, so the steps come
     to an end: when every group's estimate stands still.
     """
-    rows = settled(rows, "features")
-    every = _levels(rows)
+    every = _levels(settled(rows.select(*FEATURES, "_group", "_lang"), "features"))
     size, names = range(len(FEATURES)), [*FEATURES]
     centre = every.groupBy("_group").agg(*(F.percentile_approx(f, 0.5).alias(f"m{i}") for i, f in enumerate(FEATURES)))
     centre = settled(centre, "medians")
@@ -176,15 +175,17 @@ def robust_distances(rows: DataFrame) -> DataFrame:
 
 
 def judged(docs: DataFrame, id_col: str = "doc_id", text: str = "text", lang: str = "lang", source: str = "source",
-           max_distance: float = MAX_DISTANCE) -> DataFrame:
+           max_distance: float = MAX_DISTANCE, keep: tuple[str, ...] = ()) -> DataFrame:
     """Id, language and source of each row, with the statistics, ``base_failed``, ``distance`` and ``kept``.
 
+    ``keep`` names more columns of ``docs`` to carry into the result.
+
     Texts of fewer than ``MIN_WORDS`` words (null and empty ones too) or with
     more than ``MAX_REPEATED_PERCENT`` % repeated words fail the base rules;
     they have no distance and do not shape any estimate.  Null languages and
     sources are values of their own.
     """
-    rows = settled(statistics(docs.select(id_col, lang, source, text), text).withColumn("base_failed", (F.col("n_words") < MIN_WORDS) | (
+    rows = settled(statistics(docs.select(id_col, lang, source, text, *keep), text).withColumn("base_failed", (F.col("n_words") < MIN_WORDS) | (
         100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))), "text-statistics")
     groups = {"_group": _key(lang, source), "_lang": _key(lang)}
     passed = robust_distances(rows.filter("not base_failed").withColumns(_features() | groups))

@@ -34,6 +34,13 @@ def test_every_stage_keeps_what_it_should(spark):
     assert sorted(r["text"].split() for r in mixed.collect()) == sorted(t.split() for t in expected)
 
 
+def test_quality_verdicts_need_no_join_by_document(spark):
+    kept = corpus_pipeline.good_documents(spark, _documents(spark, [(i, _text(i)) for i in range(20)] + [(20, "too short")]), "")
+    plan = kept._jdf.queryExecution().optimizedPlan().toString()
+    assert "LeftAnti" not in plan and "LeftSemi" not in plan
+    assert {r["doc_id"] for r in kept.collect()} == set(range(20))
+
+
 def test_pipeline_runs_from_a_folder_to_token_ids(spark, tmp_path):
     _documents(spark, [(i, _text(i)) for i in range(20)]).write.parquet(f"{tmp_path}/some/documents.parquet")
     _documents(spark, []).write.parquet(f"{tmp_path}/none/documents.parquet")
