@@ -256,6 +256,23 @@ def test_click_model_converges_with_rare_tags(spark):
     assert np.allclose(again, got["score"], rtol=1e-3)
 
 
+def test_click_model_auc_counts_pairs_of_test_scores(spark, tmp_path):
+    from strata.plans import news
+    from strata.sources.tables import SCHEMAS
+
+    # made-up log: 40 articles with a common, a shared and a rare tag, one of them clicked more often
+    articles = [(f"d{i}", "c", "s", f"all:1 t{i % 7}:2 rare{i}:1") for i in range(40)]
+    actions = [(f"u{k % 50}", f"d{k * 7 % 40}", int(k * 7 % 40 % 7 == 3 or k % 5 == 0), None, None, None) for k in range(1500)]
+    for name, rows in (("articles", articles), ("actions", actions)):
+        spark.createDataFrame(rows, SCHEMAS[name]).coalesce(1).write.parquet(f"{tmp_path}/{name}.parquet")
+    scores = news.click_model(spark, str(tmp_path)).filter("split = 'test'").toPandas()
+    pos, neg = (scores["score"][scores["label"] == label].to_numpy() for label in (1, 0))
+    got = news.click_model_auc(spark, str(tmp_path)).first()
+    wins = (pos[:, None] > neg).sum() + (pos[:, None] == neg).sum() / 2
+    assert (got["n_pos"], got["n_neg"]) == (len(pos), len(neg))
+    assert got["auc"] == pytest.approx(wins / (len(pos) * len(neg)), abs=1e-3) and got["auc"] > 0.6
+
+
 def test_saved_centres_keep_values_and_numbers(spark, tmp_path):
     centres = [[0.1, 1 / 3], [0.5, 0.0], [0.5, 0.25]]
     vx.save_centres(spark, centres, f"{tmp_path}/model")
